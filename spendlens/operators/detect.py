@@ -205,3 +205,42 @@ def flagged_transactions(labelled: DataFrame) -> DataFrame:
         "z_score",
         "spark_risk_flag",
     )
+
+
+def duplicate_chains(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Maximal runs of same-vendor, same-amount payments, each at most the
+    window after the previous one; one row per run of two or more.
+
+    A run starts where the gap to the previous payment exceeds the window.
+    Each row's run start is the latest start at or before it; it is found per
+    (key, day) with a carry record from earlier days, as in
+    :func:`previous_in_group`, and runs are then counted by a plain aggregate.
+    """
+    dup = duplicate_invoices(df, policy)
+    rows = dup.where(F.col("event_time").isNotNull()).withColumn("_dup_amount", F.col("amount"))
+    key = ["vendor_name", "_dup_amount"]
+    start = F.when(~F.col("is_duplicate_risk"), F.col("event_time"))
+    rows = rows.withColumn("_start", start).withColumn("_day", F.to_date("event_time")).withColumn("_real", F.lit(True))
+    starts_per_day = rows.groupBy(*key, "_day").agg(F.max("_start").alias("_last_start"))
+    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        starts_per_day.withColumn("_start", F.max("_last_start").over(earlier))
+        .where(F.col("_start").isNotNull())
+        .select(*key, "_day", "_start", F.lit(False).alias("_real"))
+    )
+    both = rows.unionByName(carry, allowMissingColumns=True)
+    w = Window.partitionBy(*key, "_day").orderBy(
+        F.col("_real").asc(), F.col("event_time").asc(), F.col("transaction_id").asc_nulls_first()
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    tagged = both.withColumn("_chain", F.max("_start").over(w)).where(F.col("_real"))
+    chains = tagged.groupBy("vendor_name", "_dup_amount", "_chain").agg(
+        F.count(F.lit(1)).alias("chain_rows"), F.max("event_time").alias("last_time")
+    )
+    return chains.where(F.col("chain_rows") >= 2).select(
+        "vendor_name",
+        F.col("_dup_amount").alias("amount"),
+        F.col("_chain").alias("first_time"),
+        "last_time",
+        "chain_rows",
+        (F.timestamp_diff("SECOND", F.col("_chain"), F.col("last_time")) / F.lit(3600.0)).alias("span_hours"),
+    )

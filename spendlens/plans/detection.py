@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import detect, reports
+from spendlens.operators import budget, detect, reports
 from spendlens.policy import Policy
 from spendlens.sources.tables import read_table
 
@@ -114,3 +114,23 @@ def approx_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_amount_quantiles(transactions(spark, data_dir))
+
+
+def duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect.duplicate_chains(transactions(spark, data_dir))
+
+
+def monthly_department_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget.monthly_department_spend(
+        transactions(spark, data_dir), read_table(spark, data_dir, "department_budgets")
+    )
+
+
+def department_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    spent = budget.spend_to_date(transactions(spark, data_dir), read_table(spark, data_dir, "department_budgets"))
+    return spent.select("transaction_id", "department", "month", "spend_to_date", "monthly_limit", "fired", "points")
+
+
+def budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    spent = budget.spend_to_date(transactions(spark, data_dir), read_table(spark, data_dir, "department_budgets"))
+    return budget.first_breaches(spent)

@@ -143,3 +143,51 @@ SELECT vendor_name AS vendor,
 FROM spend_transactions GROUP BY vendor_name
 ORDER BY total_spend DESC NULLS LAST, vendor ASC NULLS LAST LIMIT 10
 """
+
+DATED = "WITH " + PARSED_PAYMENTS + """,
+dated AS (SELECT *, date_trunc('month', t)::DATE AS month FROM parsed WHERE t IS NOT NULL AND department IS NOT NULL)
+"""
+
+MONTHLY_DEPARTMENT_SPEND_SQL = DATED + """
+SELECT d.department, d.month, coalesce(round(sum(d.amt::DECIMAL(20,2)), 2)::DOUBLE, 0.0) AS total_spend,
+       count(*)::BIGINT AS tx_count, any_value(b.monthly_limit) AS monthly_limit,
+       coalesce(coalesce(round(sum(d.amt::DECIMAL(20,2)), 2)::DOUBLE, 0.0) > any_value(b.monthly_limit), false)
+         AS over_budget
+FROM dated d LEFT JOIN department_budgets b ON d.department = b.department
+GROUP BY d.department, d.month
+"""
+
+DEPARTMENT_BUDGET_SQL = DATED + """,
+run AS (
+    SELECT *, round(coalesce(sum(amt::DECIMAL(20,2)) OVER (PARTITION BY department, month ORDER BY t, transaction_id
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0), 2)::DOUBLE AS spend_to_date
+    FROM dated
+)
+SELECT r.transaction_id, r.department, r.month, r.spend_to_date, b.monthly_limit,
+       coalesce(r.spend_to_date > b.monthly_limit, false) AS fired,
+       CASE WHEN coalesce(r.spend_to_date > b.monthly_limit, false) THEN 20 ELSE 0 END AS points
+FROM run r LEFT JOIN department_budgets b ON r.department = b.department
+"""
+
+DUPLICATE_CHAINS_SQL = r"""
+WITH parsed AS (
+    SELECT *,
+           CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$')
+                THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS t
+    FROM spend_transactions
+),
+w AS (
+    SELECT *, lag(t) OVER (PARTITION BY vendor_name, amount ORDER BY t, transaction_id NULLS FIRST) AS p
+    FROM parsed WHERE t IS NOT NULL
+),
+s AS (
+    SELECT *, CASE WHEN p IS NULL OR epoch(t) - epoch(p) > 48 * 3600 THEN 1 ELSE 0 END AS is_start FROM w
+),
+c AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY vendor_name, amount ORDER BY t, transaction_id NULLS FIRST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain FROM s
+)
+SELECT vendor_name, amount, min(t) AS first_time, max(t) AS last_time, count(*)::BIGINT AS chain_rows,
+       (epoch(max(t)) - epoch(min(t))) / 3600.0 AS span_hours
+FROM c GROUP BY vendor_name, amount, chain HAVING count(*) >= 2
+"""
