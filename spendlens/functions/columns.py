@@ -32,7 +32,7 @@ def event_time(text: str | Column) -> Column:
         parts.getItem(2).cast("int"),
         parts.getItem(3).cast("int"),
         parts.getItem(4).cast("int"),
-        parts.getItem(5).cast("decimal(8,6)"),
+        parts.getItem(5).cast("int"),
     )
     return F.when(s.rlike(EVENT_TIME_PATTERN), built)
 
