@@ -76,3 +76,12 @@ def audit_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_audit_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.render_audit_prompt(audits(spark, data_dir))
+
+
+def explain_audits(spark: SparkSession, data_dir: str, summarizer_factory=None) -> DataFrame:
+    """Executive summaries from a user-supplied summarizer; without one every
+    audit keeps its rule-based explanation."""
+    from spendlens.operators.inference import explain_audits as run
+
+    audited = audits(spark, data_dir)
+    return run(audited, ops.render_audit_prompt(audited), summarizer_factory or (lambda: None)).drop("category")

@@ -58,3 +58,26 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.latency_percentiles(replies(spark, data_dir))
+
+
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rule-based reply generator over every example in Arrow batches."""
+    from spendlens.operators.inference import batch_predict as run, keyword_reply_model
+
+    return run(read_table(spark, data_dir, "labelled_examples"), keyword_reply_model)
+
+
+def train_spend_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit on the train split, save the model, predict every eval example."""
+    from pyspark.ml import PipelineModel
+
+    from spendlens.functions.tables import shared_dir
+    from spendlens.operators import classifier
+
+    examples = read_table(spark, data_dir, "labelled_examples")
+    model = classifier.fit_category_model(classifier.training_rows(examples))
+    path = model_dir or shared_dir(spark, "spend_classifier")
+    model.write().overwrite().save(f"{path}/model")
+    loaded = PipelineModel.load(f"{path}/model")
+    held_out = examples.where(examples.split == "eval").select("example_id", "input")
+    return classifier.predict_categories(loaded, held_out)

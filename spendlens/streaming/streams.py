@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from spendlens import schemas
 from spendlens.functions.columns import event_time
 from spendlens.functions.tables import shared_dir
+from spendlens.functions.workers import ship_package_by_value
 from spendlens.operators import audit as audit_ops
 from spendlens.operators import budget, detect
 from spendlens.policy import Policy
@@ -228,6 +229,7 @@ def duplicate_invoice_stream(
     input rate so one key holds at most a few hundred thousand payments.
     """
     root = out_dir or shared_dir(spark, "duplicate_invoice_stream")
+    ship_package_by_value()
     window_seconds = int(policy.duplicate_window_hours * 3600)
     bucket_seconds = window_seconds
     s = stream_table(spark, source, schemas.TRANSACTIONS, max_files_per_trigger)
