@@ -113,15 +113,23 @@ def category_zscore(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     return joined.withColumn("z_score", z).drop("_s_category", "cat_avg_amount", "cat_stddev_amount")
 
 
+# Columns that break ties between rows sharing key, time and id, so the label
+# a row gets never depends on the order in which tied rows arrive.  These are
+# the columns reported next to a label; rows equal in all of them are
+# interchangeable in every output.
+TIE_BREAK = ("invoice_number", "department", "category", "po_number", "payment_method", "anomaly_flag")
+
+
 def previous_in_group(
     df: DataFrame,
     key_cols: list[str],
     time_col: str,
     order_col: str,
     out: str = "prev_time",
+    tie_break: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out`` = time of the previous row of the same key, ordered by
-    (time NULLs first, ``order_col``).
+    (time NULLs first, ``order_col``, then ``tie_break`` columns).
 
     Exact, and free of per-key skew: see the module notes.
     """
@@ -136,7 +144,10 @@ def previous_in_group(
     )
     both = base.unionByName(carry, allowMissingColumns=True)
     w = Window.partitionBy(*key_cols, bucket).orderBy(
-        F.col(time_col).asc_nulls_first(), F.col("_real").asc(), F.col(order_col).asc_nulls_first()
+        F.col(time_col).asc_nulls_first(),
+        F.col("_real").asc(),
+        F.col(order_col).asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in tie_break],
     )
     return (
         both.withColumn(out, F.lag(time_col).over(w))
@@ -162,7 +173,8 @@ def duplicate_invoices(
         df = with_event_time(df, out=time_col)
     key = "_dup_amount"
     keyed = df.withColumn(key, F.col(amount_col))
-    out = previous_in_group(keyed, ["vendor_name", key], time_col, "transaction_id").drop(key)
+    ties = tuple(c for c in TIE_BREAK if c in df.columns)
+    out = previous_in_group(keyed, ["vendor_name", key], time_col, "transaction_id", tie_break=ties).drop(key)
     diff = F.timestamp_diff("SECOND", F.col("prev_time"), F.col(time_col)) / F.lit(3600.0)
     return out.withColumn("time_diff_hours", diff).withColumn(
         "is_duplicate_risk", null_false(F.col("time_diff_hours") <= F.lit(policy.duplicate_window_hours))

@@ -27,7 +27,8 @@ scored AS (
 ),
 dup AS (
     SELECT *,
-           lag(t) OVER (PARTITION BY vendor_name, amt ORDER BY t NULLS FIRST, transaction_id NULLS FIRST) AS prev_t
+           lag(t) OVER (PARTITION BY vendor_name, amt ORDER BY t NULLS FIRST, transaction_id NULLS FIRST
+                         , invoice_number NULLS FIRST, department NULLS FIRST, category NULLS FIRST, po_number NULLS FIRST, payment_method NULLS FIRST, anomaly_flag NULLS FIRST) AS prev_t
     FROM scored
 ),
 labelled AS (

@@ -49,7 +49,7 @@ RENDER_CONVERSATION_SQL = r"""
 SELECT conv_id,
        coalesce(string_agg(CASE WHEN role IN ('system', 'user', 'assistant')
                                 THEN '<|' || role || '|>' || chr(10) || coalesce(text, '') || '<|end|>' || chr(10) END,
-                           '' ORDER BY turn, role, text), '')
+                           '' ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST), '')
        || '<|assistant|>' || chr(10) AS text
 FROM conversations GROUP BY conv_id
 """
