@@ -192,3 +192,20 @@ SELECT vendor_name, amount, min(t) AS first_time, max(t) AS last_time, count(*):
        (epoch(max(t)) - epoch(min(t))) / 3600.0 AS span_hours
 FROM c GROUP BY vendor_name, amount, chain HAVING count(*) >= 2
 """
+
+FLAGGED_PREVIEW_SQL = LABELLED_PAYMENTS + """
+SELECT transaction_id, invoice_number, t AS timestamp, vendor_name, department, category, amt AS amount,
+       po_number, payment_method, z_score, spark_risk_flag
+FROM labelled WHERE spark_risk_flag <> 'NORMAL'
+ORDER BY transaction_id NULLS FIRST, t NULLS FIRST, spark_risk_flag NULLS FIRST LIMIT 100
+"""
+
+VENDOR_RISK_PROFILE_SQL = LABELLED_PAYMENTS + """
+SELECT vendor_name, count(*)::BIGINT AS tx_count, round(sum(amt::DECIMAL(20,2)), 2)::DOUBLE AS total_spend,
+       count_if(spark_risk_flag <> 'NORMAL')::BIGINT AS flagged_count,
+       count_if(spark_risk_flag = 'DUPLICATE_INVOICE')::BIGINT AS duplicate_count,
+       count_if(spark_risk_flag = 'POLICY_LIMIT_NO_PO')::BIGINT AS no_po_count,
+       EXISTS (SELECT 1 FROM restricted_vendors r WHERE contains(lower(vendor_name), lower(r.vendor_pattern)))
+         AS restricted
+FROM labelled WHERE vendor_name IS NOT NULL GROUP BY vendor_name
+"""

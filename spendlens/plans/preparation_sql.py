@@ -126,3 +126,17 @@ SELECT input, count_if(split = 'train')::BIGINT AS train_rows, count_if(split =
 FROM labelled_examples GROUP BY input
 HAVING count_if(split = 'train') > 0 AND count_if(split = 'eval') > 0
 """
+
+BUILD_EXAMPLES_SQL = "WITH c AS (" + CLEAN_LEDGER_SQL + r""")
+SELECT c.ledger_row,
+       'You are a Business Spend Management AI assistant. Categorize the procurement transaction into UNSPSC '
+       || 'standard code, category, and risk level.' AS instruction,
+       'Categorize procurement spend item from Vendor ''' || coalesce(c.PAYEE, 'Unknown/Unlisted Vendor')
+       || ''' (Amount: $' || format('{:,.2f}', c.amount_clean) || '): '''
+       || regexp_replace(c.PURPOSE, '^\s+|\s+$', '', 'g') || '''' AS input,
+       json_object('category', t.spend_category, 'unspsc_code', t.unspsc_code,
+                   'risk_assessment', CASE WHEN c.amount_clean >= -1000 AND c.amount_clean < 0 THEN 'MEDIUM'
+                                           ELSE 'LOW' END)::VARCHAR AS output
+FROM c JOIN spend_taxonomy t ON c.CATEGORY = t.ledger_category
+WHERE c.amount_clean IS NOT NULL
+"""
