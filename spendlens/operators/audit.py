@@ -47,10 +47,23 @@ def _money(x: float) -> str:
 def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_doc`` (the parsed payload) and ``is_object``."""
     doc = F.try_parse_json(F.col(payload_col))
-    is_obj = F.coalesce(F.col(payload_col).rlike(r"^\s*\{") & doc.isNotNull(), F.lit(False))
+    is_obj = F.coalesce(F.col(payload_col).rlike(r"^\s*\{") & F.col("_doc").isNotNull(), F.lit(False))
     return df.withColumn("_doc", doc).withColumn("is_object", is_obj)
 
 
+def _objects_only(submissions: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Rows whose payload is a JSON object, with ``_doc`` parsed once.
+
+    Non-objects are dropped by exploding a zero- or one-element array rather
+    than by a filter, which the optimizer would push below the parse and so
+    parse every payload twice.
+    """
+    parsed = parse_payloads(submissions, payload_col)
+    keep = F.when(F.col("is_object"), F.array(F.col("_doc"))).otherwise(F.array().cast("array<variant>"))
+    cols = [c for c in parsed.columns if c not in ("_doc", "is_object")]
+    return parsed.select(*cols, F.explode(keep).alias("_doc"))
+
+
 def _field(key: str) -> Column:
     return F.try_variant_get(F.col("_doc"), f"$.{key}", "variant")
 
@@ -89,7 +102,7 @@ def normalize_invoices(submissions: DataFrame, keep: tuple[str, ...] = ()) -> Da
     unreadable.  ``_vendor_raw`` keeps the vendor as given (absent → NULL) for
     the restricted-vendor rule.
     """
-    parsed = parse_payloads(submissions).where(F.col("is_object"))
+    parsed = _objects_only(submissions)
     t = event_time(_text_field("timestamp"))
     return parsed.select(
         "submission_id",
