@@ -278,3 +278,25 @@ def quarantine_payloads(submissions: DataFrame, reason: str = "payload is not a
         .where(~F.col("is_object"))
         .select("submission_id", "received_at", F.col("payload").alias("raw_payload"), F.lit(reason).alias("reason"))
     )
+
+
+def invoice_resubmissions(submissions: DataFrame) -> DataFrame:
+    """Payload texts submitted more than once, with how many times, the
+    submission ids in arrival order and the first and last arrival.
+
+    A plain aggregate by payload text; the id list of one payload is bounded
+    by how often that exact payload was sent.
+    """
+    repeated = submissions.groupBy("payload").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.sort_array(F.collect_list(F.struct("received_at", "submission_id"))).alias("_ids"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return repeated.where(F.col("submissions") > 1).select(
+        "payload",
+        "submissions",
+        F.transform("_ids", lambda x: x["submission_id"]).alias("submission_ids"),
+        "first_received_at",
+        "last_received_at",
+    )

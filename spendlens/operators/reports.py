@@ -192,3 +192,18 @@ def category_amount_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def amount_column_clean(df: DataFrame) -> DataFrame:
     return df.withColumn("amount", clean_amount(F.col("amount")))
+
+
+def vendor_duplicate_exposure(labelled: DataFrame) -> DataFrame:
+    """Per vendor: payments labelled as duplicates and the dollars they carry,
+    the amount at risk of having been paid twice, largest first."""
+    dups = labelled.where(F.col("spark_risk_flag") == F.lit("DUPLICATE_INVOICE"))
+    return (
+        dups.groupBy("vendor_name")
+        .agg(
+            F.count(F.lit(1)).alias("duplicate_payments"),
+            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("duplicate_amount"),
+            F.countDistinct("invoice_number").alias("invoice_numbers"),
+        )
+        .orderBy(F.col("duplicate_amount").desc(), F.col("vendor_name").asc_nulls_last())
+    )

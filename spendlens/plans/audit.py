@@ -85,3 +85,7 @@ def explain_audits(spark: SparkSession, data_dir: str, summarizer_factory=None)
 
     audited = audits(spark, data_dir)
     return run(audited, ops.render_audit_prompt(audited), summarizer_factory or (lambda: None)).drop("category")
+
+
+def invoice_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.invoice_resubmissions(submissions(spark, data_dir))

@@ -126,3 +126,10 @@ SELECT risk_level, recommended_action, count(*)::BIGINT AS submissions,
        round(sum(amount::DECIMAL(20,2)), 2)::DOUBLE AS total_amount, avg(len(violations)) AS avg_violations
 FROM banded GROUP BY risk_level, recommended_action
 """
+
+INVOICE_RESUBMISSIONS_SQL = """
+SELECT payload, count(*)::BIGINT AS submissions,
+       list(submission_id ORDER BY received_at, submission_id) AS submission_ids,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM invoice_submissions GROUP BY payload HAVING count(*) > 1
+"""

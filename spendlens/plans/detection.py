@@ -105,7 +105,12 @@ def planted_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.vendor_risk_profile(labelled(spark, data_dir), policy_from(spark, data_dir))
+    policy = Policy().with_tables(restricted=read_table(spark, data_dir, "restricted_vendors"))
+    return reports.vendor_risk_profile(labelled(spark, data_dir), policy)
+
+
+def vendor_duplicate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vendor_duplicate_exposure(labelled(spark, data_dir))
 
 
 def approx_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,10 @@ SELECT vendor_name, count(*)::BIGINT AS tx_count, round(sum(amt::DECIMAL(20,2)),
          AS restricted
 FROM labelled WHERE vendor_name IS NOT NULL GROUP BY vendor_name
 """
+
+VENDOR_DUPLICATE_EXPOSURE_SQL = LABELLED_PAYMENTS + """
+SELECT vendor_name, count(*)::BIGINT AS duplicate_payments,
+       coalesce(round(sum(amt::DECIMAL(20,2)), 2)::DOUBLE, 0.0) AS duplicate_amount,
+       count(DISTINCT invoice_number)::BIGINT AS invoice_numbers
+FROM labelled WHERE spark_risk_flag = 'DUPLICATE_INVOICE' GROUP BY vendor_name
+"""
