@@ -281,22 +281,22 @@ def quarantine_payloads(submissions: DataFrame, reason: str = "payload is not a
 
 
 def invoice_resubmissions(submissions: DataFrame) -> DataFrame:
-    """Payload texts submitted more than once, with how many times, the
-    submission ids in arrival order and the first and last arrival.
+    """Payload texts submitted more than once: how many times, and the first
+    and last submission (id and arrival time).
 
-    A plain aggregate by payload text; the id list of one payload is bounded
-    by how often that exact payload was sent.
+    A plain aggregate by payload text, so even a payload sent millions of
+    times costs one partial aggregate per task.
     """
+    first = F.min(F.struct("received_at", "submission_id"))
+    last = F.max(F.struct("received_at", "submission_id"))
     repeated = submissions.groupBy("payload").agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.sort_array(F.collect_list(F.struct("received_at", "submission_id"))).alias("_ids"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("submissions"), first.alias("_first"), last.alias("_last")
     )
     return repeated.where(F.col("submissions") > 1).select(
         "payload",
         "submissions",
-        F.transform("_ids", lambda x: x["submission_id"]).alias("submission_ids"),
-        "first_received_at",
-        "last_received_at",
+        F.col("_first.submission_id").alias("first_submission_id"),
+        F.col("_last.submission_id").alias("last_submission_id"),
+        F.col("_first.received_at").alias("first_received_at"),
+        F.col("_last.received_at").alias("last_received_at"),
     )

@@ -129,7 +129,8 @@ FROM banded GROUP BY risk_level, recommended_action
 
 INVOICE_RESUBMISSIONS_SQL = """
 SELECT payload, count(*)::BIGINT AS submissions,
-       list(submission_id ORDER BY received_at, submission_id) AS submission_ids,
+       arg_min(submission_id, (received_at, submission_id)) AS first_submission_id,
+       arg_max(submission_id, (received_at, submission_id)) AS last_submission_id,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM invoice_submissions GROUP BY payload HAVING count(*) > 1
 """
