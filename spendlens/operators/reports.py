@@ -190,10 +190,6 @@ def category_amount_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def amount_column_clean(df: DataFrame) -> DataFrame:
-    return df.withColumn("amount", clean_amount(F.col("amount")))
-
-
 def vendor_duplicate_exposure(labelled: DataFrame) -> DataFrame:
     """Per vendor: payments labelled as duplicates and the dollars they carry,
     the amount at risk of having been paid twice, largest first."""
