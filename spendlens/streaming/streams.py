@@ -13,8 +13,10 @@
   keeps the latest version of each payment.  State is dropped once the
   watermark (21 days by default) passes the end of its bucket.
 * ``budget_breach_stream`` stages each micro-batch idempotently under its
-  batch id and recomputes the breach of every department-month the batch
-  touched; the final table keeps each department-month's latest result.
+  batch id, partitioned by month, and recomputes the breach of every
+  department-month the batch touched from those months' staged rows only
+  (partition pruning); the final table keeps each department-month's latest
+  result.  The months of one batch are a short list collected per batch.
 """
 
 from __future__ import annotations
@@ -307,9 +309,14 @@ def budget_breach_stream(
     dated = budget.dated_payments(s).select("transaction_id", "timestamp", "department", "amount", "month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("month").write.mode("overwrite").parquet(f"{staged}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("month").parquet(f"{staged}/batch_id={batch_id}")
         touched = batch.select("department", "month").distinct()
-        history = spark.read.parquet(staged).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        history = (
+            spark.read.parquet(staged)
+            .where((F.col("batch_id") <= batch_id) & F.col("month").isin(months))
+            .drop("batch_id", "month")
+        )
         spent = budget.spend_to_date(history, limits)
         spent = spent.join(touched, ["department", "month"], "left_semi")
         breaches = budget.first_breaches(spent)
