@@ -30,41 +30,53 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str = "table") -> list:
     return rows
 
 
-def local_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """A driver-built copy of a small result, or None when it exceeds ``max_rows``.
+def small_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """A materialized copy of ``df`` and whether it is at most ``max_rows`` rows.
 
-    The copy is a local relation, so broadcasting it does not recompute the
-    source plan inside the main query.
+    The result is checkpointed to the shared checkpoint folder (computed once,
+    lineage cut) and counted there; the main query then reads it from files
+    instead of recomputing it.
     """
-    try:
-        rows = collect_bounded(df, max_rows)
-    except TooLarge:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return saved, saved.limit(max_rows + 1).count() <= max_rows
+
+
+def local_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """A materialized copy of a small result, or None when it exceeds ``max_rows``."""
+    copy, small = small_copy(df, max_rows)
+    return copy if small else None
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to ``small``: a broadcast hash join when ``small`` is proven
     small, otherwise a regular shuffle join planned by Spark."""
-    local = local_copy(small, max_rows)
-    if local is not None:
-        return big.join(F.broadcast(local), on, how)
-    return big.join(small, on, how)
-
+    copy, is_small = small_copy(small, max_rows)
+    if is_small:
+        return big.join(F.broadcast(copy), on, how)
+    return big.join(copy, on, how)
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
 
-    The root comes from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a private root of its own.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local-mode session without one gets
+    a private folder, a cluster session must name a shared one."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="spendlens-")
-        sc.setCheckpointDir(root)
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="spendlens-")
+    sc.setCheckpointDir(root)
+    return root
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
