@@ -151,8 +151,12 @@ def build_training_set(
     and the categories seen only in held-out; return the examples."""
     root = out_dir or shared_dir(spark, "build_training_set")
     lines = ledger.labelled_lines(read_table(spark, data_dir, "ledger_lines"), read_table(spark, data_dir, "spend_taxonomy"))
-    out = training_set(lines, max_train, max_eval, high_risk_fraction, seed)
-    out.write.mode("overwrite").partitionBy("split").json(f"{root}/examples")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = training_set(lines, max_train, max_eval, high_risk_fraction, seed)
+        out.write.mode("overwrite").partitionBy("split").json(f"{root}/examples")
+    finally:
+        lines.unpersist()
     back = spark.read.schema(
         "source string, ledger_row bigint, instruction string, input string, output string, split string"
     ).json(f"{root}/examples")

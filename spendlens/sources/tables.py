@@ -17,10 +17,12 @@ def spread(df: DataFrame) -> DataFrame:
     tables already split into many partitions are returned unchanged, so this
     costs nothing at scale.  Column pruning passes below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
