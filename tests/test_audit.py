@@ -145,6 +145,7 @@ def test_audit_matches_plain_rules(spark, folder):
     got = {r.submission_id: r for r in audit_plan.audit_invoices(spark, folder).collect()}
     prompts = {r.submission_id: r.prompt for r in audit_plan.render_audit_prompt(spark, folder).collect()}
     assert set(got) == set(expected)
+    assert all(0 <= r.risk_score <= 100 for r in got.values())
     for sid, e in expected.items():
         r = got[sid]
         assert (r.invoice_number, r.vendor_name, r.amount, r.risk_score, list(r.violations), prompts[sid]) == e
