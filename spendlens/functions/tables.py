@@ -57,6 +57,49 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
     return big.join(copy, on, how)
 
 
+LITERAL_ROWS = 256
+
+
+def attach_small(big: DataFrame, small: DataFrame, key: str, cols: list[str], max_literal: int = LITERAL_ROWS) -> DataFrame:
+    """Left-attach ``cols`` of ``small`` to ``big`` on ``key``, NULL keys matching.
+
+    When ``small`` has at most ``max_literal`` rows its values become literal
+    maps inside the plan (no join, no broadcast exchange); otherwise it is
+    joined with :func:`join_small`.
+    """
+    rows = small.select(key, *cols).limit(max_literal + 1).collect()
+    if len(rows) > max_literal:
+        other = small.select(F.col(key).alias("_attach_key"), *cols)
+        joined = join_small(big, other, F.col(key).eqNullSafe(F.col("_attach_key")), "left")
+        return joined.drop("_attach_key")
+    types = {f.name: f.dataType for f in small.schema.fields}
+    keyed = [r for r in rows if r[0] is not None]
+    nulls = [r for r in rows if r[0] is None]
+    out = big
+    for i, c in enumerate(cols, start=1):
+        dtype = types[c]
+        if keyed:
+            pairs = [x for r in keyed for x in (F.lit(r[0]), F.lit(r[i]).cast(dtype))]
+            value = F.try_element_at(F.create_map(*pairs), F.col(key))
+        else:
+            value = F.lit(None).cast(dtype)
+        null_value = F.lit(nulls[0][i]).cast(dtype) if nulls else F.lit(None).cast(dtype)
+        out = out.withColumn(c, F.when(F.col(key).isNull(), null_value).otherwise(value))
+    return out
+
+
+def keep_matching(big: DataFrame, small: DataFrame, key: str, max_literal: int = LITERAL_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` equals some ``small`` key (a semi-join):
+    a literal IN list when ``small`` is small, else a size-checked join."""
+    rows = small.select(key).distinct().limit(max_literal + 1).collect()
+    if len(rows) > max_literal:
+        return join_small(big, small.select(key).distinct(), key, "left_semi")
+    values = [r[0] for r in rows if r[0] is not None]
+    if not values:
+        return big.limit(0)
+    return big.where(F.col(key).isin(values))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local-mode session without one gets
     a private folder, a cluster session must name a shared one."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import cents, event_time, money_sum
-from spendlens.functions.tables import join_small
+from spendlens.functions.tables import attach_small
 
 
 def _budgets(budgets: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def monthly_department_spend(transactions: DataFrame, budgets: DataFrame) -> Dat
         F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_spend"),
         F.count(F.lit(1)).alias("tx_count"),
     )
-    out = join_small(monthly, _budgets(budgets), "department", "left")
+    out = attach_small(monthly, _budgets(budgets), "department", ["monthly_limit"])
     return out.withColumn(
         "over_budget", F.coalesce(F.col("total_spend") > F.col("monthly_limit"), F.lit(False))
     ).select("department", "month", "total_spend", "tx_count", "monthly_limit", "over_budget")
@@ -59,7 +59,7 @@ def spend_to_date(transactions: DataFrame, budgets: DataFrame, points: int = 20)
     w = Window.partitionBy("department", "month", "_minute").orderBy("_ord", "event_time", "transaction_id")
     running = both.withColumn("_s", F.sum("_c").over(w)).where(F.col("_ord") == 1)
     running = running.withColumn("spend_to_date", F.round(F.coalesce(F.col("_s"), F.lit(0)), 2).cast("double"))
-    out = join_small(running, _budgets(budgets), "department", "left")
+    out = attach_small(running, _budgets(budgets), "department", ["monthly_limit"])
     fired = F.coalesce(F.col("spend_to_date") > F.col("monthly_limit"), F.lit(False))
     return (
         out.withColumn("fired", fired)

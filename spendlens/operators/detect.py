@@ -8,8 +8,9 @@ else ``NORMAL``.
 
 Scale notes
 -----------
-* Category statistics are a tiny aggregate; they are collected with a row
-  limit and broadcast, with a shuffle join beyond the limit.
+* Category statistics are a tiny aggregate; up to a few hundred rows they
+  become literal lookups in the plan, beyond that a size-checked broadcast
+  (or shuffle) join.
 * The duplicate test needs the previous payment of the same (vendor, amount).
   A window partitioned by that key alone would put a hot vendor/amount pair in
   one task, so the window is partitioned by (vendor, amount, day).  The first
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import clean_amount, event_time, null_false
-from spendlens.functions.tables import join_small
+from spendlens.functions.tables import attach_small
 from spendlens.policy import Policy
 
 LABELS = (
@@ -98,19 +99,17 @@ def category_zscore(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Add ``z_score``: distance from the category mean in sample standard deviations.
 
     0 when the deviation is NULL or 0 or the amount is missing; never NULL.
-    The per-category table is joined null-safely so NULL categories form a group.
+    The per-category table is attached null-safely so NULL categories form a
+    group: as literal lookups when it is small, else by a size-checked join.
     """
     stats = category_stats(df) if stats is None else stats
-    s = stats.select(
-        F.col("category").alias("_s_category"), "cat_avg_amount", "cat_stddev_amount"
-    )
-    joined = join_small(df, s, F.col("category").eqNullSafe(F.col("_s_category")), "left")
+    joined = attach_small(df, stats, "category", ["cat_avg_amount", "cat_stddev_amount"])
     a = clean_amount(F.col("amount"))
     z = F.when(
         (F.col("cat_stddev_amount") > 0) & a.isNotNull(),
         (a - F.col("cat_avg_amount")) / F.col("cat_stddev_amount"),
     ).otherwise(F.lit(0.0))
-    return joined.withColumn("z_score", z).drop("_s_category", "cat_avg_amount", "cat_stddev_amount")
+    return joined.withColumn("z_score", z).drop("cat_avg_amount", "cat_stddev_amount")
 
 
 # Columns that break ties between rows sharing key, time and id, so the label

@@ -73,7 +73,7 @@ def test_ledger_reads_latin1(spark):
     df = spark.createDataFrame(rows, schemas.LEDGER)
     root = tempfile.mkdtemp(prefix="io-")
     writers.csv_writer(df).option("encoding", "ISO-8859-1").csv(f"{root}/ledger")
-    raw = open([p for p in __import__("glob").glob(f"{root}/ledger/*.csv")][0], "rb").read()
+    raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{root}/ledger/*.csv"))
     assert "Café".encode("latin-1") in raw
     back = readers.read_ledger(spark, f"{root}/ledger")
     assert bag(back.collect()) == bag(rows)

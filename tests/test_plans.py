@@ -41,8 +41,8 @@ def test_filter_and_pruning_reach_scan(spark):
     assert flagged and all("description" not in line and "employee_id" not in line for line in flagged)
 
 
-def test_small_sides_are_broadcast(spark):
-    plan = physical(preparation.map_taxonomy(spark, SF))
-    assert "BroadcastHashJoin" in plan
-    plan = physical(detection.category_zscore(spark, SF))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_small_sides_never_shuffle_the_large_side(spark):
+    for df in (preparation.map_taxonomy(spark, SF), detection.category_zscore(spark, SF),
+               detection.monthly_department_spend(spark, SF)):
+        plan = physical(df)
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
