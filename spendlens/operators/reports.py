@@ -130,6 +130,37 @@ def spend_summary(counts: DataFrame, departments: DataFrame, vendors: DataFrame)
     )
 
 
+def summary_rollups(labelled: DataFrame) -> DataFrame:
+    """The three roll-ups behind the summary in one pass: a GROUPING SETS
+    aggregate over (label), (department) and (vendor), tagged by ``gid``
+    (3 = label, 5 = department, 6 = vendor)."""
+    sets = [["spark_risk_flag"], ["department"], ["vendor_name"]]
+    return labelled.groupingSets(sets, "spark_risk_flag", "department", "vendor_name").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("transaction_id").alias("n_ids"),
+        money_sum("amount").alias("total_spend"),
+        money_avg("amount").alias("avg_spend"),
+    )
+
+
+def split_rollups(rollups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(label counts, department spend, top vendors) from :func:`summary_rollups`."""
+    counts = rollups.where(F.col("gid") == 3).select("spark_risk_flag", F.col("n_rows").alias("count"))
+    departments = (
+        rollups.where(F.col("gid") == 5)
+        .select("department", "total_spend", "avg_spend", F.col("n_ids").alias("tx_count"))
+        .orderBy(F.col("total_spend").desc_nulls_last(), F.col("department").asc_nulls_last())
+    )
+    vendors = (
+        rollups.where(F.col("gid") == 6)
+        .select(F.col("vendor_name").alias("vendor"), "total_spend", F.col("n_rows").alias("tx_count"))
+        .orderBy(F.col("total_spend").desc_nulls_last(), F.col("vendor").asc_nulls_last())
+        .limit(10)
+    )
+    return counts, departments, vendors
+
+
 def flagged_preview(flagged: DataFrame, n: int = 100) -> DataFrame:
     return flagged.orderBy(
         F.col("transaction_id").asc_nulls_first(),

@@ -87,9 +87,13 @@ def spend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_of(lab: DataFrame) -> DataFrame:
-    return reports.spend_summary(
-        reports.anomaly_counts(lab), reports.department_spend(lab), reports.top_vendors(lab)
-    )
+    """The nested summary from one labelled frame.  The three roll-ups come
+    from one GROUPING SETS pass, checkpointed (its size is one row per label,
+    department and vendor), so the labelling runs once."""
+    from spendlens.functions.tables import small_copy
+
+    rollups, _ = small_copy(reports.summary_rollups(lab))
+    return reports.spend_summary(*reports.split_rollups(rollups))
 
 
 def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
