@@ -77,7 +77,7 @@ def train_spend_classifier(spark: SparkSession, data_dir: str, model_dir: str |
     examples = read_table(spark, data_dir, "labelled_examples")
     model = classifier.fit_category_model(classifier.training_rows(examples))
     path = model_dir or shared_dir(spark, "spend_classifier")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     loaded = PipelineModel.load(f"{path}/model")
     held_out = examples.where(examples.split == "eval").select("example_id", "input")
     return classifier.predict_categories(loaded, held_out)

@@ -45,10 +45,10 @@ def invoice_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = out_dir or shared_dir(spark, "invoice_audit_job")
     subs = read_table(spark, data_dir, "invoice_submissions")
     policy = audit_ops.DEFAULT_POLICY.with_tables(restricted=read_table(spark, data_dir, "restricted_vendors"))
-    audit_ops.quarantine_payloads(subs).write.mode("overwrite").parquet(f"{root}/quarantine")
+    audit_ops.quarantine_payloads(subs).write.parquet(f"{root}/quarantine")
     audited = audit_ops.audit_invoices(audit_ops.normalize_invoices(subs, keep=("received_at",)), policy,
                                        keep=("received_at",))
-    audited.drop("category").write.mode("overwrite").parquet(f"{root}/audits")
+    audited.drop("category").write.parquet(f"{root}/audits")
     return spark.read.parquet(f"{root}/audits")
 
 
@@ -104,11 +104,13 @@ def holdout_evaluation_job(
         ("category_macro_f1", "double"), ("risk_macro_f1", "double")]])
 
 
-def keyword_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def keyword_benchmark(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Score both keyword rule sets on all examples and write the result document."""
     root = out_dir or shared_dir(spark, "keyword_benchmark")
     result = examples.keyword_benchmark(read_table(spark, data_dir, "labelled_examples"))
-    writers.write_report(result, f"{root}/benchmark")
+    writers.write_report(result, f"{root}/benchmark", mode)
     schema = "dataset_size bigint, base_accuracy_pct double, tuned_accuracy_pct double, gain_pct double"
     return spark.read.schema(schema).json(f"{root}/benchmark")
 
@@ -154,13 +156,13 @@ def build_training_set(
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = training_set(lines, max_train, max_eval, high_risk_fraction, seed)
-        out.write.mode("overwrite").partitionBy("split").json(f"{root}/examples")
+        out.write.partitionBy("split").json(f"{root}/examples")
     finally:
         lines.unpersist()
     back = spark.read.schema(
         "source string, ledger_row bigint, instruction string, input string, output string, split string"
     ).json(f"{root}/examples")
-    examples.unseen_labels(back).write.mode("overwrite").json(f"{root}/unseen_categories")
+    examples.unseen_labels(back).write.json(f"{root}/unseen_categories")
     return back.select("split", "source", "ledger_row", "instruction", "input", "output")
 
 
@@ -209,24 +211,28 @@ def generate_examples(spark: SparkSession, data_dir: str, n: int | None = None,
     return augment.generate_examples(spark, n, _vendors(spark, data_dir), seed)
 
 
-def generate_spend_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+def generate_spend_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42, mode: str = "errorifexists"
+) -> DataFrame:
     """Generate payments (as many as the payment table holds), plant anomalies,
     write CSV and Parquet copies, and write generated examples split 85/15."""
     root = out_dir or shared_dir(spark, "generate_spend_dataset")
     n = read_table(spark, data_dir, "spend_transactions").count()
     vendors = _vendors(spark, data_dir)
     payments = augment.inject_anomalies(augment.generate_transactions(spark, n, vendors, seed=seed), seed)
-    writers.write_transactions(payments, f"{root}/spend_transactions_csv", f"{root}/spend_transactions_parquet")
+    writers.write_transactions(payments, f"{root}/spend_transactions_csv", f"{root}/spend_transactions_parquet", mode)
     ex = generate_examples(spark, data_dir, seed=seed)
     split = sampling.holdout_split(ex, seed).withColumnRenamed("assigned_split", "split")
-    writers.write_examples(split, f"{root}/examples")
+    writers.write_examples(split, f"{root}/examples", mode)
     return spark.read.parquet(f"{root}/spend_transactions_parquet")
 
 
 def run_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False) -> DataFrame:
     """Generation, detection and evaluation in order; a stage whose output
-    folder already holds a success marker is skipped unless ``force``."""
+    folder already holds a success marker is skipped unless ``force``, in
+    which case the stage replaces its own earlier output."""
     root = out_dir or shared_dir(spark, "run_stages")
+    mode = "overwrite" if force else "errorifexists"
 
     def done(path: str) -> bool:
         return readers.path_exists(spark, f"{path}/_SUCCESS")
@@ -234,19 +240,19 @@ def run_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, f
     status = []
     gen = f"{root}/generated"
     if force or not done(f"{gen}/spend_transactions_parquet"):
-        generate_spend_dataset(spark, data_dir, gen)
+        generate_spend_dataset(spark, data_dir, gen, mode=mode)
         status.append(("generate", "ran", gen))
     else:
         status.append(("generate", "skipped", gen))
     det = f"{root}/detection"
     if force or not done(f"{det}/flagged"):
-        _detect_generated(spark, gen, det)
+        _detect_generated(spark, gen, det, mode)
         status.append(("detect", "ran", det))
     else:
         status.append(("detect", "skipped", det))
     ev = f"{root}/evaluation"
     if force or not done(f"{ev}/benchmark"):
-        keyword_benchmark(spark, data_dir, ev)
+        keyword_benchmark(spark, data_dir, ev, mode)
         status.append(("evaluate", "ran", ev))
     else:
         status.append(("evaluate", "skipped", ev))
@@ -254,12 +260,12 @@ def run_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, f
     return spark.createDataFrame(rows, "stage_no int, stage string, status string, output string")
 
 
-def _detect_generated(spark: SparkSession, gen: str, out: str) -> None:
+def _detect_generated(spark: SparkSession, gen: str, out: str, mode: str = "errorifexists") -> None:
     raw = readers.read_transactions(spark, f"{gen}/spend_transactions_parquet", f"{gen}/spend_transactions_csv")
     lab = detect.detect_anomalies(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writers.write_report(summary_of(lab), f"{out}/spend_summary")
-        writers.write_flagged(detect.flagged_transactions(lab), f"{out}/flagged")
+        writers.write_report(summary_of(lab), f"{out}/spend_summary", mode)
+        writers.write_flagged(detect.flagged_transactions(lab), f"{out}/flagged", mode)
     finally:
         lab.unpersist()
 
