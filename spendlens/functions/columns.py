@@ -113,7 +113,21 @@ def contains_any(text: Column, needles: list[str] | tuple[str, ...]) -> Column:
     return out
 
 
+LITERAL_PATTERNS = 512
+
+
 def restricted_match(name: Column, patterns: tuple[str, ...] | list[str]) -> Column:
-    """Case-insensitive substring test of a vendor name against the restricted list."""
+    """Case-insensitive substring test of a vendor name against the restricted list.
+
+    Up to LITERAL_PATTERNS patterns the test is an OR of built-in
+    ``contains`` terms.  Longer lists use one Aho-Corasick automaton per task
+    (an Arrow-batched pandas UDF), which costs time linear in the name length
+    however many patterns there are.
+    """
     lowered = F.lower(F.coalesce(name, F.lit("")))
-    return null_false(contains_any(lowered, sorted({p.lower() for p in patterns})))
+    needles = sorted({p.lower() for p in patterns})
+    if len(needles) <= LITERAL_PATTERNS:
+        return null_false(contains_any(lowered, needles))
+    from spendlens.functions.matching import contains_any_udf
+
+    return null_false(contains_any_udf(needles)(lowered))

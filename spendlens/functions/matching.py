@@ -1,0 +1,42 @@
+"""Multi-pattern substring matching for long pattern lists."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from spendlens.functions.workers import ship_package_by_value
+
+
+def _matcher(needles: list[str]):
+    try:
+        import ahocorasick
+    except ImportError:
+        return lambda text: any(n in text for n in needles)
+    automaton = ahocorasick.Automaton()
+    for n in needles:
+        automaton.add_word(n, n)
+    automaton.make_automaton()
+
+    def hit(text: str) -> bool:
+        for _ in automaton.iter(text):
+            return True
+        return False
+
+    return hit
+
+
+def contains_any_udf(needles: list[str]):
+    """A pandas UDF: true when any needle is a substring of the text.  The
+    automaton is built once per Python worker process."""
+    ship_package_by_value()
+    state: dict = {}
+
+    @F.pandas_udf("boolean")
+    def contains_any(texts: pd.Series) -> pd.Series:
+        hit = state.get("hit")
+        if hit is None:
+            hit = state["hit"] = _matcher(needles)
+        return texts.map(lambda t: None if t is None else hit(t))
+
+    return contains_any

@@ -32,3 +32,15 @@ def test_keep_matching_paths_agree(spark):
     joined = keep_matching(big, few, "k", max_literal=10)
     assert bag(literal.collect()) == bag(joined.collect())
     assert literal.where(F.col("k").isNull()).count() == 0
+
+
+def test_long_pattern_lists_match_like_short_ones(spark):
+    from spendlens.functions.columns import LITERAL_PATTERNS, restricted_match
+
+    # Vendor names and patterns are made up for the test.
+    patterns = [f"Shell Co {i:04d}" for i in range(LITERAL_PATTERNS + 50)] + ["Orrin Shell"]
+    names = ["orrin shell partners", "ORRIN  SHELL", "x shell co 0007 y", "Clean Vendor", None, "Shell Co 99999"]
+    df = spark.createDataFrame([(n,) for n in names], "vendor_name string")
+    long_path = [r.hit for r in df.select(restricted_match(F.col("vendor_name"), patterns).alias("hit")).collect()]
+    expected = [any(p.lower() in (n or "").lower() for p in patterns) for n in names]
+    assert long_path == expected
