@@ -8,8 +8,8 @@
   bucket) with buckets as wide as the duplicate window: a payment's
   predecessor within the window lies in its own or the previous bucket, so
   each payment is sent to its bucket as a member and to the next bucket as a
-  ghost predecessor.  A late payment can change the verdict of a later one;
-  revised verdicts are appended with a growing version and the final table
+  ghost predecessor.  A late payment can change the decision of a later one;
+  revised decisions are appended with a growing version and the final table
   keeps the latest version of each payment.  State is dropped once the
   watermark (21 days by default) passes the end of its bucket.
 * ``budget_breach_stream`` stages each micro-batch idempotently under its
@@ -160,9 +160,9 @@ def _duplicate_state_fn(window_seconds: int, bucket_seconds: int):
     """State function for one (shard, bucket) key.
 
     Members are the key's own payments, ghosts the previous bucket's.  After
-    each batch every member's verdict is recomputed from its immediate
+    each batch every member's decision is recomputed from its immediate
     predecessor among members and ghosts of the same (vendor, amount);
-    changed or new verdicts are emitted with the key's next version number.
+    changed or new decisions are emitted with the key's next version number.
     """
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -259,7 +259,7 @@ def duplicate_invoice_stream(
         "transaction_id",
         "_wm",
     )
-    verdicts = keyed.groupBy("shard", "bucket").applyInPandasWithState(
+    decisions = keyed.groupBy("shard", "bucket").applyInPandasWithState(
         _duplicate_state_fn(window_seconds, bucket_seconds),
         DUP_OUT,
         DUP_STATE,
@@ -267,19 +267,19 @@ def duplicate_invoice_stream(
         GroupStateTimeout.EventTimeTimeout,
     )
     q = (
-        verdicts.writeStream.format("parquet")
+        decisions.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .option("path", f"{root}/verdicts")
+        .option("path", f"{root}/decisions")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return latest_verdicts(spark.read.parquet(f"{root}/verdicts"))
+    return latest_decisions(spark.read.parquet(f"{root}/decisions"))
 
 
-def latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    """The latest verdict of each payment (an aggregate, so a hot key is fine)."""
-    latest = verdicts.groupBy("vendor_name", "amount_key", "transaction_id", "t", "occ").agg(
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """The latest decision of each payment (an aggregate, so a hot key is fine)."""
+    latest = decisions.groupBy("vendor_name", "amount_key", "transaction_id", "t", "occ").agg(
         F.max_by("is_duplicate_risk", "version").alias("is_duplicate_risk")
     )
     days = F.floor(F.col("t") / DAY_SECONDS).cast("int")
