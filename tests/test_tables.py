@@ -44,3 +44,17 @@ def test_long_pattern_lists_match_like_short_ones(spark):
     long_path = [r.hit for r in df.select(restricted_match(F.col("vendor_name"), patterns).alias("hit")).collect()]
     expected = [any(p.lower() in (n or "").lower() for p in patterns) for n in names]
     assert long_path == expected
+
+
+def test_policy_tables_are_size_checked(spark):
+    import pytest
+
+    from spendlens.functions.tables import TooLarge
+    from spendlens.policy import Policy
+
+    names = spark.range(20).select(F.concat(F.lit("Vendor "), F.col("id").cast("string")).alias("vendor_pattern"))
+    assert len(Policy().with_tables(restricted=names).restricted_vendors) == 20
+    with pytest.raises(TooLarge):
+        Policy().with_tables(restricted=names, max_entries=10)
+    budgets = spark.createDataFrame([("Sales", 10.0)], "department string, monthly_limit double")
+    assert Policy().with_tables(budgets=budgets).department_monthly_budget_limits == (("Sales", 10.0),)
