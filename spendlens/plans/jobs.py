@@ -97,11 +97,11 @@ def holdout_evaluation_job(
         writers.write_report(report, f"{root}/report")
     finally:
         scored.unpersist()
-    back = spark.read.json(f"{root}/report")
-    return back.select(*[F.col(c).cast(t) for c, t in [
-        ("model_name", "string"), ("evaluation_dataset_size", "bigint"), ("exact_match_pct", "double"),
-        ("code_accuracy_pct", "double"), ("parse_error_pct", "double"), ("avg_latency_ms", "double"),
-        ("category_macro_f1", "double"), ("risk_macro_f1", "double")]])
+    schema = (
+        "model_name string, evaluation_dataset_size bigint, exact_match_pct double, code_accuracy_pct double, "
+        "parse_error_pct double, avg_latency_ms double, category_macro_f1 double, risk_macro_f1 double"
+    )
+    return spark.read.schema(schema).json(f"{root}/report")
 
 
 def keyword_benchmark(
