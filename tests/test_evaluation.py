@@ -128,3 +128,24 @@ def test_classifier_reaches_quality_bar(spark):
     truth = decode_target(spark.read.parquet(f"{SF}/labelled_examples.parquet")).select("example_id", "category")
     acc = pred.join(truth, "example_id").agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double")))
     assert acc.collect()[0][0] >= 0.9
+
+
+def test_approximate_reports_within_bounds(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from spendlens.plans import detection
+
+    tx = spark.read.parquet(f"{SF}/spend_transactions.parquet")
+    exact = {r.department: r.n for r in tx.groupBy("department").agg(F.countDistinct("vendor_name").alias("n")).collect()}
+    for r in detection.approx_vendor_count(spark, SF).collect():
+        assert abs(r.vendors_approx - exact[r.department]) <= 0.05 * exact[r.department]
+    rows = tx.select("category", "amount").collect()
+    for r in detection.category_amount_quantiles(spark, SF).collect():
+        values = sorted(x.amount for x in rows if x.category == r.category and x.amount is not None
+                        and not math.isnan(x.amount))
+        n = len(values)
+        for q, v in ((0.5, r.p50_amount), (0.9, r.p90_amount), (0.99, r.p99_amount)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
