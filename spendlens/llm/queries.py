@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import language, packing, quality, simhash
+from spendlens.llm import language, packing, personal, quality, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded batch of every document."""
     return packing.pack(table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: how many base spans of each kind,
+    a digest of them, and all spans found."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_spans(docs, personal.train(docs)).withColumn("listed", personal.listed("base"))
+    counts = [
+        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2("listed", 256).alias("base_sha256"), personal.listed("spans").alias("spans"))
