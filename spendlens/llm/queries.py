@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import language, packing, personal, quality, simhash
+from spendlens.llm import contamination, language, packing, personal, quality, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2("listed", 256).alias("base_sha256"), personal.listed("spans").alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the edits."""
+    return contamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
