@@ -6,12 +6,12 @@ with few edits give streams with few different places.  A few places of the
 stream, drawn at random, are the hash of a window; windows of the documents that
 share a hash with an item in any repetition are compared with it exactly.
 Repetitions are added until edited copies of the items are found at the wanted
-rate.  A window needs most of its words from the benchmark to be looked at.
+rate.  Only windows are hashed that hold as many of the benchmark's word pairs as the
+allowed edits leave.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,9 +19,30 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-WORD = re.compile(r"\w+")
 #: Places of the stream that make up one hash.
-PLACES = 3
+PLACES = 2
+#: Characters that are searched at a time, but for longer texts.
+CHUNK = 1 << 22
+
+LETTER = np.array([chr(i).isalnum() for i in range(1 << 16)])
+
+
+def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, in order, and where each text's
+    words end. Words are runs of letters and digits, in lower case."""
+    lowered = [(t or "").lower() for t in texts]
+    c = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "replace"), np.uint32)
+    letter = LETTER[np.minimum(c, 0xFFFF)] | (c >= 0x20000)
+    edge = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    if len(letter) and letter[0]:
+        edge = np.concatenate(([0], edge))
+    starts, ends = edge[::2], edge[1::2]
+    factor = 0x9E3779B97F4A7C15
+    powers = np.cumprod(np.full(len(c) + 1, factor, np.uint64))
+    inverse = np.cumprod(np.full(len(c) + 1, pow(factor, -1, 1 << 64), np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(c * powers[:-1], dtype=np.uint64)))
+    text_ends = np.cumsum([len(t) + 1 for t in lowered])
+    return (sums[ends] - sums[starts]) * inverse[starts], np.searchsorted(starts, text_ends)
 
 
 def walk(symbols: np.ndarray, starts: np.ndarray, steps: np.ndarray, places: set[int]) -> np.ndarray:
@@ -35,38 +56,49 @@ def walk(symbols: np.ndarray, starts: np.ndarray, steps: np.ndarray, places: set
     return key
 
 
-def edits(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest word edits that turn some part of ``region`` into ``item``."""
-    across = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
+def pair_places(symbols: np.ndarray) -> np.ndarray:
+    """A hash below 2**22 for each pair of neighbouring symbols."""
+    return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(10)
+
+
+def edits(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each row of ``regions``, the fewest word edits that turn some part of it into ``item``."""
+    across = np.arange(regions.shape[1] + 1, dtype=np.int16)
+    row = np.zeros((len(regions), len(across)), np.int16)
     for word in item:
-        new = np.concatenate(([row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + (region != word))))
-        row = np.minimum.accumulate(new - across) + across
-    return int(row.min())
+        new = row + np.int16(1)
+        np.minimum(new[:, 1:], row[:, :-1] + (regions != word), out=new[:, 1:])
+        row = np.minimum.accumulate(new - across, axis=1) + across
+    return row.min(axis=1)
 
 
 class Index:
     """Hashes of a block of benchmark items, in classes of similar length."""
 
-    def __init__(self, items: list[tuple[int, str]], max_share: float, recall: float, max_repeats: int = 200):
-        self.vocabulary: dict[str, int] = {}
-        self.items: list[tuple[int, np.ndarray, int]] = []  # id, words, allowed edits
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in WORD.findall(text.lower())]
-            self.items.append((item, np.array(words, np.uint32), int(max_share * len(words))))
+    def __init__(self, items: list[tuple[int, str]], max_share: float, recall: float, min_words: int = 5, max_repeats: int = 200):
+        hashes, ends = words([text for _, text in items])
+        self.vocabulary = np.unique(hashes)
         self.other = len(self.vocabulary)  # stands for every word that no item has
+        self.first = np.zeros(1 << 16, bool)  # whether a word of the vocabulary begins with these 16 bits
+        self.first[self.vocabulary >> np.uint64(48)] = True
+        parts = np.split(np.searchsorted(self.vocabulary, hashes).astype(np.uint32), ends[:-1])
+        #: id, words and allowed edits
+        self.items = [(i, w, int(max_share * len(w))) for (i, _), w in zip(items, parts) if len(w) >= min_words]
+        self.pairs = np.zeros(1 << 22, bool)
+        for _, own, _ in self.items:
+            self.pairs[pair_places(own)] = True
         self.classes = []
         left = sorted(range(len(self.items)), key=lambda i: len(self.items[i][1]))
         while left:
             low = len(self.items[left[0]][1])
-            own = [i for i in left if len(self.items[i][1]) <= max(low, 1.25 * low)]
+            own = [i for i in left if len(self.items[i][1]) <= 1.25 * low]
             left = left[len(own) :]
-            self.classes.append((low, max(self.items[i][2] for i in own), self._tables(own, low, recall, max_repeats)))
+            self.classes.append((low, own, self._tables(own, low, recall, max_repeats)))
 
     def _tables(self, own: list[int], low: int, recall: float, max_repeats: int) -> list:
         rng = np.random.default_rng(low)
         pad = np.full(2 * low + 1, self.other, np.uint32)
-        whole = np.concatenate([x for i in own for x in (self.items[i][1], pad)])
+        whole = np.concatenate([x for i in own for x in (self.items[i][1], pad + np.uint32(1))])  # no text goes on like this
         begins = np.cumsum([0, *(len(self.items[i][1]) + len(pad) for i in own[:-1])])
         # copies with as many random edits as are allowed, to see how often they are found
         copies, starts, copy_of = [], [], []
@@ -87,7 +119,7 @@ class Index:
         total = copy_of[-1][0] + 1
         while len(found) < recall * total and len(tables) < max_repeats:
             steps = rng.integers(1 << 32, size=2 * low, dtype=np.uint32) | np.uint32(1)
-            places = set(rng.choice(2 * low, min(PLACES, 2 * low), replace=False).tolist())
+            places = set(rng.choice(3 * low // 2, PLACES, replace=False).tolist())
             keys = defaultdict(list)
             for item, key in zip(own, walk(whole, begins, steps, places).tolist()):
                 keys[key].append(item)
@@ -95,36 +127,61 @@ class Index:
             tables.append((steps, places, dict(keys), np.array(sorted(keys), np.uint64)))
         return tables
 
+    def symbols(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' words as places in the vocabulary, and where each text ends."""
+        hashes, ends = words(texts)
+        out = np.full(len(hashes), self.other, np.uint32)
+        maybe = np.flatnonzero(self.first[hashes >> np.uint64(48)])
+        place = np.minimum(np.searchsorted(self.vocabulary, hashes[maybe]), self.other - 1)
+        same = self.vocabulary[place] == hashes[maybe]
+        out[maybe[same]] = place[same]
+        return out, ends
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
         """(place of the text, item id, edits) for every item found in a text."""
-        known, other = self.vocabulary.get, self.other
-        parts = [np.array([known(w, other) for w in WORD.findall((t or "").lower())], np.uint32) for t in texts]
-        ends = np.cumsum([len(p) for p in parts])
-        symbols = np.concatenate([*parts, np.full(2 * max((c[0] for c in self.classes), default=0) + 1, other, np.uint32)])
-        inside = np.concatenate(([0], np.cumsum(symbols != other)))
-        pairs = set()
-        for low, allowed, tables in self.classes:
-            starts = np.flatnonzero(inside[low:] - inside[:-low] >= max(1, low - allowed))
-            starts = starts[starts < len(symbols) - 2 * low]
+        if not self.items:
+            return
+        symbols, ends = self.symbols(texts)
+        longest = max(len(w) for _, w, _ in self.items)
+        pad = np.full(4 * longest, self.other, np.uint32)
+        symbols = np.concatenate((pad, symbols, pad))
+        ends = ends + len(pad)
+        inside = np.concatenate(([0], np.cumsum(self.pairs[pair_places(symbols)], dtype=np.int32)))
+        near: dict[int, set[int]] = defaultdict(set)  # starts by item
+        for low, own, tables in self.classes:
+            width = max(len(self.items[i][1]) + self.items[i][2] for i in own) - 1
+            needed = min(len(self.items[i][1]) - 1 - 2 * self.items[i][2] for i in own)  # an edit breaks two pairs at most
+            starts = np.flatnonzero(inside[width:] - inside[:-width] >= needed)
+            starts = starts[starts < len(symbols) - len(pad)]
             for steps, places, keys, known_keys in tables if len(starts) else ():
                 hashes = walk(symbols, starts, steps, places)
-                near = np.searchsorted(known_keys, hashes)
-                hit = known_keys[np.minimum(near, len(known_keys) - 1)] == hashes
-                pairs.update((at, i) for at, key in zip(starts[hit].tolist(), hashes[hit].tolist()) for i in keys[key])
+                place = np.minimum(np.searchsorted(known_keys, hashes), len(known_keys) - 1)
+                hit = known_keys[place] == hashes
+                for key in np.unique(hashes[hit]).tolist():
+                    for i in keys[key]:
+                        near[i].update(starts[hashes == np.uint64(key)].tolist())
         done: dict[tuple[int, int], int] = {}
-        seen: dict[tuple[int, int], int] = {}
-        for at, i in sorted(pairs, key=lambda p: (p[1], p[0])):
-            doc = int(np.searchsorted(ends, at, "right"))
-            item, words, allowed = self.items[i]
-            if doc >= len(parts) or seen.get((doc, i), -1) >= at:
+        for i, found in near.items():
+            item, own, allowed = self.items[i]
+            at = np.sort(np.fromiter(found, np.int64, len(found)))
+            has = np.zeros(self.other + 1, bool)
+            has[own] = True
+            inside = np.lib.stride_tricks.sliding_window_view(symbols, len(own) + allowed)[at]
+            at = at[np.count_nonzero(has[inside], axis=1) >= len(own) - allowed]
+            doc = np.searchsorted(ends, at, "right")
+            picked, covered = [], (-1, -1)
+            for n, start in enumerate(zip(doc.tolist(), at.tolist())):
+                if start > covered:  # the comparison covers the document's starts up to here
+                    picked.append(n)
+                    covered = start[0], start[1] + allowed
+            if not picked:
                 continue
-            first, last = int(ends[doc]) - len(parts[doc]), int(ends[doc])
-            stop = at + allowed  # starts this near are covered by the region that is compared
-            region = symbols[max(first, at - allowed) : min(last, stop + len(words) + allowed)]
-            seen[doc, i] = stop
-            n = edits(words, region)
-            if n <= allowed:
-                done[doc, item] = min(n, done.get((doc, item), n))
+            at, doc = at[picked], doc[picked]
+            place = at[:, None] + np.arange(-allowed, 2 * allowed + len(own))
+            within = np.searchsorted(ends, place, "right") == doc[:, None]
+            for d, n in zip(doc.tolist(), edits(own, np.where(within, symbols[place], self.other)).tolist()):
+                if n <= allowed:
+                    done[d, item] = min(n, done.get((d, item), n))
         for (doc, item), n in sorted(done.items()):
             yield doc, item, n
 
@@ -146,19 +203,21 @@ def contaminated(
     found = None
 
     def against(rows: list[tuple[int, str]]) -> DataFrame:
-        index = Index(rows, max_share, recall)
+        index = Index(rows, max_share, recall, min_words)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
-                ids = b.doc_id.tolist()
-                yield pd.DataFrame([(ids[d], i, n) for d, i, n in index.search(b.text.tolist())], columns=["doc_id", "item_id", "edits"])
+                place = np.cumsum(b.text.str.len().fillna(0).to_numpy()) // CHUNK
+                for _, part in b.groupby(place):
+                    ids = part.doc_id.tolist()
+                    found = [(ids[d], i, n) for d, i, n in index.search(part.text.tolist())]
+                    yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits"])
 
         return docs.select("doc_id", "text").mapInPandas(search, schema)
 
     rows: list[tuple[int, str]] = []
     for r in items.orderBy("item_id", "text").toLocalIterator():
-        if len(WORD.findall(r["text"])) >= min_words:
-            rows.append((r["item_id"], r["text"]))
+        rows.append((r["item_id"], r["text"]))
         if len(rows) == block:
             found, rows = against(rows) if found is None else found.unionByName(against(rows)), []
     if rows or found is None:
