@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import contamination, language, packing, pages, personal, quality, simhash
+from spendlens.functions.tables import shared_dir
+from spendlens.llm import contamination, language, packing, pages, personal, quality, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return pages.main_text(table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC records, as they read back."""
+    path = shared_dir(spark, "warc")
+    warc.write_archive(table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path)
