@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.tables import shared_dir
-from spendlens.llm import contamination, language, packing, pages, personal, quality, simhash, warc
+from spendlens.llm import contamination, language, packing, pages, personal, quality, repeats, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_dir(spark, "warc")
     warc.write_archive(table(spark, data_dir, "pages"), path)
     return warc.read_archive(spark, path)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier passage of 100 bytes or
+    more, and a digest of what remains."""
+    cut = repeats.without_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
