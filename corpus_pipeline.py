@@ -17,8 +17,9 @@ from spendlens.llm.queries import held_out, table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the one predicted from their text."""
-    found = language.predict(docs, language.train(docs.where(~held_out())))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = language.predict(rows, language.train(docs.where(~held_out()))).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +37,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind in place of each piece of personal data."""
-    found = personal.find_spans(docs, personal.train(docs)).withColumn("text", personal.redacted("text", "spans"))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    found = personal.find_spans(docs.select(F.struct("*").alias("row"), "text"), personal.train(docs))
+    found = found.select("row", personal.redacted("text", "spans").alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast("long")}
+    return found.select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def vote(v: np.ndarray, names: list[str], weights: np.ndarray) -> tuple[str, flo
 def predict(docs: DataFrame, model: dict) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
 
-    A null text, one without a letter, and any text if the model has seen no
+    Columns of these names are replaced.  A null text, one without a letter, and any text if the model has seen no
     language, is ``und`` with score 0."""
 
     def classify(text: str | None) -> tuple[str, float]:
@@ -132,4 +132,5 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
         return lang, sure * surer
 
     guess = F.pandas_udf(lambda s: pd.DataFrame([classify(t) for t in s], columns=["lang_pred", "score"]), "lang_pred string, score double")
-    return docs.withColumn("_guess", guess("text")).select(*[F.col(f"`{c}`") for c in docs.columns], "_guess.*")
+    guessed = docs.select(F.struct("*").alias("row"), guess("text").alias("guess"))
+    return guessed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")], "guess.*")

@@ -28,7 +28,9 @@ CHUNK, BLOCK = 1 << 20, 1 << 22
 MOST = 256
 FACTOR = 0x9E3779B97F4A7C15
 
-PIECE = "minimizer long, piece long, doc_id long, start long, strings int, loops boolean"
+#: The minimizer has 48 bits, and the number of strings is negative for pieces
+#: that may repeat themselves, to move fewer bytes.
+PIECE = "minimizer long, piece long, doc_id long, start long, strings int"
 
 
 def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -64,7 +66,7 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     first_seed = heads + np.argmax(seeds[heads[:, None] + window] == least[heads, None], axis=1)
     last_seed = last + width - 1 - np.argmax(seeds[last[:, None] + window[::-1]] == least[heads, None], axis=1)
     begins = np.concatenate(([0], ends[:-1]))
-    return least[heads].view(np.int64), piece.view(np.int64), text[heads], heads - begins[text[heads]], strings, first_seed != last_seed
+    return (least[heads] >> np.uint64(16)).view(np.int64), piece.view(np.int64), text[heads], heads - begins[text[heads]], strings, first_seed != last_seed
 
 
 def suffixes(text: np.ndarray) -> np.ndarray:
@@ -131,10 +133,10 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces that repeat an earlier one (``copy``), and the first of each that
     may share a string with another piece or with itself."""
     for b in by_minimizer(batches):
-        b = b[b.duplicated("minimizer", keep=False) | b.loops].drop_duplicates(["minimizer", "piece", "doc_id", "start"])
+        b = b[b.duplicated("minimizer", keep=False) | (b.strings < 0)].drop_duplicates(["minimizer", "piece", "doc_id", "start"])
         copy = b.duplicated(["minimizer", "piece"])
         several = (~copy).groupby(b.minimizer).transform("sum") > 1 if len(b) else copy
-        yield b.assign(copy=copy)[copy | several | b.loops].drop(columns=["piece", "loops"])
+        yield b.assign(copy=copy, strings=b.strings.abs())[copy | several | (b.strings < 0)].drop(columns="piece")
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,9 +180,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for _, part in b.groupby(place):
                 minimizer, piece, text, start, strings, loops = pieces(part.bytes.tolist())
                 doc = part.doc_id.to_numpy()[text]
-                yield pd.DataFrame(
-                    {"minimizer": minimizer, "piece": piece, "doc_id": doc, "start": start, "strings": strings, "loops": loops}
-                )
+                strings = np.where(loops, -strings, strings)
+                yield pd.DataFrame({"minimizer": minimizer, "piece": piece, "doc_id": doc, "start": start, "strings": strings})
 
     long = docs.where((F.octet_length("bytes") >= LENGTH) & F.col("doc_id").isNotNull())
     filed = long.mapInPandas(file, PIECE).repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
