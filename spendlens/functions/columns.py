@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day hour:minute:second with optional zero padding, nothing around it
-EVENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:[0-5]?\d\z"
 
 # Characters that Python's str.strip() treats as white space.
 WHITESPACE_CLASS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -102,32 +102,25 @@ def null_false(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def contains_any(text: Column, needles: list[str] | tuple[str, ...]) -> Column:
-    """True when any literal needle is a substring of ``text``."""
+def restricted_match(name: Column, patterns: tuple[str, ...] | list[str]) -> Column:
+    """Whether some pattern is a substring of the vendor name, ignoring case.
+
+    The list is one array value in the plan, however long it is; an empty
+    pattern is part of every name.
+    """
+    needles = sorted({p.lower() for p in patterns})
     if not needles:
         return F.lit(False)
-    out = None
-    for n in needles:
-        term = text.contains(F.lit(n))
-        out = term if out is None else (out | term)
-    return out
-
-
-LITERAL_PATTERNS = 512
+    lowered = F.lower(F.coalesce(name, F.lit("")))
+    return F.exists(F.split(F.lit("\0".join(needles)), r"\x00"), lambda n: F.contains(lowered, n))
 
 
-def restricted_match(name: Column, patterns: tuple[str, ...] | list[str]) -> Column:
-    """Case-insensitive substring test of a vendor name against the restricted list.
+def only_json(text: Column) -> Column:
+    """The text as a variant if it is one JSON value and nothing else, else NULL.
 
-    Up to LITERAL_PATTERNS patterns the test is an OR of built-in
-    ``contains`` terms.  Longer lists use one Aho-Corasick automaton per task
-    (an Arrow-batched pandas UDF), which costs time linear in the name length
-    however many patterns there are.
+    The parser ignores what follows a value, so the text is parsed as the first
+    of two elements, and the second has to arrive.
     """
-    lowered = F.lower(F.coalesce(name, F.lit("")))
-    needles = sorted({p.lower() for p in patterns})
-    if len(needles) <= LITERAL_PATTERNS:
-        return null_false(contains_any(lowered, needles))
-    from spendlens.functions.matching import contains_any_udf
-
-    return null_false(contains_any_udf(needles)(lowered))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))

@@ -1,9 +1,8 @@
 """Small-table handling and shared working folders.
 
 Dimension tables (policy lists, crosswalks, per-category statistics) are
-broadcast only after their size has been checked: they are collected with a
-row limit, and when the limit is exceeded the caller gets ``None`` and uses a
-shuffle join instead.
+broadcast only after their size has been checked; larger ones are joined the way
+Spark plans it.
 """
 
 from __future__ import annotations
@@ -31,73 +30,33 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str = "table") -> list:
 
 
 def small_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """A materialized copy of ``df`` and whether it is at most ``max_rows`` rows.
+    """``df`` and whether it has at most ``max_rows`` rows.
 
-    The result is checkpointed to the shared checkpoint folder (computed once,
-    lineage cut) and counted there; the main query then reads it from files
-    instead of recomputing it.
+    No more than ``max_rows`` + 1 rows are computed for the check and written to
+    the shared checkpoint folder; a small result is then read from there.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved, saved.limit(max_rows + 1).count() <= max_rows
-
-
-def local_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """A materialized copy of a small result, or None when it exceeds ``max_rows``."""
-    copy, small = small_copy(df, max_rows)
-    return copy if small else None
+    saved = df.limit(max_rows + 1).checkpoint(eager=True)
+    small = saved.count() <= max_rows
+    return (saved if small else df), small
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``: a broadcast hash join when ``small`` is proven
-    small, otherwise a regular shuffle join planned by Spark."""
+    """Join ``big`` to ``small``, which is broadcast if its size has been
+    checked to allow it; otherwise Spark plans the join."""
     copy, is_small = small_copy(small, max_rows)
-    if is_small:
-        return big.join(F.broadcast(copy), on, how)
-    return big.join(copy, on, how)
+    return big.join(F.broadcast(copy) if is_small else copy, on, how)
 
 
-LITERAL_ROWS = 256
+def attach_small(big: DataFrame, small: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Left-join ``cols`` of ``small`` to ``big`` on ``key``, NULL keys matching."""
+    other = small.select(F.col(key).alias("_attach_key"), *cols)
+    return join_small(big, other, F.col(key).eqNullSafe(F.col("_attach_key")), "left").drop("_attach_key")
 
 
-def attach_small(big: DataFrame, small: DataFrame, key: str, cols: list[str], max_literal: int = LITERAL_ROWS) -> DataFrame:
-    """Left-attach ``cols`` of ``small`` to ``big`` on ``key``, NULL keys matching.
-
-    When ``small`` has at most ``max_literal`` rows its values become literal
-    maps inside the plan (no join, no broadcast exchange); otherwise it is
-    joined with :func:`join_small`.
-    """
-    rows = small.select(key, *cols).limit(max_literal + 1).collect()
-    if len(rows) > max_literal:
-        other = small.select(F.col(key).alias("_attach_key"), *cols)
-        joined = join_small(big, other, F.col(key).eqNullSafe(F.col("_attach_key")), "left")
-        return joined.drop("_attach_key")
-    types = {f.name: f.dataType for f in small.schema.fields}
-    keyed = [r for r in rows if r[0] is not None]
-    nulls = [r for r in rows if r[0] is None]
-    out = big
-    for i, c in enumerate(cols, start=1):
-        dtype = types[c]
-        if keyed:
-            pairs = [x for r in keyed for x in (F.lit(r[0]), F.lit(r[i]).cast(dtype))]
-            value = F.try_element_at(F.create_map(*pairs), F.col(key))
-        else:
-            value = F.lit(None).cast(dtype)
-        null_value = F.lit(nulls[0][i]).cast(dtype) if nulls else F.lit(None).cast(dtype)
-        out = out.withColumn(c, F.when(F.col(key).isNull(), null_value).otherwise(value))
-    return out
-
-
-def keep_matching(big: DataFrame, small: DataFrame, key: str, max_literal: int = LITERAL_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``key`` equals some ``small`` key (a semi-join):
-    a literal IN list when ``small`` is small, else a size-checked join."""
-    rows = small.select(key).distinct().limit(max_literal + 1).collect()
-    if len(rows) > max_literal:
-        return join_small(big, small.select(key).distinct(), key, "left_semi")
-    values = [r[0] for r in rows if r[0] is not None]
-    if not values:
-        return big.limit(0)
-    return big.where(F.col(key).isin(values))
+def keep_matching(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` equals some ``small`` key."""
+    return join_small(big, small.select(key).distinct(), key, "left_semi")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -17,6 +17,7 @@ from spendlens.functions.columns import (
     float_text,
     money_sum,
     money_text,
+    only_json,
     quoted_text,
     restricted_match,
     strip_ws,
@@ -46,9 +47,8 @@ def _money(x: float) -> str:
 
 def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_doc`` (the parsed payload) and ``is_object``."""
-    doc = F.try_parse_json(F.col(payload_col))
     is_obj = F.coalesce(F.col(payload_col).rlike(r"^\s*\{") & F.col("_doc").isNotNull(), F.lit(False))
-    return df.withColumn("_doc", doc).withColumn("is_object", is_obj)
+    return df.withColumn("_doc", only_json(F.col(payload_col))).withColumn("is_object", is_obj)
 
 
 def _objects_only(submissions: DataFrame, payload_col: str = "payload") -> DataFrame:

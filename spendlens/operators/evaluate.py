@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import only_json
 from spendlens.operators.examples import decode_target
 
 # Values a reply gets for absent keys, or for every field when it cannot be parsed.
@@ -21,24 +22,17 @@ NULL_LABEL = "(null)"
 
 def parse_model_output(replies: DataFrame, text_col: str = "reply_text") -> DataFrame:
     """Category, code and risk from the text between the first '{' and the
-    last '}'.  The span must be exactly one JSON object: it is wrapped in
-    brackets before parsing so trailing text or a second object fails, and
-    repeated keys fail the parser.  Failures get the defaults, parse_error and
+    last '}'.  The span must be exactly one JSON object without repeated keys.  Failures get the defaults, parse_error and
     the raw text."""
     span = F.regexp_extract(F.col(text_col), r"(?s)\{.*\}", 0)
-    doc = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
-    first = F.try_variant_get(doc, "$[0]", "variant")
-    ok = (
-        (span != F.lit(""))
-        & doc.isNotNull()
-        & F.try_variant_get(doc, "$[1]", "variant").isNull()
-        & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    )
-    ok = F.coalesce(ok, F.lit(False))
+    first = only_json(span)
+    ok = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
     fields = []
     for key, default in REPLY_DEFAULTS.items():
         raw = F.try_variant_get(first, f"$.{key}", "variant")
-        value = F.when(raw.isNull(), F.lit(default)).otherwise(F.try_variant_get(raw, "$", "string"))
+        number = F.regexp_extract(span, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)  # as it is written
+        text = F.when(F.schema_of_variant(raw).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number != ""), number)
+        value = F.when(raw.isNull(), F.lit(default)).otherwise(F.coalesce(text, F.try_variant_get(raw, "$", "string")))
         fields.append(F.when(ok, value).otherwise(F.lit(default)).alias(key))
     return replies.select(
         *replies.columns,

@@ -23,7 +23,7 @@ class Policy:
     off_hours_start_hour: int = 1
     off_hours_end_hour: int = 4
     off_hours_max_amount: float = 1000.0
-    restricted_vendors: tuple[str, ...] = ("Apex Global Vendor LLC",)
+    restricted_vendors: tuple[str, ...] = ()
     department_monthly_budget_limits: tuple[tuple[str, float], ...] = field(default=())
     duplicate_window_hours: float = 48.0
     zscore_threshold: float = 3.0
@@ -32,7 +32,7 @@ class Policy:
         self,
         restricted: DataFrame | None = None,
         budgets: DataFrame | None = None,
-        max_entries: int = 100_000,
+        max_entries: int = 1_000_000,
     ) -> "Policy":
         """Return a copy whose lists are read from the policy tables."""
         out = self

@@ -1,8 +1,9 @@
-"""The literal-lookup and join paths for small tables give the same rows."""
+"""Small tables join the same way whether or not their size allows a broadcast."""
 
 from pyspark.sql import functions as F
 
-from spendlens.functions.tables import attach_small, keep_matching
+from spendlens.functions.columns import event_time, only_json, restricted_match
+from spendlens.functions.tables import attach_small, join_small, keep_matching
 from tests.conftest import bag
 
 
@@ -16,34 +17,29 @@ def frames(spark):
     return big, small
 
 
-def test_attach_paths_agree(spark):
+def test_attach_small_matches_null_keys(spark):
     big, small = frames(spark)
-    literal = attach_small(big, small, "k", ["v"], max_literal=1000)
-    joined = attach_small(big, small, "k", ["v"], max_literal=10)
-    assert bag(literal.collect()) == bag(joined.collect())
-    nulls = literal.where(F.col("k").isNull()).select("v").distinct().collect()
-    assert [r.v for r in nulls] == [-1.0]
+    rows = attach_small(big, small, "k", ["v"]).collect()
+    assert len(rows) == 2000 and all(r.v == (-1.0 if r.k is None else 1.5 * int(r.k)) for r in rows)
 
 
-def test_keep_matching_paths_agree(spark):
+def test_join_small_is_the_same_beyond_the_size_limit(spark):
     big, small = frames(spark)
     few = small.where(F.col("k").cast("int") < 120)
-    literal = keep_matching(big, few, "k", max_literal=1000)
-    joined = keep_matching(big, few, "k", max_literal=10)
-    assert bag(literal.collect()) == bag(joined.collect())
-    assert literal.where(F.col("k").isNull()).count() == 0
+    assert bag(join_small(big, few, "k", "inner").collect()) == bag(join_small(big, few, "k", "inner", max_rows=10).collect())
+    kept = keep_matching(big, few, "k")
+    assert kept.count() == big.where(F.col("k").cast("int") < 120).count()
 
 
-def test_long_pattern_lists_match_like_short_ones(spark):
-    from spendlens.functions.columns import LITERAL_PATTERNS, restricted_match
-
+def test_pattern_lists_match_alike_at_any_length(spark):
     # Vendor names and patterns are made up for the test.
-    patterns = [f"Shell Co {i:04d}" for i in range(LITERAL_PATTERNS + 50)] + ["Orrin Shell"]
-    names = ["orrin shell partners", "ORRIN  SHELL", "x shell co 0007 y", "Clean Vendor", None, "Shell Co 99999"]
+    names = ["orrin shell partners", "ORRIN  SHELL", "x shell co 000007 y", "Clean Vendor", None, "Shell Co 99999"]
     df = spark.createDataFrame([(n,) for n in names], "vendor_name string")
-    long_path = [r.hit for r in df.select(restricted_match(F.col("vendor_name"), patterns).alias("hit")).collect()]
-    expected = [any(p.lower() in (n or "").lower() for p in patterns) for n in names]
-    assert long_path == expected
+    for n in (0, 3, 200_000):
+        for more in ([], ["Orrin Shell"], [""]):
+            patterns = [f"Shell Co {i:06d}" for i in range(n)] + more
+            hits = [r.hit for r in df.select(restricted_match(F.col("vendor_name"), patterns).alias("hit")).collect()]
+            assert hits == [any(p.lower() in (name or "").lower() for p in patterns) for name in names]
 
 
 def test_policy_tables_are_size_checked(spark):
@@ -58,3 +54,12 @@ def test_policy_tables_are_size_checked(spark):
         Policy().with_tables(restricted=names, max_entries=10)
     budgets = spark.createDataFrame([("Sales", 10.0)], "department string, monthly_limit double")
     assert Policy().with_tables(budgets=budgets).department_monthly_budget_limits == (("Sales", 10.0),)
+
+
+def test_times_and_json_allow_nothing_around_them(spark):
+    times = ["2025-11-05 03:07:09", "2025-11-5 3:7:9", "2025-11-05 03:07:09\n", "2025-11-05 03:07:60", "2025-11-05 24:00:00", "N/A", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(event_time("t").alias("t")).collect()
+    assert [r.t is not None for r in rows] == [True, True] + [False] * 5
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}] then {"b": 1}', '{"a": 1}, 2', '{"a": ', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(only_json(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, True] + [False] * 7
