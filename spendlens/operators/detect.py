@@ -100,7 +100,7 @@ def category_zscore(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
 
     0 when the deviation is NULL or 0 or the amount is missing; never NULL.
     The per-category table is attached null-safely so NULL categories form a
-    group: as literal lookups when it is small, else by a size-checked join.
+    group.
     """
     stats = category_stats(df) if stats is None else stats
     joined = attach_small(df, stats, "category", ["cat_avg_amount", "cat_stddev_amount"])
@@ -240,9 +240,8 @@ def duplicate_chains(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
         .select(*key, "_day", "_start", F.lit(False).alias("_real"))
     )
     both = rows.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(*key, "_day").orderBy(
-        F.col("_real").asc(), F.col("event_time").asc(), F.col("transaction_id").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, 0)
+    # a frame by value, so that payments of one moment share their start in whatever order they come
+    w = Window.partitionBy(*key, "_day").orderBy("_real", "event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = both.withColumn("_chain", F.max("_start").over(w)).where(F.col("_real"))
     chains = tagged.groupBy("vendor_name", "_dup_amount", "_chain").agg(
         F.count(F.lit(1)).alias("chain_rows"), F.max("event_time").alias("last_time")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import clean_amount, money_avg, money_sum, restricted_match
+from spendlens.functions.columns import cents, clean_amount, event_time, money_avg, money_sum, restricted_match
 from spendlens.policy import Policy
 
 
@@ -234,3 +234,49 @@ def vendor_duplicate_exposure(labelled: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("duplicate_amount").desc(), F.col("vendor_name").asc_nulls_last())
     )
+
+
+def vendor_payment_velocity(df: DataFrame) -> DataFrame:
+    """Per vendor and day, payments and dollars against the daily means of the
+    30 days before, in which days without a payment count as zero."""
+    paid = df.withColumn("day", F.to_date(event_time("timestamp"))).where("vendor_name IS NOT NULL AND day IS NOT NULL")
+    days = paid.groupBy("vendor_name", "day").agg(
+        F.count("*").alias("payments"), F.coalesce(F.sum(cents("amount")), F.lit(0)).alias("_sum")
+    )
+    before = Window.partitionBy("vendor_name").orderBy(F.unix_date("day")).rangeBetween(-30, -1)
+    out = days.select(
+        "vendor_name", "day", "payments",
+        F.col("_sum").cast("double").alias("dollars"),
+        (F.coalesce(F.sum("payments").over(before), F.lit(0)) / 30.0).alias("mean_payments"),
+        (F.coalesce(F.sum("_sum").over(before), F.lit(0)).cast("double") / 30.0).alias("mean_dollars"),
+    )
+    return out.withColumn("payments_ratio", F.when(F.col("mean_payments") > 0, F.col("payments") / F.col("mean_payments"))).withColumn(
+        "dollars_ratio", F.when(F.col("mean_dollars") > 0, F.col("dollars") / F.col("mean_dollars"))
+    )
+
+
+def late_arrival_report(df: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per department and month, payments stored more than a day after a later
+    payment, and how many hours they were behind.
+
+    The latest time before each payment comes from the payments stored in the
+    same hour and, for all hours before, from one value per hour.
+    """
+    paid = df.distinct().withColumn("t", event_time("timestamp")).where("t IS NOT NULL")
+    places = arrivals.groupBy("transaction_id").agg(F.min(F.struct("arrived_at", "arrival_id")).alias("place"))
+    stored = paid.groupBy("transaction_id").agg(F.max("t").alias("t")).join(places, "transaction_id")
+    stored = stored.withColumn("hour", F.date_trunc("hour", "place.arrived_at"))
+    hours = stored.groupBy("hour").agg(F.max("t").alias("t"))
+    until = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.max("t").over(until).alias("before"))
+    within = Window.partitionBy("hour").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    latest = stored.withColumn("same_hour", F.max("t").over(within)).join(hours, "hour")
+    latest = latest.select("transaction_id", F.greatest("same_hour", "before").alias("latest"))
+    behind = F.timestamp_diff("SECOND", F.col("t"), F.col("latest")) / 3600.0
+    late = F.when(behind > 24, behind)
+    return (
+        paid.join(latest, "transaction_id").where("department IS NOT NULL")
+        .groupBy("department", F.trunc(F.to_date("t"), "month").alias("month"))
+        .agg(F.count("*").alias("payments"), F.count(late).alias("late_payments"),
+             F.avg(late).alias("mean_hours_behind"), F.max(late).alias("max_hours_behind"))
+    )

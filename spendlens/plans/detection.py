@@ -143,3 +143,13 @@ def department_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     spent = budget.spend_to_date(transactions(spark, data_dir), read_table(spark, data_dir, "department_budgets"))
     return budget.first_breaches(spent)
+
+
+def vendor_payment_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vendor_payment_velocity(read_table(spark, data_dir, "spend_transactions"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrival_report(
+        read_table(spark, data_dir, "spend_transactions"), read_table(spark, data_dir, "payment_arrivals")
+    )

@@ -29,7 +29,8 @@ def spend_anomaly_job(
     """Read payments (Parquet, else headered CSV), label every row, write the
     spend summary document and all flagged rows as CSV; return the flagged rows."""
     root = out_dir or shared_dir(spark, "spend_anomaly_job")
-    raw = readers.read_transactions(spark, table_path(data_dir, "spend_transactions"), csv_path)
+    parquet_path = table_path(data_dir, "spend_transactions")
+    raw = readers.read_transactions(spark, parquet_path, csv_path or parquet_path.removesuffix(".parquet") + ".csv")
     lab = detect.detect_anomalies(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         writers.write_report(summary_of(lab), f"{root}/spend_summary")
@@ -217,9 +218,11 @@ def generate_spend_dataset(
     """Generate payments (as many as the payment table holds), plant anomalies,
     write CSV and Parquet copies, and write generated examples split 85/15."""
     root = out_dir or shared_dir(spark, "generate_spend_dataset")
-    n = read_table(spark, data_dir, "spend_transactions").count()
-    vendors = _vendors(spark, data_dir)
-    payments = augment.inject_anomalies(augment.generate_transactions(spark, n, vendors, seed=seed), seed)
+    measured = read_table(spark, data_dir, "spend_transactions")
+    generated = augment.generate_transactions(
+        spark, measured.count(), _vendors(spark, data_dir), augment.category_profile(measured), seed=seed
+    )
+    payments = augment.inject_anomalies(generated, seed)
     writers.write_transactions(payments, f"{root}/spend_transactions_csv", f"{root}/spend_transactions_parquet", mode)
     ex = generate_examples(spark, data_dir, seed=seed)
     split = sampling.holdout_split(ex, seed).withColumnRenamed("assigned_split", "split")

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlens import schemas
-from spendlens.operators import budget, detect
+from spendlens.operators import budget, detect, reports
 from tests.conftest import ODD, bag
 
 COLS = schemas.TRANSACTION_COLUMNS
@@ -116,3 +116,34 @@ def test_count_query_reads_only_needed_columns(spark):
     plan = reports.anomaly_counts(detect.detect_anomalies(df))._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "employee_id" not in plan
     assert "Python" not in plan
+
+
+def test_chains_of_tied_payments_survive_any_order(spark):
+    rows = [("V", 10.0, "2025-11-05 03:07:09", "T1")] * 2 + [("V", 10.0, "2025-11-09 03:07:09", "T2"), ("W", 5.0, "2025-11-05 00:00:00", "T3")]
+    df = spark.createDataFrame(rows, "vendor_name string, amount double, timestamp string, transaction_id string")
+    more = ["invoice_number", "department", "category", "po_number", "payment_method", "anomaly_flag"]
+    df = df.withColumns({c: F.lit(None).cast("string") for c in more})
+    chains = detect.duplicate_chains(df).collect()
+    assert [(r.vendor_name, r.chain_rows, r.span_hours) for r in chains] == [("V", 2, 0.0)]
+
+
+def test_vendor_payment_velocity_by_hand(spark):
+    rows = [("V", 10.0, "2025-11-01 1:0:0"), ("V", 20.0, "2025-11-01 2:0:0"), ("V", 6.0, "2025-12-01 2:0:0"), ("V", None, "2025-12-02 2:0:0"), (None, 1.0, "2025-12-02 2:0:0")]
+    df = spark.createDataFrame(rows, "vendor_name string, amount double, timestamp string")
+    got = {str(r.day): tuple(r)[2:] for r in reports.vendor_payment_velocity(df).collect()}
+    assert got == {
+        "2025-11-01": (2, 30.0, 0.0, 0.0, None, None),
+        "2025-12-01": (1, 6.0, 2 / 30, 1.0, 1 / (2 / 30), 6.0),
+        "2025-12-02": (1, 0.0, 1 / 30, 6 / 30, 1 / (1 / 30), 0.0),
+    }
+
+
+def test_late_arrivals_by_hand(spark):
+    paid = [("A", "IT", "2025-11-05 00:00:00"), ("B", "IT", "2025-11-03 00:00:00"), ("C", None, "2025-11-09 00:00:00"),
+            ("D", "HR", "2025-11-08 00:00:00"), ("E", "HR", "2025-11-07 12:00:00"), ("F", "HR", "2025-11-01 00:00:00"), ("B", "IT", "2025-11-03 00:00:00")]
+    stored = [(1, "A", "2026-01-01 10:00:00"), (2, "B", "2026-01-01 10:00:01"), (3, "C", "2026-01-01 11:00:00"),
+              (4, "D", "2026-01-01 12:00:00"), (5, "E", "2026-01-01 12:00:00"), (6, "A", "2026-01-01 13:00:00")]
+    df = spark.createDataFrame(paid, "transaction_id string, department string, timestamp string")
+    arrivals = spark.createDataFrame(stored, "arrival_id long, transaction_id string, at string").withColumn("arrived_at", F.col("at").cast("timestamp"))
+    got = {r.department: tuple(r)[2:] for r in reports.late_arrival_report(df, arrivals).collect()}
+    assert got == {"IT": (2, 1, 48.0, 48.0), "HR": (2, 1, 36.0, 36.0)}
