@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.tables import join_small
 from spendlens.llm.common import WORD_SPACE, saved
 
 SYMBOLS = "#*$%&|<>"
@@ -113,7 +114,7 @@ def outliers(counts: DataFrame, steps: int = 5) -> DataFrame:
     )
     for _ in range(steps):
         ring = F.floor(8 * F.log2(distance() + 1e-3)).alias("ring")
-        rings = rows.join(shape, ["lang", "source"]).groupBy("lang", "source", ring).agg(F.count("*").alias("n"), sums)
+        rings = join_small(rows, shape, ["lang", "source"], "inner").groupBy("lang", "source", ring).agg(F.count("*").alias("n"), sums)
         inner = "sum(n) OVER (PARTITION BY lang, source ORDER BY ring ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n"
         core = (
             rings.selectExpr("*", f"{inner} AS inside", "sum(n) OVER (PARTITION BY lang, source) AS size")
@@ -121,7 +122,7 @@ def outliers(counts: DataFrame, steps: int = 5) -> DataFrame:
             .groupBy("lang", "source").agg(F.sum("n").alias("n"), total)
         )
         shape = saved(core.mapInPandas(_shapes, "lang string, source string, centre array<double>, inverse array<double>"))
-    return rows.join(shape, ["lang", "source"]).withColumn("distance", distance()).drop("centre", "inverse", *[f"x{i}" for i in p])
+    return join_small(rows, shape, ["lang", "source"], "inner").withColumn("distance", distance()).drop("centre", "inverse", *[f"x{i}" for i in p])
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
