@@ -59,6 +59,12 @@ def keep_matching(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
     return join_small(big, small.select(key).distinct(), key, "left_semi")
 
 
+def distinct_rows(df: DataFrame, long_text: str = "description") -> DataFrame:
+    """Rows that differ in some column.  The long text is compared, and
+    returned, as its SHA-256 digest, so that it is never shuffled."""
+    return (df.withColumn(long_text, F.sha2(long_text, 256)) if long_text in df.columns else df).distinct()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local-mode session without one gets
     a private folder, a cluster session must name a shared one."""

@@ -249,6 +249,24 @@ def audit_level_counts(audits: DataFrame) -> DataFrame:
     )
 
 
+def policy_change_impact(invoices: DataFrame, current: Policy, proposed: Policy) -> DataFrame:
+    """How many invoices, and which amounts, move between risk levels when the
+    ``proposed`` policy replaces the ``current`` one."""
+    both = invoices
+    for name, policy in (("current", current), ("proposed", proposed)):
+        both = risk_bands(evaluate_policy(both, policy)).withColumnsRenamed({"risk_level": f"{name}_level", "recommended_action": f"{name}_action"})
+    return both.groupBy("current_level", "proposed_level", "current_action", "proposed_action").agg(
+        F.count("*").alias("submissions"), F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount")
+    )
+
+
+def submitted_vendors(submissions: DataFrame) -> DataFrame:
+    """The vendor name of every invoice that gives one as text."""
+    name = _field("vendor_name")
+    text = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
+    return _objects_only(submissions).select(text.alias("vendor_name")).where("vendor_name IS NOT NULL")
+
+
 def render_audit_prompt(audits: DataFrame) -> DataFrame:
     """The summary request sent to a language model for each audit."""
     def text(c: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import cents, clean_amount, event_time, money_avg, money_sum, restricted_match
+from spendlens.functions.tables import distinct_rows
 from spendlens.policy import Policy
 
 
@@ -262,7 +263,7 @@ def late_arrival_report(df: DataFrame, arrivals: DataFrame) -> DataFrame:
     The latest time before each payment comes from the payments stored in the
     same hour and, for all hours before, from one value per hour.
     """
-    paid = df.distinct().withColumn("t", event_time("timestamp")).where("t IS NOT NULL")
+    paid = distinct_rows(df).withColumn("t", event_time("timestamp")).where("t IS NOT NULL")
     places = arrivals.groupBy("transaction_id").agg(F.min(F.struct("arrived_at", "arrival_id")).alias("place"))
     stored = paid.groupBy("transaction_id").agg(F.max("t").alias("t")).join(places, "transaction_id")
     stored = stored.withColumn("hour", F.date_trunc("hour", "place.arrived_at"))

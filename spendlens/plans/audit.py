@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,13 @@ def audit_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.audit_level_counts(audits(spark, data_dir))
 
 
+def policy_change_impact(spark: SparkSession, data_dir: str, proposed: Policy | None = None) -> DataFrame:
+    """Invoices by risk level under today's policy and a proposed one; by
+    default purchase orders are proposed to be required from $10,000 on."""
+    current = policy_from(spark, data_dir)
+    return ops.policy_change_impact(invoices(spark, data_dir), current, proposed or replace(current, mandatory_po_threshold=10_000.0))
+
+
 def render_audit_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.render_audit_prompt(audits(spark, data_dir))
 

@@ -134,3 +134,17 @@ SELECT payload, count(*)::BIGINT AS submissions,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM invoice_submissions GROUP BY payload HAVING count(*) > 1
 """
+
+POLICY_CHANGE_IMPACT_SQL = NORMALIZED_INVOICES + """,
+proposed AS (
+    SELECT *, risk_points - 35 * (f_po AND amount <= 10000)::INT AS new_points FROM banded
+)
+SELECT risk_level AS current_level,
+       CASE WHEN new_points >= 70 THEN 'CRITICAL' WHEN new_points >= 35 THEN 'HIGH'
+            WHEN new_points >= 15 THEN 'MEDIUM' ELSE 'LOW' END AS proposed_level,
+       recommended_action AS current_action,
+       CASE WHEN new_points >= 70 THEN 'AUTOMATIC_REJECT' WHEN new_points >= 15 THEN 'FLAG_FOR_HUMAN_REVIEW'
+            ELSE 'APPROVE' END AS proposed_action,
+       count(*) AS submissions, coalesce(round(sum(amount::DECIMAL(20,2)), 2), 0)::DOUBLE AS total_amount
+FROM proposed GROUP BY ALL
+"""

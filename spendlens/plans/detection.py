@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import budget, detect, reports
+from spendlens.operators import budget, detect, reports, review
 from spendlens.policy import Policy
 from spendlens.sources.tables import read_table
 
@@ -14,13 +14,6 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "spend_transactions")
 
 
-def policy_from(spark: SparkSession, data_dir: str) -> Policy:
-    return Policy().with_tables(
-        restricted=read_table(spark, data_dir, "restricted_vendors"),
-        budgets=read_table(spark, data_dir, "department_budgets"),
-    )
-
-
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.detect_anomalies(transactions(spark, data_dir))
 
@@ -153,3 +146,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_arrival_report(
         read_table(spark, data_dir, "spend_transactions"), read_table(spark, data_dir, "payment_arrivals")
     )
+
+
+def daily_review_changes(spark: SparkSession, data_dir: str, run_date: str = "2025-12-01") -> DataFrame:
+    return review.daily_review_changes(transactions(spark, data_dir), read_table(spark, data_dir, "payment_arrivals"), run_date)
+
+
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.split_purchases(transactions(spark, data_dir))
+
+
+def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.suggest_categories(transactions(spark, data_dir))

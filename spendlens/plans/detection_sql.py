@@ -216,3 +216,83 @@ SELECT vendor_name, count(*)::BIGINT AS duplicate_payments,
        count(DISTINCT invoice_number)::BIGINT AS invoice_numbers
 FROM labelled WHERE spark_risk_flag = 'DUPLICATE_INVOICE' GROUP BY vendor_name
 """
+
+DAILY_REVIEW_CHANGES_SQL = (
+    """
+WITH single AS (
+    SELECT * FROM (SELECT DISTINCT * FROM spend_transactions) QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1
+),
+stored AS (
+    SELECT s.*, a.stored_at
+    FROM single s JOIN (SELECT transaction_id, min(arrived_at) AS stored_at FROM payment_arrivals GROUP BY ALL) a USING (transaction_id)
+),
+earlier AS (SELECT * FROM stored WHERE stored_at < TIMESTAMP '2025-12-01'),
+later AS (SELECT * FROM stored WHERE stored_at < TIMESTAMP '2025-12-02'),
+earlier_labels AS ("""
+    + LABELLED_PAYMENTS.replace("FROM spend_transactions", "FROM earlier")
+    + "SELECT transaction_id, spark_risk_flag FROM labelled), later_labels AS ("
+    + LABELLED_PAYMENTS.replace("FROM spend_transactions", "FROM later")
+    + """SELECT transaction_id, stored_at, spark_risk_flag FROM labelled)
+SELECT l.transaction_id, l.stored_at, e.spark_risk_flag AS previous_flag, l.spark_risk_flag AS current_flag
+FROM later_labels l LEFT JOIN earlier_labels e USING (transaction_id)
+WHERE CASE WHEN l.stored_at >= TIMESTAMP '2025-12-01' THEN l.spark_risk_flag <> 'NORMAL' ELSE l.spark_risk_flag <> e.spark_risk_flag END
+"""
+)
+
+SPLIT_PURCHASES_SQL = "WITH " + PARSED_PAYMENTS + """,
+small AS (
+    SELECT DISTINCT * FROM parsed
+    WHERE amt > 0 AND amt <= 5000 AND po_number IS NULL AND t IS NOT NULL AND vendor_name IS NOT NULL
+),
+summed AS (
+    SELECT *, count(*) OVER w AS n, sum(amt::DECIMAL(20,2)) OVER w AS total FROM small
+    WINDOW w AS (PARTITION BY employee_id, vendor_name ORDER BY t RANGE BETWEEN INTERVAL 48 HOURS PRECEDING AND CURRENT ROW)
+)
+SELECT transaction_id, employee_id, vendor_name, t AS event_time, amount, n AS window_payments, total::DOUBLE AS window_total
+FROM summed WHERE total > 5000
+"""
+
+SUGGEST_CATEGORIES_SQL = r"""
+WITH marked AS (
+    SELECT *, coalesce(regexp_matches(category, '^\s*$') OR lower(category) = 'uncategorized', true) AS open FROM spend_transactions
+),
+booked AS (SELECT vendor_name, category, count(*) AS n FROM marked WHERE NOT open GROUP BY ALL),
+vendors AS (
+    SELECT vendor_name, category, n, sum(n) OVER (PARTITION BY vendor_name) AS total
+    FROM booked QUALIFY row_number() OVER (PARTITION BY vendor_name ORDER BY n DESC, category) = 1
+)
+SELECT m.transaction_id, m.vendor_name, CASE WHEN isnan(m.amount) THEN NULL ELSE m.amount END AS amount,
+       v.category AS suggested_category, coalesce(v.total, 0)::BIGINT AS vendor_payments, v.n / v.total AS vendor_share
+FROM marked m LEFT JOIN vendors v USING (vendor_name) WHERE m.open
+"""
+
+VENDOR_PAYMENT_VELOCITY_SQL = "WITH " + PARSED_PAYMENTS + """,
+days AS (
+    SELECT vendor_name, t::DATE AS day, count(*) AS payments, coalesce(sum(amt::DECIMAL(20,2)), 0) AS dollars
+    FROM parsed WHERE vendor_name IS NOT NULL AND t IS NOT NULL GROUP BY ALL
+),
+means AS (
+    SELECT d.vendor_name, d.day, d.payments, d.dollars::DOUBLE AS dollars, coalesce(sum(b.payments), 0) / 30 AS mean_payments,
+           coalesce(sum(b.dollars), 0)::DOUBLE / 30 AS mean_dollars
+    FROM days d LEFT JOIN days b ON b.vendor_name = d.vendor_name AND b.day BETWEEN d.day - 30 AND d.day - 1 GROUP BY ALL
+)
+SELECT *, CASE WHEN mean_payments > 0 THEN payments / mean_payments END AS payments_ratio,
+       CASE WHEN mean_dollars > 0 THEN dollars / mean_dollars END AS dollars_ratio
+FROM means
+"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + PARSED_PAYMENTS + """,
+paid AS (SELECT DISTINCT * FROM parsed WHERE t IS NOT NULL),
+places AS (
+    SELECT transaction_id, row_number() OVER (ORDER BY min(arrived_at), min_by(arrival_id, (arrived_at, arrival_id))) AS place
+    FROM payment_arrivals GROUP BY transaction_id
+),
+stored AS (SELECT transaction_id, place, max(t) AS newest FROM paid JOIN places USING (transaction_id) GROUP BY ALL),
+seen AS (
+    SELECT transaction_id, max(newest) OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM stored
+),
+behind AS (SELECT p.*, (epoch(latest) - epoch(t)) / 3600.0 AS hours FROM paid p JOIN seen USING (transaction_id))
+SELECT department, date_trunc('month', t)::DATE AS month, count(*) AS payments, count_if(coalesce(hours > 24, false))::BIGINT AS late_payments,
+       avg(hours) FILTER (hours > 24) AS mean_hours_behind, max(hours) FILTER (hours > 24) AS max_hours_behind
+FROM behind WHERE department IS NOT NULL GROUP BY ALL
+"""

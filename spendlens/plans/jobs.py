@@ -17,7 +17,7 @@ from spendlens.functions.columns import clean_amount, event_time
 from spendlens.functions.rand import draw
 from spendlens.functions.tables import shared_dir
 from spendlens.operators import audit as audit_ops
-from spendlens.operators import augment, detect, evaluate, examples, ledger, sampling
+from spendlens.operators import augment, detect, evaluate, examples, ledger, review, sampling
 from spendlens.plans.detection import summary_of
 from spendlens.sources import readers, writers
 from spendlens.sources.tables import read_table, table_path
@@ -196,6 +196,15 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/transactions").select(*schemas.TRANSACTION_COLUMNS)
 
 
+def consolidate_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every spelling of a payee with the key it is matched by, and
+    return the supplier master built from that table."""
+    path = f"{out_dir or shared_dir(spark, 'consolidate_vendors')}/spellings"
+    names = ("spend_transactions", "ledger_lines", "invoice_submissions")
+    review.supplier_spellings(*[read_table(spark, data_dir, name) for name in names]).write.parquet(path)
+    return review.consolidate_vendors(spark.read.parquet(path))
+
+
 def _vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "spend_transactions")

@@ -12,7 +12,8 @@ CASES = [
         "planted_anomaly_recall", "flag_no_po", "flag_uncategorized", "flag_off_hours", "category_stats",
         "category_zscore", "duplicate_invoices", "department_spend", "top_vendors", "duplicate_chains",
         "monthly_department_spend", "department_budget", "flagged_preview", "vendor_risk_profile",
-        "vendor_duplicate_exposure",
+        "vendor_duplicate_exposure", "daily_review_changes", "split_purchases", "suggest_categories",
+        "vendor_payment_velocity", "late_arrival_report",
     )
 ] + [
     (preparation, preparation_sql, name)
@@ -26,7 +27,7 @@ CASES = [
     for name in (
         "normalize_invoices", "rule_missing_po", "rule_restricted_vendor", "rule_missing_receipt",
         "rule_uncategorized", "rule_off_hours", "evaluate_policy", "risk_bands", "audit_invoices",
-        "audit_level_counts", "invoice_resubmissions",
+        "audit_level_counts", "invoice_resubmissions", "policy_change_impact",
     )
 ]
 
