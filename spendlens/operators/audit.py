@@ -267,13 +267,13 @@ def submitted_vendors(submissions: DataFrame) -> DataFrame:
     return _objects_only(submissions).select(text.alias("vendor_name")).where("vendor_name IS NOT NULL")
 
 
-def render_audit_prompt(audits: DataFrame) -> DataFrame:
-    """The summary request sent to a language model for each audit."""
+def audit_prompt() -> Column:
+    """The summary request sent to a language model for an audit."""
     def text(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit("None"))
 
     listed = F.concat(F.lit("["), F.array_join(F.transform("violations", quoted_text), ", "), F.lit("]"))
-    prompt = F.concat(
+    return F.concat(
         F.lit("You are an enterprise spend auditor. Review invoice "),
         text("invoice_number"),
         F.lit(" from Vendor '"),
@@ -286,7 +286,10 @@ def render_audit_prompt(audits: DataFrame) -> DataFrame:
         listed,
         F.lit(". Provide a 2-sentence executive summary of the risk."),
     )
-    return audits.select("submission_id", prompt.alias("prompt"))
+
+
+def render_audit_prompt(audits: DataFrame) -> DataFrame:
+    return audits.select("submission_id", audit_prompt().alias("prompt"))
 
 
 def quarantine_payloads(submissions: DataFrame, reason: str = "payload is not a JSON object") -> DataFrame:

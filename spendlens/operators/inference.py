@@ -7,7 +7,6 @@ it in Arrow batches.  Parsing of replies happens afterwards in the JVM.
 
 from __future__ import annotations
 
-import json
 import time
 from typing import Callable, Iterator
 
@@ -15,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import strip_ws
 from spendlens.functions.workers import ship_package_by_value
+from spendlens.operators.audit import audit_prompt
 from spendlens.operators.evaluate import parse_model_output
-from spendlens.operators.examples import DETAILED_RULES, DETAILED_FALLBACK, inference_prompt
+from spendlens.operators.examples import inference_prompt
 
 Generator = Callable[[list[str]], list[str]]
 
@@ -44,54 +45,36 @@ def batch_predict(examples: DataFrame, model_factory: Callable[[], Generator], b
     return parse_model_output(replies)
 
 
-def keyword_reply_model() -> Generator:
-    """A rule-based generator that answers with the detailed keyword rules as
-    JSON text; a stand-in with the same interface as a language model."""
-
-    def answer(prompts: list[str]) -> list[str]:
-        out = []
-        for p in prompts:
-            text = p.lower()
-            cat, code, risk, _ = DETAILED_FALLBACK
-            for needles, c, k, r, _conf in DETAILED_RULES:
-                if any(n in text for n in needles):
-                    cat, code, risk = c, k, r
-                    break
-            out.append(json.dumps({"category": cat, "unspsc_code": code, "risk_assessment": risk}))
-        return out
-
-    return answer
-
-
 Summarizer = Callable[[list[str]], list[str | None]]
 
 
-def explain_audits(audits: DataFrame, prompts: DataFrame, summarizer_factory: Callable[[], Summarizer | None]) -> DataFrame:
-    """Ask a summarizer for an executive summary of each audit.
+def explain_audits(audits: DataFrame, summarizer_factory: Callable[[], Summarizer] | None = None) -> DataFrame:
+    """Put a summarizer's executive summary in place of each audit's explanation;
+    ``explanation_source`` tells ``model`` from ``rules``.
 
-    No summarizer, an exception or an empty reply keeps the rule-based
-    explanation.  Scores and levels are never changed.
+    The rule-based explanation stays where there is no summarizer, where it
+    fails or doesn't answer every prompt of a batch, and where a reply is blank.
+    Scores and levels never change.
     """
-
+    if summarizer_factory is None:
+        return audits.withColumn("explanation_source", F.lit("rules"))
     ship_package_by_value()
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def replies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         try:
             model = summarizer_factory()
         except Exception:
             model = None
-        for frame in frames:
-            replies: list[str | None] = [None] * len(frame)
-            if model is not None:
-                try:
-                    replies = list(model(frame["prompt"].tolist()))
-                except Exception:
-                    replies = [None] * len(frame)
-            yield pd.DataFrame({"submission_id": frame["submission_id"].values, "reply": replies})
-
-    replies = prompts.select("submission_id", "prompt").mapInPandas(run, "submission_id long, reply string")
-    joined = audits.join(replies, "submission_id", "left")
-    explanation = F.coalesce(F.nullif(F.trim(F.col("reply")), F.lit("")), F.col("explanation"))
-    return joined.withColumn("explanation", explanation).withColumn(
-        "explanation_source", F.when(F.col("explanation") == F.col("reply"), F.lit("model")).otherwise(F.lit("rules"))
-    ).drop("reply")
+        for prompts in batches:
+            try:
+                found = list(model(prompts.tolist()))
+            except Exception:
+                found = []
+            yield pd.Series(found if len(found) == len(prompts) else [None] * len(prompts), dtype="object")
+
+    ask = F.pandas_udf(replies, "string")
+    asked = audits.withColumn("_reply", ask(audit_prompt())).withColumn("_reply", F.nullif(strip_ws("_reply"), F.lit("")))
+    return asked.withColumns({
+        "explanation": F.coalesce("_reply", "explanation"),
+        "explanation_source": F.when(F.col("_reply").isNotNull(), "model").otherwise("rules"),
+    }).drop("_reply")

@@ -92,8 +92,7 @@ def explain_audits(spark: SparkSession, data_dir: str, summarizer_factory=None)
     audit keeps its rule-based explanation."""
     from spendlens.operators.inference import explain_audits as run
 
-    audited = audits(spark, data_dir)
-    return run(audited, ops.render_audit_prompt(audited), summarizer_factory or (lambda: None)).drop("category")
+    return run(audits(spark, data_dir), summarizer_factory).drop("category")
 
 
 def invoice_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,12 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.latency_percentiles(replies(spark, data_dir))
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rule-based reply generator over every example in Arrow batches."""
-    from spendlens.operators.inference import batch_predict as run, keyword_reply_model
+def batch_predict(spark: SparkSession, data_dir: str, model_factory) -> DataFrame:
+    """Replies of a user's model to every example.  ``model_factory`` is called
+    once in each task and returns a function from prompts to replies."""
+    from spendlens.operators.inference import batch_predict as run
 
-    return run(read_table(spark, data_dir, "labelled_examples"), keyword_reply_model)
+    return run(read_table(spark, data_dir, "labelled_examples"), model_factory)
 
 
 def train_spend_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

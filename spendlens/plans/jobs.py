@@ -8,6 +8,8 @@ for the job and released at the end.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def spend_anomaly_job(
     root = out_dir or shared_dir(spark, "spend_anomaly_job")
     parquet_path = table_path(data_dir, "spend_transactions")
     raw = readers.read_transactions(spark, parquet_path, csv_path or parquet_path.removesuffix(".parquet") + ".csv")
-    lab = detect.detect_anomalies(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    lab = detect.detect_anomalies(raw.drop("description")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         writers.write_report(summary_of(lab), f"{root}/spend_summary")
         writers.write_flagged(detect.flagged_transactions(lab), f"{root}/flagged")
@@ -179,13 +181,13 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
         .when(F.trim(F.col("timestamp")) == "", F.lit("timestamp is empty"))
         .otherwise(F.lit("timestamp is not a readable yyyy-M-d H:m:s time"))
     )
-    parsed.where(F.col("_t").isNull()).drop("_t").withColumn("reason", reason).write.mode("overwrite").parquet(
+    parsed.where(F.col("_t").isNull()).distinct().drop("_t").withColumn("reason", reason).write.mode("overwrite").parquet(
         f"{root}/quarantine"
     )
-    typed = parsed.where(F.col("_t").isNotNull()).select(
+    typed = parsed.where(F.col("_t").isNotNull()).distinct().select(
         *[F.col("_t").alias("timestamp") if c == "timestamp" else (clean_amount("amount").alias("amount") if c == "amount" else F.col(c))
           for c in schemas.TRANSACTION_COLUMNS]
-    ).distinct()
+    )
     (
         typed.withColumn("payment_date", F.to_date("timestamp"))
         .write.mode("overwrite")
@@ -240,44 +242,41 @@ def generate_spend_dataset(
 
 
 def run_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False) -> DataFrame:
-    """Generation, detection and evaluation in order; a stage whose output
-    folder already holds a success marker is skipped unless ``force``, in
-    which case the stage replaces its own earlier output."""
-    root = out_dir or shared_dir(spark, "run_stages")
-    mode = "overwrite" if force else "errorifexists"
-
-    def done(path: str) -> bool:
-        return readers.path_exists(spark, f"{path}/_SUCCESS")
+    """Generation, detection and evaluation in order.
 
+    Each run of a stage writes to a folder of its own, which is entered in the
+    ``finished`` table when all is written.  A stage with an entry is skipped
+    unless ``force``; one that was stopped halfway has none and runs again.
+    """
+    root = out_dir or shared_dir(spark, "run_stages")
+    log = f"{root}/finished"
+    outputs = {}
+    if readers.path_exists(spark, f"{log}/_SUCCESS"):
+        entries = spark.read.schema("stage string, output string, at timestamp").json(log)
+        outputs = dict(entries.groupBy("stage").agg(F.max_by("output", "at")).collect())
+    stages = {
+        "generate": lambda out: generate_spend_dataset(spark, data_dir, out),
+        "detect": lambda out: _detect_generated(spark, outputs["generate"], out),
+        "evaluate": lambda out: keyword_benchmark(spark, data_dir, out),
+    }
     status = []
-    gen = f"{root}/generated"
-    if force or not done(f"{gen}/spend_transactions_parquet"):
-        generate_spend_dataset(spark, data_dir, gen, mode=mode)
-        status.append(("generate", "ran", gen))
-    else:
-        status.append(("generate", "skipped", gen))
-    det = f"{root}/detection"
-    if force or not done(f"{det}/flagged"):
-        _detect_generated(spark, gen, det, mode)
-        status.append(("detect", "ran", det))
-    else:
-        status.append(("detect", "skipped", det))
-    ev = f"{root}/evaluation"
-    if force or not done(f"{ev}/benchmark"):
-        keyword_benchmark(spark, data_dir, ev, mode)
-        status.append(("evaluate", "ran", ev))
-    else:
-        status.append(("evaluate", "skipped", ev))
-    rows = [(i + 1, s, st, p) for i, (s, st, p) in enumerate(status)]
-    return spark.createDataFrame(rows, "stage_no int, stage string, status string, output string")
-
-
-def _detect_generated(spark: SparkSession, gen: str, out: str, mode: str = "errorifexists") -> None:
+    for place, (stage, work) in enumerate(stages.items(), 1):
+        ran = force or stage not in outputs
+        if ran:
+            out = f"{root}/{stage}-{uuid.uuid4().hex[:12]}"
+            work(out)
+            entry = spark.range(1).select(F.lit(stage).alias("stage"), F.lit(out).alias("output"), F.current_timestamp().alias("at"))
+            entry.write.mode("append").json(log)
+            outputs[stage] = out
+        status.append((place, stage, "ran" if ran else "skipped", outputs[stage]))
+    return spark.createDataFrame(status, "stage_no int, stage string, status string, output string")
+
+
+def _detect_generated(spark: SparkSession, gen: str, out: str) -> None:
     raw = readers.read_transactions(spark, f"{gen}/spend_transactions_parquet", f"{gen}/spend_transactions_csv")
-    lab = detect.detect_anomalies(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    lab = detect.detect_anomalies(raw.drop("description")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writers.write_report(summary_of(lab), f"{out}/spend_summary", mode)
-        writers.write_flagged(detect.flagged_transactions(lab), f"{out}/flagged", mode)
+        writers.write_report(summary_of(lab), f"{out}/spend_summary")
+        writers.write_flagged(detect.flagged_transactions(lab), f"{out}/flagged")
     finally:
         lab.unpersist()
-

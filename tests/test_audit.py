@@ -157,24 +157,23 @@ def test_audit_plan_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_explanation_falls_back_without_model(spark):
+def test_explanations_use_only_real_replies(spark):
     from spendlens.operators.inference import explain_audits
 
     subs = spark.createDataFrame([(1, json.dumps({"amount": 9000.0}))], "submission_id long, payload string")
     audits = audit.audit_invoices(audit.normalize_invoices(subs), POLICY)
-    out = explain_audits(audits, audit.render_audit_prompt(audits), lambda: None).collect()[0]
-    assert out.explanation == "Rule-based enterprise risk audit applied. 1 policy violations flagged."
+    rules = ("Rule-based enterprise risk audit applied. 1 policy violations flagged.", "rules")
 
-    def failing():
-        def call(prompts):
-            raise RuntimeError("model unavailable")
-        return call
+    def explained(factory):
+        r = explain_audits(audits, factory).collect()[0]
+        assert r.risk_score == 35
+        return r.explanation, r.explanation_source
 
-    out = explain_audits(audits, audit.render_audit_prompt(audits), failing).collect()[0]
-    assert out.explanation.startswith("Rule-based") and out.risk_score == 35
+    def broken():
+        raise RuntimeError("model unavailable")
 
-    def echo():
-        return lambda prompts: ["Summary. Second sentence." for _ in prompts]
-
-    out = explain_audits(audits, audit.render_audit_prompt(audits), echo).collect()[0]
-    assert out.explanation == "Summary. Second sentence." and out.risk_score == 35
+    assert explained(None) == explained(broken) == rules
+    assert explained(lambda: lambda prompts: broken()) == rules
+    for reply in ([None], [""], [" \n"], [], ["one", "too many"]):
+        assert explained(lambda reply=reply: lambda prompts: reply) == rules
+    assert explained(lambda: lambda prompts: ["A summary. \n"]) == ("A summary.", "model")

@@ -149,3 +149,41 @@ def test_approximate_reports_within_bounds(spark):
         for q, v in ((0.5, r.p50_amount), (0.9, r.p90_amount), (0.99, r.p99_amount)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_scores_by_hand(spark):
+    # made-up replies: model, predicted and true (category, code, risk), parse error, latency
+    rows = [
+        ("base-zero-shot", "A", "1", "LOW", "A", "1", "LOW", False, 10.0),
+        ("base-zero-shot", "A", "2", "LOW", "A", "1", "HIGH", False, 20.0),
+        ("base-zero-shot", "C", "9", "HIGH", "B ", "9", "HIGH", True, 31.0),
+        ("tuned-adapter", "A", "1", "LOW", "A", "1", "LOW", False, 4.0),
+        ("tuned-adapter", "A", "1", "LOW", "B ", "2", "LOW", False, 4.0),
+        ("tuned-adapter", "B ", "2", "HIGH", "B ", "2", "HIGH", False, 4.0),
+        ("tuned-adapter", "B ", "2", None, "B ", "2", "HIGH", False, 5.0),
+    ]
+    scored = spark.createDataFrame(
+        rows, "model_name string, category string, unspsc_code string, risk_assessment string, truth_category string,"
+        " truth_code string, truth_risk string, parse_error boolean, latency_ms double"
+    )
+
+    def got(df):
+        return {tuple(r) for r in df.collect()}
+
+    accuracy = evaluate.exact_match_accuracy(scored)
+    assert got(accuracy) == {("base-zero-shot", 3, 1, 33.33, 20.33), ("tuned-adapter", 4, 3, 75.0, 4.25)}
+    assert got(evaluate.compare_models(accuracy)) == {(33.33, 75.0, 41.67)}
+    assert got(evaluate.field_accuracy(scored)) == {("base-zero-shot", 66.67, 66.67, 33.33), ("tuned-adapter", 75.0, 75.0, 0.0)}
+    matrix = evaluate.confusion_matrix(scored)
+    assert got(matrix.where("count > 0 AND model_name = 'tuned-adapter'").drop("model_name")) == {("A", "A", 1), ("B ", "A", 1), ("B ", "B ", 2)}
+    assert got(evaluate.class_metrics(matrix)) == {
+        ("base-zero-shot", "A", 1.0, 1.0, 1.0, 2), ("base-zero-shot", "B ", 0.0, 0.0, 0.0, 1), ("base-zero-shot", "C", 0.0, 0.0, 0.0, 0),
+        ("tuned-adapter", "A", 0.5, 1.0, 0.6667, 1), ("tuned-adapter", "B ", 1.0, 0.6667, 0.8, 3),
+    }
+    assert got(evaluate.macro_metrics(matrix)) == {("base-zero-shot", 3, 0.3333, 0.3333, 0.3333), ("tuned-adapter", 2, 0.75, 0.8333, 0.7333)}
+    assert [tuple(r) for r in evaluate.class_leaderboard(matrix).collect()] == [
+        ("base-zero-shot", "A", 100.0, 100.0, 1.0, 2), ("base-zero-shot", "B", 0.0, 0.0, 0.0, 1),
+        ("tuned-adapter", "B", 100.0, 66.7, 0.8, 3), ("tuned-adapter", "A", 50.0, 100.0, 0.6667, 1),
+    ]
+    risks = evaluate.class_metrics(evaluate.confusion_matrix(scored, "truth_risk", "risk_assessment"))
+    assert ("base-zero-shot", "HIGH", 1.0, 0.5, 0.6667, 2) in got(risks)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.plans import audit, detection, jobs
@@ -69,6 +70,21 @@ def test_run_stages_skips_finished_work(spark):
     assert set(first.values()) == {"ran"} and set(second.values()) == {"skipped"}
 
 
+def test_run_stages_repeats_what_was_stopped(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="job-")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # payments are written by then, examples are not
+        m.setattr(jobs.writers, "write_examples", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.run_stages(spark, TINY, out)
+    again = jobs.run_stages(spark, TINY, out).collect()
+    assert {r.status for r in again} == {"ran"}
+    assert os.path.isdir(f"{again[0].output}/examples")
+
+
 def test_audit_counts_reconcile(spark):
     levels = audit.audit_level_counts(spark, SF).collect()
     assert sum(r.submissions for r in levels) == audit.audit_invoices(spark, SF).count()
