@@ -194,9 +194,9 @@ def find_spans(docs: DataFrame, model: tuple[Callable, list[float]] | None, text
     if model is None:
         return out.withColumn("base", base).withColumn("spans", F.col("base")).drop("wide")
     score, thresholds = model
-    free = F.filter("wide", lambda s: ~F.exists("base", lambda b: overlaps(b, s)))
-    rated = F.transform(free, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")], described(s).alias("f")))
-    out = out.withColumn("wide", F.when(F.size("wide") > F.size("base"), rated))
+    out = out.withColumn("wide", F.filter("wide", lambda s: ~F.exists("base", lambda b: overlaps(b, s))))
+    rated = F.transform("wide", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")], described(s).alias("f")))
+    out = out.withColumn("wide", F.when(F.size("wide") > 0, rated))
     scored = F.transform("wide", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")], score(s["f"]).alias("score")))
     sure = F.filter(scored, lambda s: s["score"] >= F.element_at(F.lit(thresholds), s["kind"] + 1))
     out = out.withColumn("wide", F.when(F.size("wide") > 0, sure))

@@ -129,14 +129,39 @@ def by_minimizer(batches: Iterator[pd.DataFrame], rows_at_once: int = 1) -> Iter
         yield pd.concat(held, ignore_index=True)
 
 
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _settle(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     """Pieces that repeat an earlier one (``copy``), and the first of each that
-    may share a string with another piece or with itself."""
-    for b in by_minimizer(batches):
-        b = b[b.duplicated("minimizer", keep=False) | (b.strings < 0)].drop_duplicates(["minimizer", "piece", "doc_id", "start"])
+    may share a string with another piece or with itself.
+
+    Rows come sorted by minimizer and are passed on as they come; only the first
+    pieces of the present minimizer are held.  If these are more than ``most``,
+    they and all later pieces of the minimizer are ``common``."""
+
+    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
+        pieces = rows.groupby("minimizer").minimizer.transform("size")
+        return rows.assign(copy=False, common=pieces > most)[(pieces > 1) | (rows.strings < 0)]
+
+    def out(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(strings=rows.strings.abs()).drop(columns="piece")
+
+    held, common = None, None
+    for b in batches:
+        if b.empty:
+            continue
+        b = pd.concat([held, b], ignore_index=True).drop_duplicates(["minimizer", "piece", "doc_id", "start"])
+        last, passed = b.minimizer.iloc[-1], b.minimizer == common
+        yield out(b[passed].assign(copy=False, common=True))
+        b = b[~passed]
         copy = b.duplicated(["minimizer", "piece"])
-        several = (~copy).groupby(b.minimizer).transform("sum") > 1 if len(b) else copy
-        yield b.assign(copy=copy, strings=b.strings.abs())[copy | several | (b.strings < 0)].drop(columns="piece")
+        yield out(b[copy].assign(copy=True, common=False))
+        first = b[~copy]
+        open_ = first.minimizer == last
+        if open_.sum() > most:
+            common, open_ = last, open_ & False
+        yield out(firsts(first[~open_]))
+        held = first[open_]
+    if held is not None:
+        yield out(firsts(held))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,13 +189,30 @@ def _cut(text: bytes, ranges: list | None) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), spans
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def common_strings(pieces: DataFrame) -> DataFrame:
+    """Every string of the pieces that occurs before, as a range of bytes.
+
+    For minimizers with too many different pieces for one task, as around a
+    passage that a large part of the corpus quotes: the strings are grouped one
+    by one, and Spark combines equal ones before it moves them."""
+    place = F.transform(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH), lambda i: F.struct(
+        (F.col("start") + i).alias("start"), F.xxhash64(F.substring("bytes", i + 1, F.lit(LENGTH))).alias("string")
+    ))
+    strings = pieces.select("minimizer", "doc_id", F.explode(place).alias("p")).select("minimizer", "doc_id", "p.*")
+    first = strings.groupBy("minimizer", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    again = strings.join(first.where("n > 1"), ["minimizer", "string"]).where(F.struct("doc_id", "start") > F.col("first"))
+    return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
+def without_repeats(docs: DataFrame, most: int = BLOCK // (2 * LENGTH)) -> DataFrame:
     """One row per document: doc_id, ``kept`` (its remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of runs removed.
 
     Texts are UTF-8 bytes, null is empty, and earlier means a smaller doc_id or
     an earlier place in the same document.  Rows that repeat an id and its text
     are one document and get the same result; rows without an id stay whole.
+    At most ``most`` different pieces under one minimizer are compared in one
+    task; where there are more, Spark groups their strings instead.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("bytes"))
 
@@ -185,18 +227,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     long = docs.where((F.octet_length("bytes") >= LENGTH) & F.col("doc_id").isNotNull())
     filed = long.mapInPandas(file, PIECE).repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
-    settled = saved(filed.mapInPandas(_settle, "minimizer long, doc_id long, start long, strings int, copy boolean"))
+    settled = saved(filed.mapInPandas(
+        lambda batches: _settle(batches, most), "minimizer long, doc_id long, start long, strings int, copy boolean, common boolean"
+    ))
+
+    def fetched(rows: DataFrame) -> DataFrame:
+        """Pieces with their bytes."""
+        by_document = rows.groupBy("doc_id").agg(F.collect_list(F.struct("minimizer", "start", "strings")).alias("p"))
+        return docs.join(by_document, "doc_id").select("doc_id", "bytes", F.explode("p").alias("p")).select(
+            "p.minimizer", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + LENGTH - 1).alias("bytes")
+        )
 
-    open_pieces = settled.where("NOT copy").groupBy("doc_id").agg(F.collect_list(F.struct("minimizer", "start", "strings")).alias("p"))
-    fetched = docs.join(open_pieces, "doc_id").select("doc_id", "bytes", F.explode("p").alias("p")).select(
-        "p.minimizer", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + LENGTH - 1).alias("bytes")
-    )
     compared = (
-        fetched.repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
+        fetched(settled.where("NOT copy AND NOT common")).repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
         .mapInPandas(_compare, "doc_id long, start long, stop long")
     )
     copies = settled.where("copy").select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
-    ranges = copies.unionByName(compared).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    found = copies.unionByName(compared)
+    if not settled.where("common").isEmpty():
+        found = found.unionByName(common_strings(fetched(settled.where("common"))))
+    ranges = found.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     cut = F.pandas_udf(
         lambda b, r: pd.DataFrame([_cut(*x) for x in zip(b, r)], columns=["kept", "n_removed", "n_spans"]),

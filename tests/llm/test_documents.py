@@ -110,12 +110,26 @@ def test_repeats_match_a_table_of_all_strings(spark):
         a = rng.randrange(1500)
         part = base[a : a + rng.randrange(60, 480)]
         texts.append(prose(i, 8) + (part if i % 3 else part[:150] + "#" + part[150:]) + "ab" * 150 * (i % 5 == 0))
-    rows = repeats.without_repeats(documents(spark, texts).repartition(4)).collect()
     want = plain_cut({i: (t or "").encode() for i, t in enumerate(texts)})
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
+    for most in (20_000, 3, 0):  # pieces of one minimizer that a task compares
+        rows = repeats.without_repeats(documents(spark, texts).repartition(4), most).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
     assert repeats.without_repeats(empty(spark)).count() == 0
 
 
+def test_settled_pieces_do_not_depend_on_batches():
+    rng = random.Random(5)
+    rows = sorted((rng.randrange(6), rng.randrange(60), rng.randrange(40), rng.randrange(8)) for _ in range(400))
+    rows = pd.DataFrame([(m, p % 9, d, p, 5 if s else -5) for m, d, p, s in rows], columns=["minimizer", "piece", "doc_id", "start", "strings"])
+
+    def settled(size, most):
+        parts = repeats._settle((rows[i : i + size] for i in range(0, len(rows), size)), most)
+        return pd.concat(parts).drop_duplicates().sort_values(["minimizer", "doc_id", "start"]).to_numpy().tolist()
+
+    assert settled(7, 1000) == settled(400, 1000)
+    assert all(common and not copy for *_, copy, common in settled(1, 0))
+
+
 # --- personal data
 
 PLAIN = {
