@@ -147,3 +147,15 @@ def test_late_arrivals_by_hand(spark):
     arrivals = spark.createDataFrame(stored, "arrival_id long, transaction_id string, at string").withColumn("arrived_at", F.col("at").cast("timestamp"))
     got = {r.department: tuple(r)[2:] for r in reports.late_arrival_report(df, arrivals).collect()}
     assert got == {"IT": (2, 1, 48.0, 48.0), "HR": (2, 1, 36.0, 36.0)}
+
+
+def test_spend_summary_by_hand(spark):
+    counts = spark.createDataFrame([("NORMAL", 6), ("MISSING_PO", 3), ("DUPLICATE_INVOICE", 2)], "spark_risk_flag string, count long")
+    spend = "total_spend double, avg_spend double, tx_count long"
+    departments = spark.createDataFrame([("Legal", 10.0, 5.0, 2), ("IT", 90.5, 30.17, 3), (None, None, None, 1), ("HR", 10.0, 2.0, 5)], f"department string, {spend}")
+    vendors = spark.createDataFrame([("B", 7.0, 1), ("A", 7.0, 2), ("C", 80.0, 4)], "vendor string, total_spend double, tx_count long")
+    row = reports.spend_summary(counts, departments, vendors).first()
+    assert (row.total_transactions, row.flagged_total_count) == (11, 5)
+    assert row.anomalies == {"NORMAL": 6, "MISSING_PO": 3, "DUPLICATE_INVOICE": 2}
+    assert [tuple(d) for d in row.department_spend] == [("IT", 90.5, 30.17, 3), ("HR", 10.0, 2.0, 5), ("Legal", 10.0, 5.0, 2), (None, None, None, 1)]
+    assert [tuple(v) for v in row.top_vendors] == [("C", 80.0, 4), ("A", 7.0, 2), ("B", 7.0, 1)]
