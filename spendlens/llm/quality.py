@@ -22,12 +22,13 @@ from spendlens.llm.common import WORD_SPACE, saved
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Variances that a group is assumed to have until its own rows say otherwise
-#: (they weigh as much as PRIOR_ROWS rows), for the statistics in their order.
-#: Most clean texts repeat nothing, so the last two leave room for those that
-#: repeat a line or a passage within the fixed limits.
+#: Variances for the first core, for the statistics in their order.
 PRIOR = [2.0, 0.05, 0.01, 0.5, 0.04]
-PRIOR_ROWS = 20
+#: Variances added to those of every group, whatever its size. Most clean texts
+#: repeat nothing and hold no symbols, so a group's own rows may leave no room for
+#: those that do: these allow about five repeated lines, a repeated passage within
+#: the fixed limits, or 7% symbols.
+FLOOR = [0.5, 0.01, 0.002, 0.1, 0.04]
 #: A chi-square value with five degrees of freedom is above this once in a million times.
 CUTOFF = 35.9
 #: The share of a group that the estimate rests on, and the factor by which the
@@ -75,8 +76,7 @@ def _shapes(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             mean, square = np.array(sums[:p]) / n, np.zeros((p, p))
             square[upper] = sums[p:]
             square = np.triu(square) + np.triu(square, 1).T
-            cov = (square / n - np.outer(mean, mean)) * CORE_SCALE
-            cov = (n * cov + PRIOR_ROWS * np.diag(PRIOR)) / (n + PRIOR_ROWS)
+            cov = (square / n - np.outer(mean, mean)) * CORE_SCALE + np.diag(FLOOR)
             rows.append((lang, source, mean.tolist(), np.linalg.inv(cov).ravel().tolist()))
         yield pd.DataFrame(rows, columns=["lang", "source", "centre", "inverse"])
 

@@ -240,6 +240,15 @@ def test_outliers_are_rejected_and_clean_texts_kept(spark):
     assert not any(rows[i].kept for i in range(200, 204))
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_group(spark):
+    texts = [prose(i, 40 + 7 * i) for i in range(40)]
+    texts += [f"{prose(50, 6)}\n{prose(51, 90)}\n{prose(50, 6)}", prose(900, 100).replace(" ", "### ")]
+    docs = documents(spark, texts)
+    for copies in (1, 100):
+        rows = quality.quality_verdicts(docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))))
+        assert {(r.doc_id, r.kept) for r in rows.collect()} == {(i, i < 41) for i in range(42)}
+
+
 # --- packing
 
 
