@@ -26,7 +26,7 @@ MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements inside a line of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -34,7 +34,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track".split())
 #: Elements that end an open one of the same name.
 ALONE = set("p li dt dd tr td th option".split())
-#: Elements, and words in a class, id or role, that are not the main text.
+#: Elements, and whole names in a class or role, that are not the main text.
 OTHER_TAGS = set("head nav footer aside form menu button select dialog".split())
 OTHER_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
@@ -45,7 +45,7 @@ MAIN = {"article", "main"}
 #: Nodes lie no deeper, and have no more kinds of children; what exceeds this is part of the parent.
 DEPTH, KINDS = 50, 100
 
-Shape = tuple[tuple[int, str], ...]  # for each node its parent and its label: tag and words
+Shape = tuple[tuple[int, str], ...]  # for each node its parent and its label: tag, words, and "!aside" or "!header" by its role
 
 
 def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
@@ -83,8 +83,12 @@ def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
             continue
         if tag in ALONE and stack[-1][0] == tag:
             stack.pop()
-        words = re.findall("[a-z]+", " ".join(map("".join, NAMED.findall(m["more"]))).lower()) if m["more"] else ()
-        parent, label = stack[-1][1], " ".join((tag, *sorted(set(words))))
+        named = [(name.lower(), "".join(value).lower()) for name, *value in NAMED.findall(m["more"])] if m["more"] else ()
+        words = {w for _, value in named for w in re.findall("[a-z]+", value)}
+        # an id, or a part of a name such as category-social, tells the subject rather than the role
+        names = {x for name, value in named if name != "id" for x in value.split()}
+        words |= {role for role, own in (("!aside", OTHER_WORDS), ("!header", {"header"})) if not own.isdisjoint(names)}
+        parent, label = stack[-1][1], " ".join((tag, *sorted(words)))
         node = nodes.get((parent, label))
         if node is None:
             node = parent
@@ -132,7 +136,7 @@ def main_nodes(shape: Shape, template: set[int]) -> set[int]:
     for i, (parent, label) in enumerate(shape):
         tag, *words = label.split(" ")
         inner = parent >= 0 and inside[parent]
-        aside = tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(words) or not inner and (tag == "header" or "header" in words)
+        aside = tag in OTHER_TAGS or "!aside" in words or not inner and (tag == "header" or "!header" in words)
         other.append(parent >= 0 and other[parent] or aside and tag not in ("html", "body"))
         inside.append(inner or tag in MAIN and not other[i])
     own = re.compile("(p|h[1-6])( |$)")
@@ -149,26 +153,37 @@ def host(url: str):
 def templates(pages: DataFrame, most: float = 0.6, least_pages: int = 5) -> DataFrame:
     """One row per host: its most common tree (``reference``) and the nodes of
     it that hold the same text on at least the share ``most`` of its pages.
-    A host with fewer than ``least_pages`` pages has no such nodes."""
+    Pages with the same main text count once, so that copies of an article don't
+    make it part of the template.  A host with fewer than ``least_pages``
+    different pages has no such nodes."""
 
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh64_intdigest
 
+        def digest(texts: list[str]) -> int:
+            return xxh64_intdigest("\n".join(texts)) - (1 << 63)
+
+        main: dict[Shape, set[int]] = {}
         for b in batches:
             rows = []
             for name, html in zip(b.host, b.html):
                 shape, blocks = parse(html)
+                if shape not in main:
+                    main.clear() if len(main) > 1000 else None
+                    main[shape] = main_nodes(shape, set())
                 texts: dict[int, list[str]] = {0: []}
                 for node, text in blocks:
                     texts.setdefault(node, []).append(text)
                 tree = "\n".join(f"{p} {label}" for p, label in shape)
-                rows += [(name, tree, node, xxh64_intdigest("\n".join(t)) - (1 << 63)) for node, t in texts.items()]
-            yield pd.DataFrame(rows, columns=["host", "tree", "node", "text"])
+                own = digest([text for node, text in blocks if node in main[shape]])
+                rows.append((name, own, tree, [{"node": node, "text": digest(t)} for node, t in texts.items()]))
+            yield pd.DataFrame(rows, columns=["host", "main", "tree", "slots"])
 
     # node 0 is the page itself, so its rows count the pages
     found = saved(
-        pages.select("host", "html").mapInPandas(slots, "host string, tree string, node int, text long")
-        .groupBy("host", "tree", "node", "text").count()
+        pages.select("host", "html").mapInPandas(slots, "host string, main long, tree string, slots array<struct<node:int,text:long>>")
+        .groupBy("host", "main").agg(F.min(F.struct("tree", "slots")).alias("page"))
+        .select("host", "page.tree", F.inline("page.slots")).groupBy("host", "tree", "node", "text").count()
     )
     trees = found.where("node = 0").groupBy("host", "tree").agg(F.sum("count").alias("pages"))
     hosts = trees.groupBy("host").agg(F.max_by("tree", F.struct("pages", "tree")).alias("reference"), F.sum("pages").alias("pages"))

@@ -35,6 +35,22 @@ def test_article_keeps_what_a_host_repeats():
     assert [t for n, t in blocks if n in kept] == ["A", "One", "Two"]
 
 
+def test_only_whole_class_and_role_names_tell_the_role():
+    shape, blocks = pages.parse(
+        "<article class='post category-social'><h2 id=search-results>A</h2><section id=related-work><p>B</p></section>"
+        "<div class='box related'>x</div><div role=search>y</div></article>"
+    )
+    kept = pages.main_nodes(shape, set())
+    assert [t for n, t in blocks if n in kept] == ["A", "B"]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><nav>menu {0}</nav><div class=tagline>Always the same</div><p>Text {1}</p><ul><li>Item {1}</li></ul></body>"
+    htmls = [page.format(i, max(i, 20)) for i in range(30)]  # 21 copies under different menus
+    rows = {r.page_id: r.text for r in pages.main_text(page_table(spark, htmls)).collect()}
+    assert rows == {i: f"Text {max(i, 20)} Item {max(i, 20)}" for i in range(30)}
+
+
 def test_tree_matching_skips_what_one_tree_lacks():
     a = pages.parse("<body><div class=ad>x</div><ul><li>1</ul><div><p>t</div></body>")[0]
     b = pages.parse("<body><ul><li>1</ul><div><p>t</div></body>")[0]
