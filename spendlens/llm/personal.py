@@ -3,8 +3,10 @@
 Strict patterns with a check of the digits find the base spans.  Wider patterns
 propose further candidates, which may overlap, and boosted trees score these by
 their format and the words before them.  The trees learn from the documents
-themselves: candidates that hold a base span are the examples, the others the
-counterexamples.  For each kind, the threshold is the lowest score at which
+themselves: candidates that hold a base span are the examples, and those that
+can't be of their kind, or don't look like it, the counterexamples.  What looks
+like an example but has no base span teaches nothing, since it may be what the
+base patterns miss, however common.  For each kind, the threshold is the lowest score at which
 held-out candidates reach the wanted precision.
 
 Everything runs as DataFrame functions; the trees become a column expression.
@@ -42,7 +44,7 @@ CONTEXT = {
     "email": r"mail|contact|write|@|correo|schreib|courriel",
     "ip": r"\bip\b|host|server|addr|login|network",
     "card": r"card|visa|credit|payment|tarjeta|karte|carte",
-    "phone": r"tel|phone|call|fax|mobile|\+|handy|llam|appel",
+    "phone": r"tel|phone|call|fax|mobile|handy|llam|appel",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -114,7 +116,7 @@ def described(span: Column) -> Column:
         F.length(F.regexp_replace(text, r"[\p{L}0-9]", "")),
         F.size(F.split(text, r"[^\p{L}0-9]+")),
         by_kind(lambda k: valid(k, text)),
-        by_kind(lambda k: F.lower(span["before"]).rlike(CONTEXT[k])),
+        by_kind(lambda k: announced(span, k)),
     ]
     return F.array(*[x.cast("double") for x in features])
 
@@ -122,6 +124,28 @@ def described(span: Column) -> Column:
 FEATURES = len(KINDS) + 7
 
 
+def announced(span: Column, kind: str) -> Column:
+    return F.lower(span["before"]).rlike(CONTEXT[kind])
+
+
+def ending(text: Column) -> Column:
+    """The last group of digits and the sign before it, every digit as 0."""
+    return F.regexp_replace(F.regexp_extract(text, "[^0-9]?[0-9]+$", 0), "[0-9]", "0")
+
+
+def well_formed(span: Column, endings: list[str]) -> Column:
+    """Whether a candidate without a base span may still be of its kind.
+    ``endings`` are those of the phone numbers among the examples."""
+    text = span["text"]
+    tests = {
+        "email": text.rlike(r"\.\p{L}{2,}$"),
+        "ip": valid("ip", text) & announced(span, "ip"),
+        "card": valid("card", text),
+        "phone": valid("phone", text) & (announced(span, "phone") | ending(text).isin(endings)),
+    }
+    return F.coalesce(*[F.when(span["kind"] == i, tests[k]) for i, k in enumerate(KINDS)])
+
+
 def with_candidates(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``base`` and ``wide``, the base spans and the candidates."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -141,8 +165,15 @@ def train(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, precis
     share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
     sample = docs.where(share < min(1.0, sample_rows / max(1, rows))).select(text)
     found = with_candidates(sample, text).select(F.xxhash64(text).alias("h"), "base", F.explode("wide").alias("span"))
-    held = F.exists("base", lambda b: (b["kind"] == F.col("span.kind")) & overlaps(b, F.col("span")))
-    rows = found.select("h", F.col("span.kind").alias("kind"), held.cast("double").alias("label"), described(F.col("span")).alias("f"))
+    span, phone = F.col("span"), F.col("span.kind") == KINDS.index("phone")
+    held = F.exists("base", lambda b: (b["kind"] == span["kind"]) & overlaps(b, span))
+    found = saved(found.select("h", "span", held.alias("held"), F.exists("base", lambda b: overlaps(b, span)).alias("taken")))
+    # phone numbers also serve as examples without their country code, which the base pattern asks for
+    national = span.withField("text", F.regexp_replace(span["text"], "^[0-9]{1,3}[^0-9]+", ""))
+    short = found.where(F.col("held") & phone).withColumn("span", national).where(valid("phone", span["text"]))
+    endings = [r[0] for r in found.where(F.col("held") & phone).select(ending(span["text"])).distinct().collect()]
+    known = found.where(F.col("held") | F.col("taken") | ~well_formed(span, endings)).unionByName(short)
+    rows = known.select("h", span["kind"].alias("kind"), F.col("held").cast("double").alias("label"), described(span).alias("f"))
     rows = saved(rows.select("h", "kind", "label", "f", *[F.col("f")[i].alias(f"f{i}") for i in range(FEATURES)]))
     if rows.select("label").distinct().count() < 2:
         return None

@@ -179,6 +179,18 @@ def test_candidates_find_fused_numbers(spark):
     assert personal.train(empty(spark)) is None
 
 
+def test_common_national_numbers_are_found(spark):
+    rng, texts = random.Random(2), []
+    for i in range(600):
+        area, line = rng.randrange(200, 999), f"555-{rng.randrange(1000, 9999)}"
+        phone = (f"+1 ({area}) {line}", f"+1 ({area}) {line}", f"({area}) {line}" if i % 2 else f"1 ({area}) {line}")[i % 3]
+        texts.append(f"{prose(i, 20)} {phone} {prose(i, 5)} {rng.randrange(10**8, 10**9)}.{i} {prose(i, 3)}")
+    docs = documents(spark, texts)
+    found = personal.find_spans(docs, personal.train(docs)).select("doc_id", personal.redacted("text", "spans").alias("t")).collect()
+    assert not [r.t for r in found if "555-" in r.t]
+    assert all(re.search(rf"[0-9]{{9}}\.{r.doc_id} ", r.t) for r in found)  # other numbers stay
+
+
 # --- benchmark passages
 
 
