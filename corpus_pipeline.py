@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.tables import shared_dir
 from spendlens.llm import contamination, language, packing, personal, simhash
+from spendlens.llm.common import saved
 from spendlens.llm.queries import held_out, table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row as ``row`` with a ``key`` of its own, since ids may be missing or
+    repeated. Written, so that the keys stay the same."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the one predicted from their text."""
     rows = docs.select(F.struct("*").alias("row"), "text")
@@ -23,16 +30,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
-    Documents without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or any
+    if none has an id."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), "key", shingle=4, max_bits=4)
+    groups = saved(groups.join(rows.select("key", "row.doc_id"), "key").select("key", "component_id", "doc_id"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    copies = groups.join(first.select("first.key"), "key", "left_anti").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = contamination.contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -297,3 +297,14 @@ def test_pipeline_stages_keep_the_columns_and_the_clean_documents(spark):
         assert kept.columns == docs.columns and kept.where("spans <> 'mine' OR score <> 'mine' OR base <> 'mine'").isEmpty()
     batches = corpus_pipeline.pack_batches(spark, kept, ODD)
     assert 800 < batches.count() < docs.count()
+
+
+def test_pipeline_removes_rows_whatever_their_ids(spark, tmp_path):
+    a, b, c, item = prose(1, 200), prose(2, 200), prose(3, 200), prose(4, 30)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, f"{prose(5, 90)} {item}"), (3, f"{prose(6, 90)} {item}"), (3, prose(7, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), *rows[6:]], key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:6], rows[8]], key=str)
