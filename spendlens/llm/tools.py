@@ -9,7 +9,7 @@ keys in order, no white space, numbers in their shortest form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.common import saved
@@ -38,9 +38,30 @@ def depths(calls: DataFrame) -> DataFrame:
     return done
 
 
-def problem(arguments: Column, keys: Column, parameters: Column) -> Column:
+def unknown_references(calls: DataFrame) -> DataFrame:
+    """Calls that refer to identifiers without a call in their conversation, with
+    these as ``unknown``."""
+    needs = calls.select(*KEY, F.explode(F.array_distinct("refers")).alias("needs"))
+    known = calls.select("conv_id", F.col("call_id").alias("needs"))
+    return needs.join(known, ["conv_id", "needs"], "left_anti").groupBy(*KEY).agg(F.sort_array(F.collect_list("needs")).alias("unknown"))
+
+
+def once(rows: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The first row of every identifier, and all other different rows with
+    their ``fault``: the identifier is repeated or missing."""
+    rows = rows.select(*KEY, *order)
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    by_key, row = Window.partitionBy(*KEY).orderBy(*order), F.struct(*order)
+    placed = rows.where(named).withColumns({"place": F.row_number().over(by_key), "same": F.lag(row).over(by_key).eqNullSafe(row)})
+    placed = saved(placed.where("NOT same"))
+    repeated = placed.where("place > 1").select(*KEY, *order, F.lit("repeated identifier").alias("fault"))
+    missing = rows.where(~named).distinct().withColumn("fault", F.lit("no identifier"))
+    return placed.where("place = 1").select(*KEY, *order), repeated.unionByName(missing)
+
+
+def problem(arguments: Column, keys: Column, parameters: Column, unknown: Column) -> Column:
     """The first thing wrong with a call's arguments, or null. A reference may
-    stand for a value of any type."""
+    stand for a value of any type, unless it is one of the ``unknown``."""
 
     def fits(p: Column) -> Column:
         value = F.call_function("try_variant_get", arguments, F.concat(F.lit("$['"), p["name"], F.lit("']")), F.lit("variant"))
@@ -48,8 +69,10 @@ def problem(arguments: Column, keys: Column, parameters: Column) -> Column:
         types = F.lit("^$")
         for name, starts in TYPES.items():
             types = F.when(p["type"] == name, f"^({starts})").otherwise(types)
+        refers = F.regexp_extract(text, r'^"\$([^"\\]+)"$', 1)
+        refers = (refers != "") & ~F.array_contains(unknown, refers)
         absent = ~F.coalesce(F.array_contains(keys, p["name"]), F.lit(False))
-        return F.when(absent, ~p["required"]).otherwise(F.coalesce(F.regexp_like(kind, types) | text.startswith('"$'), F.lit(False)))
+        return F.when(absent, ~p["required"]).otherwise(F.coalesce(F.regexp_like(kind, types) | refers, F.lit(False)))
 
     wrong = F.transform(F.filter(parameters, lambda p: ~fits(p)), lambda p: p["name"])
     extra = F.array_except(keys, F.transform(parameters, lambda p: p["name"]))
@@ -58,6 +81,7 @@ def problem(arguments: Column, keys: Column, parameters: Column) -> Column:
         .when(keys.isNull(), "arguments are no JSON object")
         .when(F.size(wrong) > 0, F.concat(F.lit("wrong or missing: "), F.array_join(F.array_sort(wrong), ", ")))
         .when(F.size(extra) > 0, F.concat(F.lit("not a parameter: "), F.array_join(F.array_sort(extra), ", ")))
+        .when(F.size(unknown) > 0, F.concat(F.lit("refers to no call: "), F.array_join(unknown, ", ")))
     )
 
 
@@ -80,30 +104,42 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     call_id, every call follows those it refers to.
 
     Repeated rows count once.  Of several calls, or results, with one identifier
-    the earliest counts, and the smallest text among those of one turn; rows
-    without an identifier are left out.  The depth is null for calls in a circle
-    of references and for results without a call.
+    the earliest is linked, and the smallest text among those of one turn; the
+    others, and those without an identifier or conversation, are rows with that
+    problem.  The depth is null for these, for calls in a circle of references and
+    for results without a call.
     """
-    first = F.struct("turn", "name", "arguments")
-    calls = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*KEY).agg(F.min(first).alias("c"))
+    calls, other_calls = once(calls, ["turn", "name", "arguments"])
+    results, other_results = once(results, ["turn", "content"])
     value = json_object(F.col("arguments"))
-    calls = calls.select(*KEY, "c.*").withColumn("value", value).withColumn("given", F.to_json("value"))
+    calls = calls.withColumn("value", value).withColumn("given", F.to_json("value"))
     refers = F.regexp_extract_all("given", F.lit(r'(?<!\\)"\$([^"\\]+)"(?!:)'), F.lit(1))
     calls = saved(calls.drop("value").withColumn("refers", F.coalesce(refers, F.array().cast("array<string>"))))
-    answers = (
-        results.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*KEY)
-        .agg(F.min(F.struct("turn", "content")).alias("r")).select(*KEY, F.col("r.turn").alias("answered"), "r.content", F.lit(True).alias("has"))
-    )
+    answers = results.select(*KEY, F.col("turn").alias("answered"), "content", F.lit(True).alias("has"))
     linked = calls.withColumn("called", F.lit(True)).join(answers, KEY, "full").join(depths(calls), KEY, "left")
+    linked = linked.join(unknown_references(calls), KEY, "left")
     linked = linked.join(tools.select("name", "parameters"), "name", "left")
     value = F.try_parse_json("given")
     reason = (
         F.when(F.col("called").isNull(), "result without a call")
         .otherwise(F.coalesce(
-            problem(value, F.json_object_keys("given"), F.col("parameters")),
+            problem(value, F.json_object_keys("given"), F.col("parameters"), F.coalesce("unknown", F.array().cast("array<string>"))),
             F.when(F.col("depth").isNull(), "refers to itself"),
             F.when(F.col("has").isNull(), "no result"),
         ))
     )
-    message = F.to_json(F.struct(value.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
-    return linked.select(*KEY, F.coalesce("turn", "answered").alias("turn"), "depth", reason.alias("problem"), message.alias("message"))
+
+    def message(value: Column, name: Column, content: Column) -> Column:
+        return F.to_json(F.struct(value.alias("arguments"), F.col("call_id").alias("id"), name.alias("name"), content.alias("result"))).alias("message")
+
+    def faulty(rows: DataFrame, *parts: Column) -> DataFrame:
+        return rows.select(*KEY, "turn", F.lit(None).cast("int").alias("depth"), F.col("fault").alias("problem"), message(*parts))
+
+    no_value, no_text = F.try_parse_json(F.lit(None).cast("string")), F.lit(None).cast("string")
+    whole = linked.select(
+        *KEY, F.coalesce("turn", "answered").alias("turn"), "depth", reason.alias("problem"), message(value, F.col("name"), F.col("content"))
+    )
+    return (
+        whole.unionByName(faulty(other_calls, json_object(F.col("arguments")), F.col("name"), no_text))
+        .unionByName(faulty(other_results, no_value, no_text, F.col("content")))
+    )

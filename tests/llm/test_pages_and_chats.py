@@ -80,17 +80,28 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "a", 1, "find", '{"limit": 2.0e0, "q": "x"}'), (1, "b", 2, "find", '{"q":"$a"}'), (1, "c", 0, "find", '{"q":"$b"}'),
         (1, "d", 3, "find", '{"q":"$e"}'), (1, "e", 3, "find", '{"q":"$d"}'), (1, "f", 4, "find", '{"q":"x"}]'), (1, "g", 4, "find", '{"limit":1}'),
         (1, "h", 4, "none", "{}"), (1, "i", 4, "find", '{"q":"x","z":1}'), (1, "a", 9, "find", "{}"), (None, "a", 1, "find", "{}"), (2, "a", 1, "find", None),
+        (3, "a", 1, "find", '{"q":"x","limit":"$100"}'), (3, "b", 1, "find", '{"q":"$missing"}'), (3, "c", 2, "find", '{"q":"x","limit":"$b"}'),
+        (3, None, 2, "find", '{"q":"x"}'),
     ]
-    results = [(1, c, 5, f"result {c}") for c in "abcdefghi"] + [(1, "z", 5, "lost"), (1, "a", 5, "result a")]
+    results = [(1, c, 5, f"result {c}") for c in "abcdefghi"] + [(1, "z", 5, "lost"), (1, "a", 5, "result a"), (1, "a", 9, "again")]
+    results += [(3, c, 5, "r") for c in "abc"]
     calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string")
     results = spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string")
     known = spark.sql("""SELECT 'find' AS name, array(named_struct('name', 'q', 'type', 'string', 'required', true),
         named_struct('name', 'limit', 'type', 'number', 'required', false)) AS parameters""")
-    rows = {(r.conv_id, r.call_id): r for r in tools.link_tool_calls(calls, results, known).collect()}
+    found = tools.link_tool_calls(calls, results, known).collect()
+    faults = ("repeated identifier", "no identifier")
+    assert sorted(((r.conv_id, r.call_id, r.turn, r.problem, json.loads(r.message).get("result")) for r in found if r.problem in faults), key=str) == [
+        (1, "a", 9, "repeated identifier", "again"), (1, "a", 9, "repeated identifier", None),
+        (3, None, 2, "no identifier", None), (None, "a", 1, "no identifier", None),
+    ]
+    rows = {(r.conv_id, r.call_id): r for r in found if r.problem not in faults}
+    assert len(rows) == len(found) - 4
     assert {k: r.problem for k, r in rows.items()} == {
         (1, "a"): None, (1, "b"): None, (1, "c"): None, (1, "d"): "refers to itself", (1, "e"): "refers to itself",
         (1, "f"): "arguments are no JSON object", (1, "g"): "wrong or missing: q", (1, "h"): "unknown tool", (1, "i"): "not a parameter: z",
         (1, "z"): "result without a call", (2, "a"): "arguments are no JSON object",
+        (3, "a"): "wrong or missing: limit", (3, "b"): "refers to no call: missing", (3, "c"): None,
     }
     assert [rows[1, c].depth for c in "abcd"] == [0, 1, 2, None]
     assert json.loads(rows[1, "a"].message) == {"arguments": {"limit": 2, "q": "x"}, "id": "a", "name": "find", "result": "result a"}
