@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.tables import shared_dir
-from spendlens.llm import contamination, language, packing, pages, personal, quality, repeats, simhash, warc
+from spendlens.llm import contamination, language, packing, pages, personal, quality, repeats, secrets, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     more, and a digest of what remains."""
     cut = repeats.without_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document: how many of the base kinds, a digest
+    of these, and all spans found."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    spans, kinds = F.col("secrets"), tuple(rule.kind for rule in secrets.BASE_RULES)
+    counts = [F.size(F.filter(spans["kind"], F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.listed(spans, kinds), 256).alias("base_sha256"), secrets.listed(spans).alias("spans")
+    )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """For documents with ``runs`` and ``collapsed``: how many runs there are, the
+    one with most periods, the first of equal ones, and digests of both columns."""
+    best = F.aggregate(
+        "runs", F.get("runs", F.lit(0)),
+        lambda top, run: F.when(run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
