@@ -49,21 +49,20 @@ def letter_runs(text: str | None) -> np.ndarray | None:
     return np.sqrt(total / total.sum())
 
 
-def machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Weights (the last one is the offset) of the linear support vector machine
-    with squared hinge loss that separates the rows of ``x`` by ``y``, 1 or -1.
+def machine(inner: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """How much each row counts in the linear support vector machine with squared
+    hinge loss that separates rows by ``y``, 1 or -1, from their inner products.
 
     Newton's method on the rows that lie inside the margin."""
-    x = np.column_stack((x, np.ones(len(x))))
-    inner, inside = x @ x.T, np.ones(len(x), bool)
+    inside = np.ones(len(y), bool)
     for _ in range(50):
-        part = np.zeros(len(x))
+        part = np.zeros(len(y))
         part[inside] = np.linalg.solve(inner[np.ix_(inside, inside)] + np.eye(inside.sum()) / cost, y[inside])
         now = y * (inner @ part) < 1
         if (now == inside).all() or not now.any():
             break
         inside = now
-    return x.T @ part
+    return part
 
 
 def train(docs: DataFrame, rows: int = 4000, rows_per_language: int = 400) -> dict:
@@ -83,19 +82,25 @@ def train(docs: DataFrame, rows: int = 4000, rows_per_language: int = 400) -> di
     wanted = F.create_map(*[F.lit(v) for lang, n in sorted(sizes.items()) for v in (lang, 1.2 * each / n)])
     vectors = F.pandas_udf(lambda s: pd.Series([None if (v := letter_runs(t)) is None else v.astype("<f4").tobytes() for t in s]), "binary")
     sample = known.where(share < wanted[F.col("lang")]).select("lang", "doc_id", vectors("text").alias("v")).where("v IS NOT NULL")
-    found = sample.limit(2 * each * len(sizes)).toPandas().sort_values(["lang", "doc_id"]).groupby("lang").head(each)
-    if found.empty:
+    found = sample.limit(2 * each * len(sizes)).toArrow().sort_by([("lang", "ascending"), ("doc_id", "ascending")])
+    if not len(found):
         return {}
-    x, langs = np.stack([np.frombuffer(v, "<f4") for v in found.v]).astype(np.float64), found.lang.to_numpy()
-    families = np.array([FAMILY.get(lang, lang) for lang in langs])
+    langs = found["lang"].to_numpy()
+    chosen = np.arange(len(langs)) - np.searchsorted(langs, langs) < each
+    langs, x = langs[chosen], np.ones((chosen.sum(), WIDTH + 1), np.float32)  # the last column is the offset
+    for row, at in enumerate(np.flatnonzero(chosen).tolist()):
+        x[row, :-1] = np.frombuffer(found["v"][at].as_buffer(), "<f4")
+    del found
+    families, inner = np.array([FAMILY.get(lang, lang) for lang in langs]), x @ x.T
 
     def machines(of: np.ndarray, rows: np.ndarray) -> tuple[list[str], np.ndarray]:
         names = sorted(set(of[rows]))
         weights = []
         for a, b in combinations(names, 2):
-            own = rows & ((of == a) | (of == b))
-            weights.append(machine(x[own], np.where(of[own] == a, 1.0, -1.0)))
-        return names, np.array(weights).reshape(-1, WIDTH + 1).astype(np.float32)
+            own, part = np.flatnonzero(rows & ((of == a) | (of == b))), np.zeros(len(x), np.float32)
+            part[own] = machine(inner[np.ix_(own, own)].astype(np.float64), np.where(of[own] == a, 1.0, -1.0))
+            weights.append(part @ x)
+        return names, np.array(weights, np.float32).reshape(-1, WIDTH + 1)
 
     model = {None: machines(families, np.ones(len(x), bool))}
     return model | {f: machines(langs, families == f) for f in model[None][0]}
