@@ -1,7 +1,7 @@
 """Quality rules: fixed limits, then robust multivariate outliers.
 
 Every text is described by a few counts.  Documents beyond the fixed limits
-fail.  The others are compared with their language and source: the counts
+fail.  The others are compared with those of their language and source: the counts
 become a vector of five statistics, whose centre and covariance come from the
 minimum covariance determinant (the part of the group that lies closest
 together), and documents at a large Mahalanobis distance are rejected.
@@ -89,8 +89,10 @@ def distance() -> Column:
 
 
 def outliers(counts: DataFrame, steps: int = 5) -> DataFrame:
-    """``counts`` (lang, source and the COUNTS of each document) with
-    ``distance``, the squared Mahalanobis distance to its language and source.
+    """``counts`` (lang, source, the COUNTS and ``base_failed`` of each document)
+    with ``distance``, the squared Mahalanobis distance to its language and source.
+
+    Documents that failed the fixed limits shape no estimate and have no distance.
 
     Each step takes the core of every group, the CORE share of its documents
     nearest to the present centre, and estimates centre and covariance from it.
@@ -102,19 +104,20 @@ def outliers(counts: DataFrame, steps: int = 5) -> DataFrame:
     for i, x in enumerate(statistics()):
         rows = rows.withColumn(f"x{i}", x)
     rows = saved(rows)
+    passed = rows.where("NOT base_failed")
     products = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i in p for j in p if i <= j]
     sums = F.array(*[F.sum(f"x{i}") for i in p], *products).alias("sums")
     n_sums = len(products) + len(PRIOR)
     total = F.array(*[F.sum(F.col("sums")[k]) for k in range(n_sums)]).alias("sums")
 
-    medians = rows.groupBy("lang", "source").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in p])
+    medians = passed.groupBy("lang", "source").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in p])
     flat = [1 / PRIOR[i] if i == j else 0.0 for i in p for j in p]
     shape = saved(
         medians.select("lang", "source", F.array(*[F.col(f"m{i}") for i in p]).alias("centre"), F.lit(flat).alias("inverse"))
     )
     for _ in range(steps):
         ring = F.floor(8 * F.log2(distance() + 1e-3)).alias("ring")
-        rings = join_small(rows, shape, ["lang", "source"], "inner").groupBy("lang", "source", ring).agg(F.count("*").alias("n"), sums)
+        rings = join_small(passed, shape, ["lang", "source"], "inner").groupBy("lang", "source", ring).agg(F.count("*").alias("n"), sums)
         inner = "sum(n) OVER (PARTITION BY lang, source ORDER BY ring ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n"
         core = (
             rings.selectExpr("*", f"{inner} AS inside", "sum(n) OVER (PARTITION BY lang, source) AS size")
@@ -122,7 +125,8 @@ def outliers(counts: DataFrame, steps: int = 5) -> DataFrame:
             .groupBy("lang", "source").agg(F.sum("n").alias("n"), total)
         )
         shape = saved(core.mapInPandas(_shapes, "lang string, source string, centre array<double>, inverse array<double>"))
-    return join_small(rows, shape, ["lang", "source"], "inner").withColumn("distance", distance()).drop("centre", "inverse", *[f"x{i}" for i in p])
+    far = F.when(~F.col("base_failed"), distance())
+    return join_small(rows, shape, ["lang", "source"]).withColumn("distance", far).drop("centre", "inverse", *[f"x{i}" for i in p])
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -139,6 +143,5 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     group = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     counts = docs.select("doc_id", *group, counted("text").alias("c")).select("doc_id", "lang", "source", "c.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return outliers(counts).select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("distance") <= cutoff)).alias("kept"), "distance"
-    )
+    near = F.coalesce(F.col("distance") <= cutoff, F.lit(False))
+    return outliers(counts.withColumn("base_failed", failed)).select("doc_id", *COUNTS, "base_failed", near.alias("kept"), "distance")

@@ -261,6 +261,15 @@ def test_verdicts_do_not_depend_on_the_size_of_a_group(spark):
         assert {(r.doc_id, r.kept) for r in rows.collect()} == {(i, i < 41) for i in range(42)}
 
 
+def test_failed_documents_shape_no_estimate(spark):
+    texts = [prose(i, 10) for i in range(300)] + [prose(i, 300 + 10 * i) for i in range(40)]
+    rows = {r.doc_id: r for r in quality.quality_verdicts(documents(spark, texts)).collect()}
+    assert [rows[i].kept for i in range(340)] == [False] * 300 + [True] * 40
+    assert rows[0].distance is None
+    assert quality.quality_verdicts(documents(spark, texts[:3])).where("kept").count() == 0
+    assert quality.quality_verdicts(empty(spark)).count() == 0
+
+
 # --- packing
 
 
