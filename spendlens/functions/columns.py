@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # year-month-day hour:minute:second with optional zero padding, nothing around it
@@ -115,12 +115,21 @@ def restricted_match(name: Column, patterns: tuple[str, ...] | list[str]) -> Col
     return F.exists(F.split(F.lit("\0".join(needles)), r"\x00"), lambda n: F.contains(lowered, n))
 
 
-def only_json(text: Column) -> Column:
-    """The text as a variant if it is one JSON value and nothing else, else NULL.
+def with_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """``df`` with ``out``: the text as a variant if it is one JSON value and
+    nothing else, otherwise NULL.
 
     The parser ignores what follows a value, so the text is parsed as the first
-    of two elements, and the second has to arrive.
+    of two elements, and the second has to arrive: a digest of the text, which
+    the text cannot hold.  Each text is parsed once, since the optimizer does not
+    repeat what is exploded, as it does with columns that are used several times.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def parsed(t: Column) -> Column:
+        pair = F.concat(F.lit("["), t, F.lit(',"'), F.md5(t), F.lit('"]'))
+        return F.struct(F.try_parse_json(pair).alias("pair"), F.md5(t).alias("end"))
+
+    found = df.select("*", F.explode(F.transform(F.array(text), parsed)).alias("_json"))
+    pair = F.col("_json.pair")
+    whole = (F.try_variant_get(pair, "$[1]", "string") == F.col("_json.end")) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return found.withColumn(out, F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))).drop("_json")

@@ -17,11 +17,11 @@ from spendlens.functions.columns import (
     float_text,
     money_sum,
     money_text,
-    only_json,
     quoted_text,
-    restricted_match,
     strip_ws,
+    with_json,
 )
+from spendlens.functions.names import mark_restricted
 from spendlens.policy import Policy
 
 DEFAULT_POLICY = Policy()
@@ -48,20 +48,12 @@ def _money(x: float) -> str:
 def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_doc`` (the parsed payload) and ``is_object``."""
     is_obj = F.coalesce(F.col(payload_col).rlike(r"^\s*\{") & F.col("_doc").isNotNull(), F.lit(False))
-    return df.withColumn("_doc", only_json(F.col(payload_col))).withColumn("is_object", is_obj)
+    return with_json(df, F.col(payload_col), "_doc").withColumn("is_object", is_obj)
 
 
 def _objects_only(submissions: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Rows whose payload is a JSON object, with ``_doc`` parsed once.
-
-    Non-objects are dropped by exploding a zero- or one-element array rather
-    than by a filter, which the optimizer would push below the parse and so
-    parse every payload twice.
-    """
-    parsed = parse_payloads(submissions, payload_col)
-    keep = F.when(F.col("is_object"), F.array(F.col("_doc"))).otherwise(F.array().cast("array<variant>"))
-    cols = [c for c in parsed.columns if c not in ("_doc", "is_object")]
-    return parsed.select(*cols, F.explode(keep).alias("_doc"))
+    """Rows whose payload is a JSON object, with ``_doc`` parsed once."""
+    return parse_payloads(submissions, payload_col).where("is_object").drop("is_object")
 
 
 def _field(key: str) -> Column:
@@ -137,9 +129,10 @@ def rule_missing_po(policy: Policy = DEFAULT_POLICY) -> Column:
 
 
 def rule_restricted_vendor(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Reads ``_restricted``, whether the vendor's name holds a restricted one."""
     v = F.coalesce(F.col("_vendor_raw"), F.lit(""))
     msg = F.concat(F.lit("Vendor '"), v, F.lit("' is on company restricted vendor list"))
-    return _rule(restricted_match(v, policy.restricted_vendors), msg, RULE_POINTS["restricted_vendor"])
+    return _rule(F.col("_restricted"), msg, RULE_POINTS["restricted_vendor"])
 
 
 def rule_missing_receipt(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -185,6 +178,8 @@ RULES = (
 def apply_rule(invoices: DataFrame, name: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One rule's outcome per invoice: fired, message, points."""
     rule = dict(RULES)[name](policy)
+    if name == "restricted_vendor":
+        invoices = mark_restricted(invoices, "_vendor_raw", policy, "_restricted")
     return invoices.select("submission_id", rule.alias("_r")).select("submission_id", "_r.*")
 
 
@@ -194,7 +189,8 @@ def evaluate_policy(invoices: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     results = [build(policy) for _, build in RULES]
     violations = F.array_compact(F.array(*[r["message"] for r in results]))
     points = sum((r["points"] for r in results[1:]), results[0]["points"])
-    return invoices.withColumn("violations", violations).withColumn("risk_points", points.cast("int"))
+    marked = mark_restricted(invoices, "_vendor_raw", policy, "_restricted")
+    return marked.withColumns({"violations": violations, "risk_points": points.cast("int")}).drop("_restricted")
 
 
 def risk_bands(scored: DataFrame) -> DataFrame:

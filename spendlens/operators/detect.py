@@ -15,8 +15,9 @@ Scale notes
   A window partitioned by that key alone would put a hot vendor/amount pair in
   one task, so the window is partitioned by (vendor, amount, day).  The first
   payment of each day gets its predecessor from a one-row-per-group carry
-  record (the latest time of the nearest earlier day), computed from a small
-  per-(key, day) aggregate.  The result is exact.
+  record (the latest time of the nearest earlier day), computed from a
+  per-(key, day) aggregate.  Days on which a pair is busy are split further,
+  by moment and hash (:func:`_previous_when_busy`).  The result is exact.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import clean_amount, event_time, null_false
-from spendlens.functions.tables import attach_small
+from spendlens.functions.tables import attach_small, ensure_checkpoint_dir, join_small
 from spendlens.policy import Policy
 
 LABELS = (
@@ -119,6 +120,10 @@ def category_zscore(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
 TIE_BREAK = ("invoice_number", "department", "category", "po_number", "payment_method", "anomaly_flag")
 
 
+#: Payments of one vendor and amount on one day that a single task may sort.
+BUSY_ROWS = 100_000
+
+
 def previous_in_group(
     df: DataFrame,
     key_cols: list[str],
@@ -126,33 +131,54 @@ def previous_in_group(
     order_col: str,
     out: str = "prev_time",
     tie_break: tuple[str, ...] = (),
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add ``out`` = time of the previous row of the same key, ordered by
     (time NULLs first, ``order_col``, then ``tie_break`` columns).
 
     Exact, and free of per-key skew: see the module notes.
     """
-    bucket = "_day"
-    base = df.withColumn(bucket, F.to_date(F.col(time_col))).withColumn("_real", F.lit(True))
-    last_per_day = base.groupBy(*key_cols, bucket).agg(F.max(time_col).alias("_last"))
-    w_days = Window.partitionBy(*key_cols).orderBy(F.col(bucket).asc_nulls_first())
-    carry = (
-        last_per_day.withColumn("_carry", F.lag("_last").over(w_days))
-        .where(F.col("_carry").isNotNull())
-        .select(*key_cols, bucket, F.col("_carry").alias(time_col), F.lit(False).alias("_real"))
-    )
+    time, days_of = F.col(time_col), [*key_cols, "_day"]
+    # Rows without a time come first and follow none with one, so any place before all days does.
+    timeless = -F.lit(1 << 30) - F.pmod(F.xxhash64(order_col), F.lit(4096)).cast("int")
+    base = df.withColumn("_day", F.coalesce(F.unix_date(F.to_date(time)), timeless)).withColumn("_real", F.lit(True))
+    ensure_checkpoint_dir(df.sparkSession)
+    days = base.groupBy(*days_of).agg(F.max(time).alias("_last"), F.count("*").alias("_rows")).checkpoint()
+    carry = days.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*key_cols).orderBy("_day")))
+    carry = carry.where("_carry IS NOT NULL").select(*days_of, F.col("_carry").alias(time_col), F.lit(False).alias("_real"))
+    busy = days.where((F.col("_rows") > busy_rows) & F.col("_last").isNotNull()).select(F.struct(*days_of).alias("_group"), F.lit(True).alias("_busy"))
+
+    crowded = None
+    if not busy.isEmpty():
+        base, carry = (join_small(d.withColumn("_group", F.struct(*days_of)), busy, "_group").drop("_group") for d in (base, carry))
+        crowded = _previous_when_busy(
+            base.where("_busy").drop("_busy"), carry.where("_busy"), days_of, time_col, [order_col, *tie_break], out
+        )
+        base, carry = (d.where("_busy IS NULL").drop("_busy") for d in (base, carry))
     both = base.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(*key_cols, bucket).orderBy(
-        F.col(time_col).asc_nulls_first(),
-        F.col("_real").asc(),
-        F.col(order_col).asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in tie_break],
-    )
-    return (
-        both.withColumn(out, F.lag(time_col).over(w))
-        .where(F.col("_real"))
-        .drop("_real", bucket)
+    w = Window.partitionBy(*days_of).orderBy(
+        time.asc_nulls_first(), F.col("_real").asc(), *[F.col(c).asc_nulls_first() for c in (order_col, *tie_break)]
     )
+    found = both.withColumn(out, F.lag(time_col).over(w)).where("_real")
+    return (found if crowded is None else found.unionByName(crowded)).drop("_real", "_day")
+
+
+def _previous_when_busy(rows: DataFrame, carry: DataFrame, days_of: list[str], time_col: str, order: list[str], out: str) -> DataFrame:
+    """``rows`` with ``out`` for days with very many rows of one key.
+
+    A row's predecessor has the same time, unless the row is the first of its
+    moment.  So only moments are put in order, a day of which has few, and the rows
+    of a moment are spread by hash to find the first."""
+    spread = F.pmod(F.xxhash64(*order), F.lit(64)).cast("int")
+    moments = rows.groupBy(*days_of, time_col).agg(F.min(F.struct(*order, spread.alias("_spread"))).alias("_first"))
+    moments = moments.unionByName(carry.select(*days_of, time_col), allowMissingColumns=True)
+    moments = moments.withColumn("_before", F.lag(time_col).over(Window.partitionBy(*days_of).orderBy(time_col))).where("_first IS NOT NULL")
+    place = F.struct(*days_of, time_col, "_spread").alias("_place")
+    moments = moments.withColumn("_spread", F.col("_first._spread")).select(place, "_before", F.lit(True).alias("_has_first"))
+    first = Window.partitionBy("_place").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = rows.withColumn("_spread", spread).withColumn("_place", place).withColumn("_nth", F.row_number().over(first))
+    before = F.when((F.col("_nth") == 1) & F.col("_has_first"), F.col("_before")).otherwise(F.col(time_col))
+    return rows.join(moments, "_place", "left").withColumn(out, before).drop("_place", "_before", "_has_first", "_nth", "_spread")
 
 
 def duplicate_invoices(
@@ -160,6 +186,7 @@ def duplicate_invoices(
     policy: Policy = DEFAULT_POLICY,
     time_col: str = "event_time",
     amount_col: str = "amount",
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add ``prev_time``, ``time_diff_hours`` and ``is_duplicate_risk``.
 
@@ -173,7 +200,7 @@ def duplicate_invoices(
     key = "_dup_amount"
     keyed = df.withColumn(key, F.col(amount_col))
     ties = tuple(c for c in TIE_BREAK if c in df.columns)
-    out = previous_in_group(keyed, ["vendor_name", key], time_col, "transaction_id", tie_break=ties).drop(key)
+    out = previous_in_group(keyed, ["vendor_name", key], time_col, "transaction_id", tie_break=ties, busy_rows=busy_rows).drop(key)
     diff = F.timestamp_diff("SECOND", F.col("prev_time"), F.col(time_col)) / F.lit(3600.0)
     return out.withColumn("time_diff_hours", diff).withColumn(
         "is_duplicate_risk", null_false(F.col("time_diff_hours") <= F.lit(policy.duplicate_window_hours))
@@ -222,35 +249,19 @@ def duplicate_chains(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     """Maximal runs of same-vendor, same-amount payments, each at most the
     window after the previous one; one row per run of two or more.
 
-    A run starts where the gap to the previous payment exceeds the window.
-    Each row's run start is the latest start at or before it; it is found per
-    (key, day) with a carry record from earlier days, as in
-    :func:`previous_in_group`, and runs are then counted by a plain aggregate.
+    Payments are first counted per moment; a run starts at a moment further than
+    the window from the one before.
     """
-    dup = duplicate_invoices(df, policy)
-    rows = dup.where(F.col("event_time").isNotNull()).withColumn("_dup_amount", F.col("amount"))
-    key = ["vendor_name", "_dup_amount"]
-    start = F.when(~F.col("is_duplicate_risk"), F.col("event_time"))
-    rows = rows.withColumn("_start", start).withColumn("_day", F.to_date("event_time")).withColumn("_real", F.lit(True))
-    starts_per_day = rows.groupBy(*key, "_day").agg(F.max("_start").alias("_last_start"))
-    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        starts_per_day.withColumn("_start", F.max("_last_start").over(earlier))
-        .where(F.col("_start").isNotNull())
-        .select(*key, "_day", "_start", F.lit(False).alias("_real"))
-    )
-    both = rows.unionByName(carry, allowMissingColumns=True)
-    # a frame by value, so that payments of one moment share their start in whatever order they come
-    w = Window.partitionBy(*key, "_day").orderBy("_real", "event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = both.withColumn("_chain", F.max("_start").over(w)).where(F.col("_real"))
-    chains = tagged.groupBy("vendor_name", "_dup_amount", "_chain").agg(
-        F.count(F.lit(1)).alias("chain_rows"), F.max("event_time").alias("last_time")
-    )
-    return chains.where(F.col("chain_rows") >= 2).select(
-        "vendor_name",
-        F.col("_dup_amount").alias("amount"),
-        F.col("_chain").alias("first_time"),
-        "last_time",
-        "chain_rows",
-        (F.timestamp_diff("SECOND", F.col("_chain"), F.col("last_time")) / F.lit(3600.0)).alias("span_hours"),
+    time = F.col("event_time")
+    if "event_time" not in df.columns:
+        df = with_event_time(df)
+    key = ["vendor_name", "amount"]
+    moments = df.where(time.isNotNull()).groupBy(*key, time).agg(F.count("*").alias("n"))
+    in_order = Window.partitionBy(*key).orderBy(time)
+    gap = F.timestamp_diff("SECOND", F.lag(time).over(in_order), time) / 3600.0
+    starts = moments.withColumn("start", F.when(~null_false(gap <= policy.duplicate_window_hours), time))
+    chains = starts.withColumn("first_time", F.last("start", ignorenulls=True).over(in_order)).groupBy(*key, "first_time").agg(
+        F.sum("n").alias("chain_rows"), F.max(time).alias("last_time")
     )
+    span = F.timestamp_diff("SECOND", F.col("first_time"), F.col("last_time")) / 3600.0
+    return chains.where("chain_rows >= 2").select(*key, "first_time", "last_time", "chain_rows", span.alias("span_hours"))

@@ -1,10 +1,9 @@
 """Classifier evaluation: parse raw replies, score them against the targets
 of held-out examples, and derive confusion matrices and per-class metrics.
 
-Replies and examples are joined once on ``example_id``.  Everything after the
-first aggregation is small (labels x labels per model), so the label grid is
-built by exploding the per-model label array rather than by any join of raw
-rows.
+Replies and examples are joined once on ``example_id``.  Metrics per class come
+from the pairs of labels that occur; only the confusion matrix itself lists all
+pairs.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import only_json
+from spendlens.functions.columns import with_json
 from spendlens.operators.examples import decode_target
 
 # Values a reply gets for absent keys, or for every field when it cannot be parsed.
@@ -20,21 +19,30 @@ REPLY_DEFAULTS = {"category": "Uncategorized", "unspsc_code": "99999900", "risk_
 NULL_LABEL = "(null)"
 
 
+#: The text up to the next number outside strings, and this number, unless it is a key.
+NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
+    r"(?![0-9.eE+-]|\s*+:)"
+)
+#: Marks text that was a number; no character that texts may exchange.
+NUMBER_MARK = "\uffff"
+
+
 def parse_model_output(replies: DataFrame, text_col: str = "reply_text") -> DataFrame:
     """Category, code and risk from the text between the first '{' and the
     last '}'.  The span must be exactly one JSON object without repeated keys.  Failures get the defaults, parse_error and
-    the raw text."""
-    span = F.regexp_extract(F.col(text_col), r"(?s)\{.*\}", 0)
-    first = only_json(span)
-    ok = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    the raw text.
+
+    Numbers are quoted before parsing, so that they keep the form in which they are written."""
+    span = F.regexp_replace(F.regexp_extract(F.col(text_col), r"(?s)\{.*\}", 0), NUMBER, f'$1"{NUMBER_MARK}$2"')
+    reply = F.col("_reply")
+    ok = F.coalesce(F.schema_of_variant(reply).startswith("OBJECT"), F.lit(False))
     fields = []
     for key, default in REPLY_DEFAULTS.items():
-        raw = F.try_variant_get(first, f"$.{key}", "variant")
-        number = F.regexp_extract(span, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)  # as it is written
-        text = F.when(F.schema_of_variant(raw).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number != ""), number)
-        value = F.when(raw.isNull(), F.lit(default)).otherwise(F.coalesce(text, F.try_variant_get(raw, "$", "string")))
-        fields.append(F.when(ok, value).otherwise(F.lit(default)).alias(key))
-    return replies.select(
+        raw = F.try_variant_get(reply, f"$.{key}", "variant")
+        text = F.regexp_replace(F.try_variant_get(raw, "$", "string"), f'("?){NUMBER_MARK}([0-9.eE+-]+)\\1', "$2")
+        fields.append(F.when(ok & raw.isNotNull(), text).otherwise(F.lit(default)).alias(key))
+    return with_json(replies, span, "_reply").select(
         *replies.columns,
         *fields,
         (~ok).alias("parse_error"),
@@ -78,13 +86,18 @@ def field_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
-def confusion_matrix(scored: DataFrame, truth: str = "truth_category", predicted: str = "category") -> DataFrame:
-    """Every (truth, predicted) cell over the per-model label set, zeros included."""
-    cells = scored.select(
+def confusion_cells(scored: DataFrame, truth: str = "truth_category", predicted: str = "category") -> DataFrame:
+    """How often each model predicts which label for which true one, without the zeros."""
+    return scored.select(
         "model_name",
         F.coalesce(F.col(truth), F.lit(NULL_LABEL)).alias("truth"),
         F.coalesce(F.col(predicted), F.lit(NULL_LABEL)).alias("predicted"),
     ).groupBy("model_name", "truth", "predicted").agg(F.count(F.lit(1)).alias("count"))
+
+
+def confusion_matrix(scored: DataFrame, truth: str = "truth_category", predicted: str = "category") -> DataFrame:
+    """Every (truth, predicted) cell over the per-model label set, zeros included."""
+    cells = confusion_cells(scored, truth, predicted)
     labels = cells.groupBy("model_name").agg(
         F.array_distinct(F.concat(F.collect_set("truth"), F.collect_set("predicted"))).alias("_labels")
     )
@@ -96,13 +109,15 @@ def confusion_matrix(scored: DataFrame, truth: str = "truth_category", predicted
     )
 
 
-def class_metrics(matrix: DataFrame, rounded: bool = True) -> DataFrame:
-    """Precision, recall, F1 and support per label from a confusion matrix."""
-    rows = matrix.groupBy("model_name", F.col("truth").alias("label")).agg(
-        F.sum("count").alias("support"), F.sum(F.when(F.col("truth") == F.col("predicted"), F.col("count"))).alias("tp")
-    )
-    cols = matrix.groupBy("model_name", F.col("predicted").alias("label")).agg(F.sum("count").alias("predicted_count"))
-    m = rows.join(cols, ["model_name", "label"], "inner")
+def class_metrics(cells: DataFrame, rounded: bool = True) -> DataFrame:
+    """Precision, recall, F1 and support per label from the cells of a confusion
+    matrix; cells that are zero may be left out."""
+    n, zero = F.col("count"), F.lit(0).cast("long")
+    hit = F.when(F.col("truth") == F.col("predicted"), n).otherwise(zero)
+    of_truth = F.struct(F.col("truth").alias("label"), n.alias("support"), hit.alias("tp"), zero.alias("predicted_count"))
+    of_guess = F.struct(F.col("predicted").alias("label"), zero.alias("support"), zero.alias("tp"), n.alias("predicted_count"))
+    m = cells.select("model_name", F.explode(F.array(of_truth, of_guess)).alias("c")).select("model_name", "c.*")
+    m = m.groupBy("model_name", "label").agg(*[F.sum(c).alias(c) for c in ("support", "tp", "predicted_count")])
     p = F.coalesce(F.try_divide(F.col("tp"), F.col("predicted_count")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("tp"), F.col("support")), F.lit(0.0))
     m = m.withColumn("precision", p.cast("double")).withColumn("recall", r.cast("double"))
@@ -115,8 +130,8 @@ def class_metrics(matrix: DataFrame, rounded: bool = True) -> DataFrame:
     return m.select("model_name", "label", "precision", "recall", "f1", F.col("support").cast("long"))
 
 
-def macro_metrics(matrix: DataFrame) -> DataFrame:
-    m = class_metrics(matrix, rounded=False)
+def macro_metrics(cells: DataFrame) -> DataFrame:
+    m = class_metrics(cells, rounded=False)
     return m.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("labels"),
         F.round(F.avg("precision"), 4).alias("macro_precision"),
@@ -125,10 +140,10 @@ def macro_metrics(matrix: DataFrame) -> DataFrame:
     )
 
 
-def class_leaderboard(matrix: DataFrame) -> DataFrame:
+def class_leaderboard(cells: DataFrame) -> DataFrame:
     from spendlens.functions.columns import strip_ws
 
-    m = class_metrics(matrix, rounded=False).where(F.col("support") > 0)
+    m = class_metrics(cells, rounded=False).where(F.col("support") > 0)
     return m.select(
         "model_name",
         strip_ws(F.col("label")).alias("category"),

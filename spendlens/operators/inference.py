@@ -23,26 +23,48 @@ from spendlens.operators.examples import inference_prompt
 Generator = Callable[[list[str]], list[str]]
 
 
+def _answers(model: Generator, prompts: list[str]) -> list[tuple[str | None, float, str | None]]:
+    """Reply, milliseconds and error of every prompt.  A batch that fails, or
+    whose replies do not match its prompts in number, is halved until the
+    prompts that cause it stand alone."""
+    began = time.perf_counter()
+    try:
+        replies = list(model(prompts))
+        if len(replies) != len(prompts):
+            raise ValueError(f"{len(replies)} replies to {len(prompts)} prompts")
+    except Exception as error:
+        if len(prompts) == 1:
+            return [(None, (time.perf_counter() - began) * 1000.0, f"{type(error).__name__}: {error}")]
+        half = len(prompts) // 2
+        return _answers(model, prompts[:half]) + _answers(model, prompts[half:])
+    each = (time.perf_counter() - began) * 1000.0 / len(prompts)
+    return [(None if r is None else str(r), each, None) for r in replies]
+
+
 def batch_predict(examples: DataFrame, model_factory: Callable[[], Generator], batch_size: int = 64) -> DataFrame:
     """Render each example's prompt, generate a reply in batches, parse it and
-    record the per-row latency (batch time divided by batch size)."""
+    record the latency (a call's time divided by its prompts).
+
+    Examples with the same prompt share one reply.  A prompt that the model fails
+    on has no reply and an ``error``, as has an example without a prompt."""
     ship_package_by_value()
     prompts = examples.select("example_id", inference_prompt(F.col("input")).alias("prompt"))
+    digest = F.sha2("prompt", 256).alias("digest")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for frame in frames:
             for start in range(0, len(frame), batch_size):
                 part = frame.iloc[start : start + batch_size]
-                t0 = time.perf_counter()
-                replies = list(model(part["prompt"].tolist()))
-                per_row = (time.perf_counter() - t0) * 1000.0 / max(len(part), 1)
-                yield pd.DataFrame(
-                    {"example_id": part["example_id"].values, "reply_text": replies, "latency_ms": per_row}
-                )
-
-    replies = prompts.mapInPandas(run, "example_id long, reply_text string, latency_ms double")
-    return parse_model_output(replies)
+                found = pd.DataFrame(_answers(model, part["prompt"].tolist()), columns=["reply_text", "latency_ms", "error"])
+                yield found.assign(digest=part["digest"].tolist())[["digest", *found.columns]]
+
+    asked = prompts.where("prompt IS NOT NULL").select("prompt").distinct().select(digest, "prompt")
+    replies = asked.mapInPandas(run, "digest string, reply_text string, latency_ms double, error string")
+    answered = prompts.select("example_id", digest).join(replies, "digest", "left").select(
+        "example_id", "reply_text", "latency_ms", F.when(F.col("digest").isNull(), "no prompt").otherwise(F.col("error")).alias("error")
+    )
+    return parse_model_output(answered)
 
 
 Summarizer = Callable[[list[str]], list[str | None]]

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import cents, clean_amount, event_time, money_avg, money_sum, restricted_match
+from spendlens.functions.columns import cents, clean_amount, event_time, money_avg, money_sum
+from spendlens.functions.names import mark_restricted
 from spendlens.functions.tables import distinct_rows
 from spendlens.policy import Policy
 
@@ -195,7 +196,7 @@ def vendor_risk_profile(labelled: DataFrame, policy: Policy) -> DataFrame:
             F.count_if(F.col("spark_risk_flag") == F.lit("POLICY_LIMIT_NO_PO")).alias("no_po_count"),
         )
     )
-    return prof.withColumn("restricted", restricted_match(F.col("vendor_name"), policy.restricted_vendors))
+    return mark_restricted(prof, "vendor_name", policy, "restricted")
 
 
 def approx_vendor_count(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -258,21 +259,21 @@ def vendor_payment_velocity(df: DataFrame) -> DataFrame:
 
 def late_arrival_report(df: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per department and month, payments stored more than a day after a later
-    payment, and how many hours they were behind.
+    payment, and how many minutes they were behind.
 
     The latest time before each payment comes from the payments stored in the
-    same hour and, for all hours before, from one value per hour.
+    same hour and, for all minutes before, from one value per hour.
     """
     paid = distinct_rows(df).withColumn("t", event_time("timestamp")).where("t IS NOT NULL")
     places = arrivals.groupBy("transaction_id").agg(F.min(F.struct("arrived_at", "arrival_id")).alias("place"))
     stored = paid.groupBy("transaction_id").agg(F.max("t").alias("t")).join(places, "transaction_id")
-    stored = stored.withColumn("hour", F.date_trunc("hour", "place.arrived_at"))
-    hours = stored.groupBy("hour").agg(F.max("t").alias("t"))
-    until = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("hour", F.max("t").over(until).alias("before"))
-    within = Window.partitionBy("hour").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    latest = stored.withColumn("same_hour", F.max("t").over(within)).join(hours, "hour")
-    latest = latest.select("transaction_id", F.greatest("same_hour", "before").alias("latest"))
+    stored = stored.withColumn("minute", F.date_trunc("minute", "place.arrived_at"))
+    minutes = stored.groupBy("minute").agg(F.max("t").alias("t"))
+    until = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("minute", F.max("t").over(until).alias("before"))
+    within = Window.partitionBy("minute").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    latest = stored.withColumn("same_minute", F.max("t").over(within)).join(minutes, "minute")
+    latest = latest.select("transaction_id", F.greatest("same_minute", "before").alias("latest"))
     behind = F.timestamp_diff("SECOND", F.col("t"), F.col("latest")) / 3600.0
     late = F.when(behind > 24, behind)
     return (

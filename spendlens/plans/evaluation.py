@@ -37,19 +37,19 @@ def risk_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.class_metrics(confusion_matrix(spark, data_dir))
+    return ev.class_metrics(ev.confusion_cells(scored(spark, data_dir)))
 
 
 def risk_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.class_metrics(risk_confusion_matrix(spark, data_dir))
+    return ev.class_metrics(ev.confusion_cells(scored(spark, data_dir), "truth_risk", "risk_assessment"))
 
 
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.macro_metrics(confusion_matrix(spark, data_dir))
+    return ev.macro_metrics(ev.confusion_cells(scored(spark, data_dir)))
 
 
 def class_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.class_leaderboard(confusion_matrix(spark, data_dir))
+    return ev.class_leaderboard(ev.confusion_cells(scored(spark, data_dir)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

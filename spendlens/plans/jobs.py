@@ -231,7 +231,8 @@ def generate_spend_dataset(
     root = out_dir or shared_dir(spark, "generate_spend_dataset")
     measured = read_table(spark, data_dir, "spend_transactions")
     generated = augment.generate_transactions(
-        spark, measured.count(), _vendors(spark, data_dir), augment.category_profile(measured), seed=seed
+        spark, measured.count(), _vendors(spark, data_dir), augment.category_profile(measured),
+        measured.where("employee_id IS NOT NULL AND department IS NOT NULL"), seed=seed,
     )
     payments = augment.inject_anomalies(generated, seed)
     writers.write_transactions(payments, f"{root}/spend_transactions_csv", f"{root}/spend_transactions_parquet", mode)

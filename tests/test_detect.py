@@ -159,3 +159,20 @@ def test_spend_summary_by_hand(spark):
     assert row.anomalies == {"NORMAL": 6, "MISSING_PO": 3, "DUPLICATE_INVOICE": 2}
     assert [tuple(d) for d in row.department_spend] == [("IT", 90.5, 30.17, 3), ("HR", 10.0, 2.0, 5), ("Legal", 10.0, 5.0, 2), (None, None, None, 1)]
     assert [tuple(v) for v in row.top_vendors] == [("C", 80.0, 4), ("A", 7.0, 2), ("B", 7.0, 1)]
+
+
+def test_busy_days_are_split_with_equal_results(spark):
+    import random
+
+    rng = random.Random(2)
+    rows = [
+        dict(timestamp=rng.choice([f"2025-10-0{rng.randrange(1, 5)} 0{rng.randrange(3)}:00:0{rng.randrange(3)}", "N/A"]),
+             amount=rng.choice([1.0, 1.0, 1.0, float("nan"), None]), vendor_name=rng.choice(["V", "V", None]), transaction_id=f"T{rng.randrange(150)}")
+        for _ in range(400)
+    ]
+    df = payments(spark, rows + rows[:50])
+    whole, split = (detect.duplicate_invoices(df, busy_rows=n) for n in (10**6, 10))
+    assert split.columns == whole.columns and bag(split.collect()) == bag(whole.collect())
+    one_window = Window.partitionBy("vendor_name", "amount").orderBy(F.col("event_time").asc_nulls_first(), "transaction_id", "invoice_number")
+    plain = detect.with_event_time(df).withColumn("prev_time", F.lag("event_time").over(one_window))
+    assert bag(split.select("transaction_id", "event_time", "prev_time").collect()) == bag(plain.select("transaction_id", "event_time", "prev_time").collect())

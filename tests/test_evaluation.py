@@ -51,6 +51,15 @@ REPLIES = [
     '{"category": "Office Supp',
     "",
     "I cannot classify this.",
+    '{"alt": {"unspsc_code": 5}, "unspsc_code": 7, "category": "say \\\\"5\\\\" 6"}'.replace("\\\\", "\\"),
+    '{"unspsc_code": 43211500.50, "category": -1.5e+3, "list": [1, 2.0, {"a": 3}], "risk_assessment": 12345678901234567890123456789012345678901234567890}',
+    '{"category":"A"},"#end"] trailing }',
+    '{1: 2}',
+    '{"unspsc_code": 01}',
+    '{"unspsc_code": 1.}',
+    '{"unspsc_code": - 1}',
+    '{"unspsc_code": 1 2}',
+    '{"a": "' + "word 1, " * 20_000 + '", "unspsc_code": 8}',
 ]
 
 
@@ -187,3 +196,12 @@ def test_scores_by_hand(spark):
     ]
     risks = evaluate.class_metrics(evaluate.confusion_matrix(scored, "truth_risk", "risk_assessment"))
     assert ("base-zero-shot", "HIGH", 1.0, 0.5, 0.6667, 2) in got(risks)
+
+
+def test_metrics_need_no_grid_of_labels(spark):
+    """A hundred thousand invented labels, each predicted once as itself and once as the next one."""
+    n = 100_000
+    scored = spark.range(2 * n).selectExpr("'m' AS model_name", "string(id DIV 2) AS truth_category", f"string((id DIV 2 + id % 2) % {n}) AS category")
+    metrics = evaluate.class_metrics(evaluate.confusion_cells(scored))
+    assert metrics.distinct().groupBy("precision", "recall", "f1", "support").count().collect() == [(0.5, 0.5, 0.5, 2, n)]
+    assert tuple(evaluate.macro_metrics(evaluate.confusion_cells(scored)).first()) == ("m", n, 0.5, 0.5, 0.5)

@@ -82,3 +82,21 @@ def test_ledger_reads_latin1(spark):
 def test_nan_survives_csv(spark):
     got = [r for r in AWKWARD if isinstance(r[7], float) and math.isnan(r[7])]
     assert got
+
+
+def test_files_are_split_unless_a_field_spans_lines(spark):
+    # Ledger rows made up for the test.
+    root = tempfile.mkdtemp(prefix="io-")
+    rows = [f'{i},OFFICE 001,10/01/2025,"Caf\u00e9 ""N"", {i}",PENS,"1,234.50",OFFICE' for i in range(20_000)]
+    head = "ledger_row,OFFICE,POSTED_DATE,PAYEE,PURPOSE,AMOUNT,CATEGORY"
+    for name, more in (("plain", []), ("broken", ['20000,O,D,"two\nlines",P,1,C'])):
+        with open(f"{root}/{name}.csv", "w", encoding="latin-1") as out:
+            out.write("\n".join([head, *rows, *more]) + "\n")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        got = readers.read_ledger(spark, f"{root}/{name}.csv")
+        assert readers.fields_span_lines(spark, f"{root}/{name}.csv") == bool(more)
+        assert (got.rdd.getNumPartitions() > 5) == (not more)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        found = {r.ledger_row: r for r in got.collect()}
+        assert len(found) == len(rows) + len(more) and found[7].PAYEE == 'Caf\u00e9 "N", 7' and found[7].AMOUNT == "1,234.50"
+        assert not more or found[20_000].PAYEE == "two\nlines"

@@ -1,9 +1,13 @@
 """Small tables join the same way whether or not their size allows a broadcast."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import event_time, only_json, restricted_match
+from spendlens.functions.columns import event_time, restricted_match, with_json
+from spendlens.functions.names import mark_restricted
 from spendlens.functions.tables import attach_small, join_small, keep_matching
+from spendlens.policy import Policy
 from tests.conftest import bag
 
 
@@ -42,16 +46,23 @@ def test_pattern_lists_match_alike_at_any_length(spark):
             assert hits == [any(p.lower() in (name or "").lower() for p in patterns) for name in names]
 
 
-def test_policy_tables_are_size_checked(spark):
-    import pytest
-
-    from spendlens.functions.tables import TooLarge
-    from spendlens.policy import Policy
-
-    names = spark.range(20).select(F.concat(F.lit("Vendor "), F.col("id").cast("string")).alias("vendor_pattern"))
-    assert len(Policy().with_tables(restricted=names).restricted_vendors) == 20
-    with pytest.raises(TooLarge):
-        Policy().with_tables(restricted=names, max_entries=10)
+def test_long_pattern_lists_match_through_their_pieces(spark):
+    # Vendor names and patterns are made up for the test.
+    rng = random.Random(6)
+    names = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(12))) for _ in range(400)] + [None, "", "ab", "Orrin SHELL 𝄞x", "İz"]
+    lists = [["".join(rng.choice("ABcé ") for _ in range(rng.randrange(1, 7))) for _ in range(300)], ["", None], ["𝄞X", "orrin"], ["zzz"], [None]]
+    df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "vendor_name string, i int")
+    for patterns in lists:
+        table = spark.createDataFrame([(p,) for p in patterns], "vendor_pattern string")
+        few, many = Policy().with_tables(restricted=table), Policy().with_tables(restricted=table, max_entries=0)
+        assert few.restricted_table is None and many.restricted_table is not None and many.restricted_vendors == ()
+        short, long = ({(r.i, r.hit) for r in mark_restricted(df, "vendor_name", policy, "hit").collect()} for policy in (few, many))
+        assert short == long and len(long) == len(names)
+    marked = mark_restricted(df, "vendor_name", many, "hit")
+    assert "CartesianProduct" not in marked._jdf.queryExecution().toString()
+
+
+def test_budget_tables(spark):
     budgets = spark.createDataFrame([("Sales", 10.0)], "department string, monthly_limit double")
     assert Policy().with_tables(budgets=budgets).department_monthly_budget_limits == (("Sales", 10.0),)
 
@@ -60,6 +71,10 @@ def test_times_and_json_allow_nothing_around_them(spark):
     times = ["2025-11-05 03:07:09", "2025-11-5 3:7:9", "2025-11-05 03:07:09\n", "2025-11-05 03:07:60", "2025-11-05 24:00:00", "N/A", None]
     rows = spark.createDataFrame([(t,) for t in times], "t string").select(event_time("t").alias("t")).collect()
     assert [r.t is not None for r in rows] == [True, True] + [False] * 5
-    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}] then {"b": 1}', '{"a": 1}, 2', '{"a": ', "", None]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(only_json(F.col("t")).isNotNull().alias("ok")).collect()
-    assert [r.ok for r in rows] == [True, True] + [False] * 7
+    bad = ['{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}] then {"b": 1}', '{"a": 1}, 2', '{"c":1},"#end"] trailing', '{"a": ', "", None]
+    texts = spark.createDataFrame([(t,) for t in ['{"a": 1}', ' {"a": 1} ', *bad]], "t string")
+    parsed = with_json(texts, F.col("t"), "doc")
+    assert [r.ok for r in parsed.select(F.col("doc").isNotNull().alias("ok")).collect()] == [True, True] + [False] * len(bad)
+    # however many fields are read, the text is parsed once
+    fields = parsed.select(*[F.try_variant_get("doc", f"$.{c}", "string").alias(c) for c in "abc"])
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
