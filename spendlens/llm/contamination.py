@@ -12,12 +12,14 @@ allowed edits leave.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Places of the stream that make up one hash.
 PLACES = 2
@@ -25,18 +27,21 @@ PLACES = 2
 CHUNK = 1 << 22
 
 LETTER = np.array([chr(i).isalnum() for i in range(1 << 16)])
+#: Letters of scripts that put no spaces between words.
+UNSPACED = np.array([unicodedata.name(chr(i), "").split(" ")[0] in ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR") for i in range(1 << 16)])
 
 
 def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts, in order, and where each text's
-    words end. Words are runs of letters and digits, in lower case."""
+    words end. Words are runs of letters and digits, in lower case; of scripts without
+    spaces, every letter is a word."""
     lowered = [(t or "").lower() for t in texts]
     c = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "replace"), np.uint32)
     letter = LETTER[np.minimum(c, 0xFFFF)] | (c >= 0x20000)
-    edge = np.flatnonzero(letter[1:] != letter[:-1]) + 1
-    if len(letter) and letter[0]:
-        edge = np.concatenate(([0], edge))
-    starts, ends = edge[::2], edge[1::2]
+    alone = letter & (UNSPACED[np.minimum(c, 0xFFFF)] | (c >= 0x20000))
+    before, alone_before = np.append(False, letter[:-1]), np.append(False, alone[:-1])
+    begins = letter & (~before | alone | alone_before)
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(before & (~letter | begins))
     factor = 0x9E3779B97F4A7C15
     powers = np.cumprod(np.full(len(c) + 1, factor, np.uint64))
     inverse = np.cumprod(np.full(len(c) + 1, pow(factor, -1, 1 << 64), np.uint64))
@@ -75,7 +80,7 @@ def edits(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
 class Index:
     """Hashes of a block of benchmark items, in classes of similar length."""
 
-    def __init__(self, items: list[tuple[int, str]], max_share: float, recall: float, min_words: int = 5, max_repeats: int = 200):
+    def __init__(self, items: list[tuple[int, str]], max_share: float, recall: float, min_words: int = 5):
         hashes, ends = words([text for _, text in items])
         self.vocabulary = np.unique(hashes)
         self.other = len(self.vocabulary)  # stands for every word that no item has
@@ -93,9 +98,9 @@ class Index:
             low = len(self.items[left[0]][1])
             own = [i for i in left if len(self.items[i][1]) <= 1.25 * low]
             left = left[len(own) :]
-            self.classes.append((low, own, self._tables(own, low, recall, max_repeats)))
+            self.classes.append((low, own, self._tables(own, low, recall)))
 
-    def _tables(self, own: list[int], low: int, recall: float, max_repeats: int) -> list:
+    def _tables(self, own: list[int], low: int, recall: float) -> list:
         rng = np.random.default_rng(low)
         pad = np.full(2 * low + 1, self.other, np.uint32)
         whole = np.concatenate([x for i in own for x in (self.items[i][1], pad + np.uint32(1))])  # no text goes on like this
@@ -117,7 +122,7 @@ class Index:
                 break
         copies, starts, found, tables = np.concatenate(copies), np.array(starts), set(), []
         total = copy_of[-1][0] + 1
-        while len(found) < recall * total and len(tables) < max_repeats:
+        while len(found) < recall * total:
             steps = rng.integers(1 << 32, size=2 * low, dtype=np.uint32) | np.uint32(1)
             places = set(rng.choice(3 * low // 2, PLACES, replace=False).tolist())
             keys = defaultdict(list)
@@ -213,7 +218,10 @@ def contaminated(
                     found = [(ids[d], i, n) for d, i, n in index.search(part.text.tolist())]
                     yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits"])
 
-        return docs.select("doc_id", "text").mapInPandas(search, schema)
+        # as text, since a null would turn the other ids into floats
+        return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(search, schema.replace("doc_id long", "doc_id string")).withColumn(
+            "doc_id", F.col("doc_id").cast("long")
+        )
 
     rows: list[tuple[int, str]] = []
     for r in items.orderBy("item_id", "text").toLocalIterator():

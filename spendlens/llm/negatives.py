@@ -155,6 +155,18 @@ def best_in_part(rows: dict, anchors: dict, k: int, share: tuple[int, int]) -> I
     """(anchor's place, number of its window, row's place, score) of the best ``k`` rows of every window.
 
     Without windows an anchor looks for its positives."""
+    found = [np.concatenate(c) for c in zip(*_best_in_leaves(rows, anchors, k, share), strict=True)]
+    if not found:
+        return
+    anchor, window, row, score = found
+    order = np.lexsort((rows["id"][row], -score, window, anchor))
+    group = (anchor * (window.max() + 1) + window)[order]
+    order = order[np.arange(len(order)) - np.searchsorted(group, group) < k]
+    yield anchor[order], window[order], row[order], score[order]
+
+
+def _best_in_leaves(rows: dict, anchors: dict, k: int, share: tuple[int, int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same for every leaf of the part by itself."""
     for leaf in np.unique(rows["leaf"]).tolist():
         own = np.flatnonzero(rows["leaf"] == leaf)
         here = np.flatnonzero([leaf in leaves for leaves in anchors["leaves"]])
@@ -169,7 +181,7 @@ def best_in_part(rows: dict, anchors: dict, k: int, share: tuple[int, int]) -> I
                 else:
                     fits = same & (anchors["id"][some][:, None] != rows["id"][own])
                 i, j = first(np.where(fits, found, NONE), k)
-                yield some[i], np.full(len(i), window), own[j], found[i, j]
+                yield some[i], np.full(len(i), window, np.int64), own[j], found[i, j]
 
 
 FOUND = "anchor long, twin long, window int, id long, score long"

@@ -10,6 +10,7 @@ with varying text are content, unless their markup names another role.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.common import saved
 
+#: What a tag holds after its name. Quotes enclose a value only after an equals sign.
+MORE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b{MORE}(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<more>{MORE})(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -32,6 +35,8 @@ NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track".split())
+#: Elements that a page's head may hold; any other one ends it.
+OF_HEAD = set("title meta link base".split())
 #: Elements that end an open one of the same name.
 ALONE = set("p li dt dd tr td th option".split())
 #: Elements, and whole names in a class or role, that are not the main text.
@@ -42,7 +47,8 @@ OTHER_WORDS = set(
     "sponsor sponsored subscribe widget".split()
 )
 MAIN = {"article", "main"}
-#: Nodes lie no deeper, and have no more kinds of children; what exceeds this is part of the parent.
+#: Nodes lie no deeper, and have no more kinds of children; what exceeds this is part of the parent,
+#: or of a common node for its role.
 DEPTH, KINDS = 50, 100
 
 Shape = tuple[tuple[int, str], ...]  # for each node its parent and its label: tag, words, and "!aside" or "!header" by its role
@@ -53,6 +59,7 @@ def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
     nodes: dict[tuple[int, str], int] = {(-1, ""): 0}
     kinds = [0]
     stack, blocks, run, at = [("", 0)], [], [], 0
+    opened: Counter[str] = Counter()  # names on the stack
     html = html or ""
 
     def close() -> None:
@@ -62,6 +69,14 @@ def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
                 blocks.append((stack[-1][1], text))
             run.clear()
 
+    def leave(tag: str) -> None:
+        """End the innermost open element of this name, and those within it."""
+        while opened[tag]:
+            name = stack.pop()[0]
+            opened[name] -= 1
+            if name == tag:
+                break
+
     for m in MARKUP.finditer(html):
         if m.start() > at:
             run.append(html[at : m.start()])
@@ -69,20 +84,22 @@ def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
         tag = m["tag"]
         if tag is None:
             continue
+        if not m[0].endswith(">"):  # the page ends within it
+            run.append(m[0])
+            continue
         tag = tag.lower()
         if tag in INLINE:
             continue
         close()
         if m["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            leave(tag)
             continue
+        if opened["head"] and tag not in OF_HEAD:
+            leave("head")
         if tag in VOID:
             continue
         if tag in ALONE and stack[-1][0] == tag:
-            stack.pop()
+            leave(tag)
         named = [(name.lower(), "".join(value).lower()) for name, *value in NAMED.findall(m["more"])] if m["more"] else ()
         words = {w for _, value in named for w in re.findall("[a-z]+", value)}
         # an id, or a part of a name such as category-social, tells the subject rather than the role
@@ -96,7 +113,11 @@ def parse(html: str | None) -> tuple[Shape, list[tuple[int, str]]]:
                 kinds[parent] += 1
                 node = nodes[parent, label] = len(nodes)
                 kinds.append(0)
+            elif role := next((r for r in ("aside", "header", "article") if f"!{r}" in words or tag == r), "aside" if tag in OTHER_TAGS else ""):
+                node = nodes.setdefault((parent, role), len(nodes))
+                kinds += [0] * (len(nodes) - len(kinds))
         stack.append((tag, node))
+        opened[tag] += 1
     run.append(html[at:])
     close()
     return tuple(nodes), blocks
@@ -218,7 +239,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     order by one space.  A null or empty page has an empty text; pages without
     a url, or with a broken one, count as one host.
     """
-    pages = pages.select("page_id", "url", "html", host("url").alias("host"))
+    # ids as text, since a null would turn the others into floats
+    pages = pages.select(F.col("page_id").cast("string"), "url", "html", host("url").alias("host"))
     known = saved(templates(pages))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -236,5 +258,5 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": b.page_id, "url": b.url, "text": texts, "n_chars": list(map(len, texts))})
 
     return pages.join(known, "host").select("page_id", "url", "html", "reference", "fixed").mapInPandas(
-        extract, "page_id long, url string, text string, n_chars long"
-    )
+        extract, "page_id string, url string, text string, n_chars long"
+    ).withColumn("page_id", F.col("page_id").cast("long"))

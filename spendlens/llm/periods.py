@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 MIN_WORDS = 6
 MIN_PERIODS = 4
 
-#: Words compressed together. A longer text is a block of its own.
-BLOCK_WORDS = 1 << 18
+#: A block takes texts until it has so many words.
+BLOCK_WORDS = 1 << 17
 
 #: Counted pairs are replaced as long as a round replaces more than this share of the symbols.
 LEAST_SHARE = 1 / 64
@@ -160,11 +160,13 @@ RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.in
 
 def search_texts(texts: list[str | None]) -> pa.StructArray:
     """``runs`` and ``collapsed`` of every text."""
-    split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-    sizes, collapsed, listed, at = np.array([len(w) for w in split], np.int64), [], [], 0
-    while at < len(split):
-        fit = int(np.searchsorted(np.cumsum(sizes[at:]), BLOCK_WORDS, "right"))
-        block, own = split[at : at + max(1, fit)], sizes[at : at + max(1, fit)]
+    collapsed, listed, at = [], [], 0
+    while at < len(texts):
+        block, size = [], 0
+        while at < len(texts) and size < BLOCK_WORDS:
+            block.append((texts[at] or "").encode("utf-8", "replace").split())
+            size, at = size + len(block[-1]), at + 1
+        own = np.array([len(ws) for ws in block], np.int64)
         number = defaultdict(count().__next__)
         words = np.fromiter((number[w] for ws in block for w in ws), np.int64, int(own.sum()))
         found = runs(words, np.repeat(np.arange(len(own)), own)) if len(words) else np.empty((0, 3), np.int64)
@@ -179,7 +181,6 @@ def search_texts(texts: list[str | None]) -> pa.StructArray:
             if len(some):
                 ws = [w for w, k in zip(ws, kept[first[i] :].tolist()) if k]
             collapsed.append(b" ".join(ws).decode("utf-8"))
-        at += len(block)
     offsets = np.append(0, np.cumsum([len(r) for r in listed])).astype(np.int32)
     flat = np.concatenate(listed) if listed else np.empty((0, 3), np.int64)
     structs = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(flat[:, i])) for i in range(3)], fields=list(RUN))

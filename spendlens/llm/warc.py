@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,25 +52,35 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, fi
     return head.encode() + block + b"\r\n\r\n"
 
 
-def shards(sizes: DataFrame, shard_bytes: int, cells: int = 10_000) -> list[int]:
-    """The first page id of every shard but the first, from a histogram of the
-    payload bytes over ``cells`` equal ranges of ids."""
+def shards(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The first page id of every shard but the first.
+
+    Payload bytes are summed over ranges of ids that share their leading bits.
+    Ranges that hold more than a shard are divided again, by 12 more bits."""
     low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
         return []
-    width = (high - low) // cells + 1
-    starts, held = [], 0
-    by_cell = sizes.where("page_id IS NOT NULL").groupBy(F.floor((F.col("page_id") - low) / width).alias("cell"))
-    for r in by_cell.agg(F.sum("payload_bytes").alias("bytes")).orderBy("cell").collect():
-        if held and held + r["bytes"] > shard_bytes:
-            starts.append(low + r["cell"] * width)
-            held = 0
-        held += r["bytes"]
+    rows, shift, ranges = sizes.where("page_id IS NOT NULL"), max(0, ((low ^ high) & (1 << 64) - 1).bit_length() - 12), []
+    while True:
+        held = rows.groupBy(F.shiftright("page_id", shift).alias("range")).agg(F.sum("payload_bytes").alias("bytes")).collect()
+        heavy = [r["range"] for r in held if r["bytes"] > shard_bytes] if shift else []
+        ranges += [(r["range"] << shift, r["bytes"]) for r in held if not shift or r["bytes"] <= shard_bytes]
+        if not heavy:
+            break
+        # each of these holds over a shard's bytes, so there are fewer than shards
+        rows = rows.withColumn("range", F.shiftright("page_id", shift)).join(sizes.sparkSession.createDataFrame([(h,) for h in heavy], "range long"), "range").drop("range")
+        shift = max(0, shift - 12)
+    starts, total = [], 0
+    for start, size in sorted(ranges):
+        if total and total + size > shard_bytes:
+            starts.append(start)
+            total = 0
+        total += size
     return starts
 
 
 def write_archive(
-    pages: DataFrame, path: str, shard_bytes: int = 64 << 20, file_bytes: int = 1 << 30, least_revisit: int = 0,
+    pages: DataFrame, path: str, shard_bytes: int = 64 << 20, file_bytes: int = 8 << 20, least_revisit: int = 0,
     date: str = "2026-01-01T00:00:00Z",
 ) -> None:
     """Write one record per page (page_id, url, html) below ``path``, a new folder.
@@ -89,9 +101,11 @@ def write_archive(
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     starts = shards(sizes, shard_bytes)
-    shard = F.array_size(F.filter(F.lit(starts), lambda s: s <= F.col("page_id"))) if starts else F.lit(0)
+    first_ids = np.array(starts, np.int64)
+    # pages without an id go to the first shard
+    shard = F.arrow_udf(lambda ids: pa.array(np.searchsorted(first_ids, ids.fill_null(-(1 << 63)).to_numpy(), "right")), "long")("page_id")
     dealt = (
-        pages.join(copies, "digest", "left").withColumn("shard", F.coalesce(shard, F.lit(0)))
+        pages.join(copies, "digest", "left").withColumn("shard", shard)
         .repartitionByRange(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
         .withColumns({c: F.col(c).cast("string") for c in ("page_id", "first")})  # a null would turn numbers into floats
     )

@@ -211,6 +211,18 @@ def test_contamination_finds_edited_items_and_nothing_else(spark):
     assert contamination.contaminated(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["天地玄黄宇宙洪荒日月盈昃", "あいうえおカキクケコ", "กขคงจฉชซ"])
+def test_items_in_scripts_without_spaces(spark, letters):
+    rng = random.Random(8)
+    item = "".join(rng.choice(letters) for _ in range(60))
+    others = ["".join(rng.choice(letters) for _ in range(300)) for _ in range(4)]
+    big = (1 << 60) + 1
+    texts = [(big, f"{others[0]}{item}{others[1]}"), (2, others[2] + item[:20] + "x" + item[21:]), (3, others[3]), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = contamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.edits) for r in found} == {(big, 0), (2, 1)}
+
+
 # --- languages
 
 

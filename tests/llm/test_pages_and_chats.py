@@ -4,7 +4,10 @@ import base64
 import glob
 import hashlib
 import json
+import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm import pages, tools, warc
@@ -106,3 +109,49 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [rows[1, c].depth for c in "abcd"] == [0, 1, 2, None]
     assert json.loads(rows[1, "a"].message) == {"arguments": {"limit": 2, "q": "x"}, "id": "a", "name": "find", "result": "result a"}
     assert tools.link_tool_calls(calls.where("false"), results.where("false"), known).count() == 0
+
+
+# --- markup as browsers read it; pages are made up for the tests
+
+
+def plain_text(html):
+    shape, blocks = pages.parse(html)
+    return " ".join(text for node, text in blocks if node in pages.main_nodes(shape, set()))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><body><p>one</p>", "one"),
+    ("<html><head><meta charset=x><p>one<p>two", "one two"),
+    ('<p>see <a href="x"">this</a> page</p><p>two</p>', "see this page two"),
+    ("<p title=it's>one</p><p>it's two</p>", "one it's two"),
+    ('<p data-x="a > b" title = \'c > d\'>one</p>', "one"),
+    ("<div>" + "".join(f'<div class="c{i}">x</div>' for i in range(150)) + "<footer>no</footer><nav>no</nav><p class=menu>no</p><article>yes</article></div>", "yes"),
+])
+def test_markup(html, text):
+    assert plain_text(html) == text
+
+
+def test_time_grows_with_the_page_only():
+    import time
+
+    began = time.perf_counter()
+    for part in ("<a ", "</b></i>", "</div>", "<div>", "<p title='", "<div></p>", "<!-"):
+        pages.parse("<p>text " + part * 40_000)
+    assert time.perf_counter() - began < 20
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    big = (1 << 62) + 1
+    rows = [(i, f"http://h/{i}", f"<p>text {i}</p>") for i in (None, big, -big, 1)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    assert {(r.page_id, r.text) for r in pages.main_text(table).collect()} == {(i, f"text {i}") for i, _, _ in rows}
+    path = tempfile.mkdtemp(prefix="warc-")
+    many = spark.range(400).selectExpr("(id - 200) * 45000000000000000 AS page_id", "'http://h' AS url", "repeat(string(id), 50) AS html")
+    warc.write_archive(table.unionByName(many), path, shard_bytes=5000, file_bytes=500)
+    assert {r.page_id for r in warc.read_archive(spark, path).collect()} == {i for i, _, _ in rows} | {r.page_id for r in many.collect()}
+    sizes = many.selectExpr("page_id", "length(html) AS payload_bytes")
+    starts = warc.shards(sizes, 5000)
+    held = np.bincount(np.searchsorted(starts, [r.page_id for r in sizes.collect()], "right"), weights=[r.payload_bytes for r in sizes.collect()])
+    assert held.max() <= 5000 and len(held) < 3 * held.sum() / 5000
+    empty = tempfile.mkdtemp(prefix="warc-")
+    warc.write_archive(table.where("false"), empty)
