@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import with_json
-from spendlens.operators.examples import decode_target
+from spendlens.functions.columns import strip_ws, with_json
+from spendlens.functions.tables import join_small
+from spendlens.operators.examples import classified, decode_target
 
 # Values a reply gets for absent keys, or for every field when it cannot be parsed.
 REPLY_DEFAULTS = {"category": "Uncategorized", "unspsc_code": "99999900", "risk_assessment": "HIGH"}
@@ -141,8 +142,6 @@ def macro_metrics(cells: DataFrame) -> DataFrame:
 
 
 def class_leaderboard(cells: DataFrame) -> DataFrame:
-    from spendlens.functions.columns import strip_ws
-
     m = class_metrics(cells, rounded=False).where(F.col("support") > 0)
     return m.select(
         "model_name",
@@ -167,3 +166,24 @@ def latency_percentiles(replies: DataFrame, accuracy: int = 10_000) -> DataFrame
     return replies.groupBy("model_name").agg(F.count(F.lit(1)).alias("replies"), q.alias("_q")).select(
         "model_name", "replies", F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p95_latency_ms")
     )
+
+
+def publish_classifications(
+    examples: DataFrame, replies: DataFrame, taxonomy: DataFrame, models: tuple[str, ...] = ("tuned-adapter", "base-zero-shot")
+) -> DataFrame:
+    """One settled category, code and risk for every example: those of the latest
+    usable reply of the first of ``models`` that has one, else of the keyword rules.
+
+    A reply is usable if its category is one of the taxonomy's, in any case, and
+    its code has eight digits and is not the one for uncategorized purchases."""
+    known = taxonomy.groupBy(F.lower("spend_category").alias("_name")).agg(F.min("spend_category").alias("_category"))
+    parsed = parse_model_output(replies.where(F.col("model_name").isin(*models))).where("NOT parse_error")
+    parsed = parsed.where(F.col("unspsc_code").rlike(r"^[0-9]{8}\z") & (F.col("unspsc_code") != REPLY_DEFAULTS["unspsc_code"]))
+    usable = join_small(parsed.withColumn("_name", F.lower(strip_ws("category"))), known, "_name", "inner")
+    rank = -F.array_position(F.lit(list(models)), F.col("model_name"))
+    answer = F.struct(F.col("_category").alias("category"), "unspsc_code", "risk_assessment", F.col("model_name").alias("source"))
+    best = usable.groupBy("example_id").agg(F.max_by(answer, F.struct(rank, "created_at", "reply_id")).alias("answer"))
+    words = classified(F.lower("input"), "detailed")
+    rules = F.struct("_words.category", "_words.unspsc_code", "_words.risk_assessment", F.lit("keywords").alias("source"))
+    settled = examples.select("example_id", words.alias("_words")).join(best, "example_id", "left")
+    return settled.select("example_id", F.coalesce("answer", rules).alias("a")).select("example_id", "a.*")

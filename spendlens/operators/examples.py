@@ -90,6 +90,11 @@ def _classify(text: F.Column, rules, fallback) -> F.Column:
     )
 
 
+def classified(lowered: Column, rule_set: str) -> Column:
+    """What one rule set makes of lower-case text: category, code, risk and confidence."""
+    return _classify(lowered, *RULE_SETS[rule_set])
+
+
 def keyword_classify(examples: DataFrame, text_col: str = "input") -> DataFrame:
     """Two rows per example, one per rule set; the first matching rule wins."""
     lowered = F.lower(F.col(text_col))

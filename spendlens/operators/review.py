@@ -1,6 +1,7 @@
-"""Work lists for reviewers: what a day's load changed, purchases split to stay
-under the purchase-order limit, categories for the uncategorized backlog, and
-one name for each supplier."""
+"""Work for reviewers: what a day's load changed, purchases split to stay under
+the purchase-order limit, categories for the uncategorized backlog, one name for
+each supplier, all subtotals of spend, gaps in the payment feed and between the two
+rule sets, and the auditors' sample."""
 
 from __future__ import annotations
 
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import cents, clean_amount, event_time, strip_ws
-from spendlens.functions.tables import distinct_rows, ensure_checkpoint_dir
+from spendlens.functions.rand import CUTS, draw
+from spendlens.functions.tables import distinct_rows, ensure_checkpoint_dir, join_small
 from spendlens.functions.workers import ship_package_by_value
-from spendlens.operators.audit import submitted_vendors
+from spendlens.operators.audit import evaluate_policy, risk_bands, submitted_vendors
 from spendlens.operators.detect import DEFAULT_POLICY, detect_anomalies
 from spendlens.policy import Policy
 
@@ -125,3 +127,90 @@ def consolidate_vendors(spellings: DataFrame) -> DataFrame:
              F.sum("spend").cast("double").alias("total_spend"), F.sum("ledger_rows").alias("ledger_rows"), F.sum("submissions").alias("submissions"))
         .select("match_key", F.col("top.spelling").alias("supplier_name"), "spellings", "payments", "total_spend", "ledger_rows", "submissions")
     )
+
+
+def supplier_key(df: DataFrame, name: str = "vendor_name", out: str = "supplier") -> DataFrame:
+    """``df`` with ``out``: the ``match_key`` of a name, NULL if it is empty.
+    Each spelling is looked at once."""
+    ship_package_by_value()
+    key = F.pandas_udf(lambda names: pd.Series([match_key(n) for n in names], dtype="object"), "string")
+    names = df.select(name).where(F.col(name).isNotNull()).distinct()
+    return join_small(df, names.select(name, F.nullif(key(name), F.lit("")).alias(out)), name)
+
+
+def spend_cube(df: DataFrame) -> DataFrame:
+    """Payments, dollars and buyers for every supplier, category and department
+    and for all their subtotals; ``level`` names what a row is broken down by.
+
+    Rows repeated in full count once.  They are added up per buyer first, so the
+    subtotals are built from few rows."""
+    dims = ["supplier", "category", "department"]
+    paid = supplier_key(distinct_rows(df)).groupBy(*dims, "employee_id").agg(F.count("*").alias("n"), F.sum(cents("amount")).alias("spend"))
+    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
+    return paid.cube(*dims).agg(
+        F.when(level == "", "total").otherwise(level).alias("level"),
+        F.sum("n").alias("payments"),
+        F.round(F.coalesce(F.sum("spend"), F.lit(0)), 2).cast("double").alias("total_spend"),
+        F.count_distinct("employee_id").alias("buyers"),
+    ).select("level", *dims, "payments", "total_spend", "buyers")
+
+
+def reconcile_payment_feed(df: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Payments that are not stored once and logged once, and the dollars that
+    totals over all rows would count more than once."""
+    whole = df.withColumn("description", F.sha2("description", 256)) if "description" in df.columns else df
+    amount = F.coalesce(cents("amount"), F.lit(0))
+    versions = whole.groupBy(*df.columns).agg(F.count("*").alias("n"))
+    stored = versions.groupBy("transaction_id").agg(
+        F.sum("n").alias("stored_rows"), F.count("*").alias("versions"), F.sum((F.col("n") - 1) * amount).alias("again")
+    )
+    logged = arrivals.groupBy("transaction_id").agg(F.count("*").alias("log_entries"))
+    both = stored.join(logged, "transaction_id", "full").fillna(0, ["stored_rows", "versions", "log_entries"])
+    status = (
+        F.when(F.col("stored_rows") == 0, "NOT_STORED").when(F.col("versions") > 1, "CONFLICT")
+        .when(F.col("log_entries") < F.col("stored_rows"), "LOG_GAP").when(F.col("log_entries") > F.col("stored_rows"), "LOG_SURPLUS")
+        .otherwise("REPEATED")
+    )
+    return both.where("stored_rows <> 1 OR log_entries <> 1").select(
+        "transaction_id", status.alias("status"), "stored_rows", "versions", "log_entries",
+        F.round(F.coalesce("again", F.lit(0)), 2).cast("double").alias("repeated_amount"),
+    )
+
+
+def policy_gap_report(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Payments to which only the invoice audit or only the batch detection
+    objects, with the label of the one and the findings of the other."""
+    paid = detect_anomalies(df.drop("description"), policy)
+    paid = paid.withColumns({"_vendor_raw": F.col("vendor_name"), "hour": F.coalesce(F.hour("event_time"), F.lit(-1))})
+    audited = risk_bands(evaluate_policy(paid, policy))
+    audit, detector = F.col("recommended_action") != "APPROVE", F.col("spark_risk_flag") != "NORMAL"
+    return audited.where(audit != detector).select(
+        "transaction_id", "vendor_name", "amount", F.when(audit, "audit").otherwise("detector").alias("objected_by"),
+        "spark_risk_flag", "risk_score", "violations",
+    )
+
+
+def draw_audit_sample(df: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
+    """Payments picked by ``n`` dollars that lie at equal distances along all
+    dollars paid, from a seeded start; ``picks`` is how many fall on a payment.
+
+    Payments are laid out in seeded order.  They are added up inside cells of
+    their draw, and the cells among each other, so no task holds all payments."""
+    paid = distinct_rows(df.where(clean_amount("amount").between(0, 1e300))).withColumn("_cents", (cents("amount") * 100).cast("decimal(38,0)")).where("_cents > 0")
+    paid = paid.withColumn("_draw", draw(seed, "audit-sample", *df.columns)).withColumn("_cell", F.floor(F.col("_draw") * CUTS))
+    cells = paid.groupBy("_cell").agg(F.sum("_cents").alias("_in_cell"))
+    before = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.select("_cell", F.coalesce(F.sum("_in_cell").over(before), F.lit(0)).alias("_before"), F.sum("_in_cell").over(Window.partitionBy()).alias("_total"))
+    in_cell = Window.partitionBy("_cell").orderBy("_draw", "transaction_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    laid = paid.withColumn("_upto", F.sum("_cents").over(in_cell)).join(F.broadcast(cells), "_cell")  # at most CUTS cells
+    start = F.floor(F.col("_total") * draw(seed, "audit-start", F.lit(0))).cast("decimal(38,0)")
+
+    def picked(upto: Column) -> Column:
+        """How many of the picks k, at (k * total + start) / n, lie below ``upto`` cents."""
+        return F.ceil((upto * n - start).cast("decimal(38,0)") / F.col("_total"))
+
+    end = F.col("_before") + F.col("_upto")
+    picks = (picked(end) - picked(end - F.col("_cents"))).cast("long")
+    return laid.withColumn("picks", picks).where("picks > 0").select(
+        "transaction_id", "invoice_number", "vendor_name", "amount", "picks", (F.col("_total").cast("double") / 100 / n).alias("sampling_interval")
+    )

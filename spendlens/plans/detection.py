@@ -158,3 +158,20 @@ def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.suggest_categories(transactions(spark, data_dir))
+
+
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.spend_cube(transactions(spark, data_dir))
+
+
+def reconcile_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.reconcile_payment_feed(transactions(spark, data_dir), read_table(spark, data_dir, "payment_arrivals"))
+
+
+def policy_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    policy = Policy().with_tables(restricted=read_table(spark, data_dir, "restricted_vendors"))
+    return review.policy_gap_report(transactions(spark, data_dir), policy)
+
+
+def draw_audit_sample(spark: SparkSession, data_dir: str, n: int = 500, seed: int = 42) -> DataFrame:
+    return review.draw_audit_sample(transactions(spark, data_dir), n, seed)

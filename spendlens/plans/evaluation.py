@@ -82,3 +82,8 @@ def train_spend_classifier(spark: SparkSession, data_dir: str, model_dir: str |
     loaded = PipelineModel.load(f"{path}/model")
     held_out = examples.where(examples.split == "eval").select("example_id", "input")
     return classifier.predict_categories(loaded, held_out)
+
+
+def publish_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples, taxonomy = (read_table(spark, data_dir, name) for name in ("labelled_examples", "spend_taxonomy"))
+    return ev.publish_classifications(examples, replies(spark, data_dir), taxonomy)

@@ -1,6 +1,16 @@
-from collections import Counter
+"""Reports for reviewers against rows worked out by hand or in plain Python."""
 
-from spendlens.operators import review
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from spendlens.operators import evaluate, review
+from spendlens.operators.examples import keyword_classify
+from spendlens.plans import detection
+from tests.conftest import ODD, SF
 
 
 def test_suppliers_merge_spellings(spark):
@@ -32,3 +42,84 @@ def test_split_purchases_at_the_edges(spark):
                                "employee_id string, vendor_name string, transaction_id string, amount double, timestamp string, po_number string")
     got = {r.transaction_id: (r.window_payments, r.window_total) for r in review.split_purchases(df).collect()}
     assert got == {"b": (3, 5000.01), "c": (3, 5000.01)}
+
+
+# --- the reports below are compared with plain Python over the same rows
+
+
+def stored(folder, name):
+    df = pd.read_parquet(f"{folder}/{name}.parquet").astype(object)
+    return df.where(df.notna(), None)
+
+
+def in_cents(amount):
+    return 0 if amount is None else int((Decimal(repr(float(amount))) * 100).to_integral_value(ROUND_HALF_UP))
+
+
+def test_spend_cube(spark):
+    rows = {tuple(r) for r in stored(ODD, "spend_transactions").itertuples(index=False)}
+    at = {c: i for i, c in enumerate(stored(ODD, "spend_transactions").columns)}
+    want = {}
+    for r in rows:
+        name = r[at["vendor_name"]]
+        member = (("supplier", review.match_key(name) or None if name is not None else None), ("category", r[at["category"]]), ("department", r[at["department"]]))
+        for kept in product((True, False), repeat=3):
+            level = "+".join(n for (n, _), k in zip(member, kept) if k) or "total"
+            cell = want.setdefault((level, *[v if k else None for (_, v), k in zip(member, kept)]), [0, 0, set()])
+            cell[0] += 1
+            cell[1] += in_cents(r[at["amount"]])
+            cell[2].add(r[at["employee_id"]])
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in detection.spend_cube(spark, ODD).collect()}
+    assert got == {k: (n, c / 100, len(who)) for k, (n, c, who) in want.items()}
+    assert review.spend_cube(detection.transactions(spark, ODD).where("false")).count() == 0
+
+
+def test_reconcile_payment_feed(spark):
+    rows, log = defaultdict(Counter), Counter(stored(ODD, "payment_arrivals").transaction_id)
+    for r in stored(ODD, "spend_transactions").to_dict("records"):
+        rows[r["transaction_id"]][tuple(r.values())] += 1
+    amount = list(stored(ODD, "spend_transactions").columns).index("amount")
+    want = {}
+    for i in rows.keys() | log.keys():
+        n, versions, logged = sum(rows[i].values()), len(rows[i]), log[i]
+        if (n, logged) != (1, 1):
+            status = "NOT_STORED" if not n else "CONFLICT" if versions > 1 else "LOG_GAP" if logged < n else "LOG_SURPLUS" if logged > n else "REPEATED"
+            want[i] = (status, n, versions, logged, sum((k - 1) * in_cents(r[amount]) for r, k in rows[i].items()) / 100)
+    assert {r[0]: tuple(r)[1:] for r in detection.reconcile_payment_feed(spark, ODD).collect()} == want
+
+
+def test_policy_gaps_follow_from_the_rules(spark):
+    found = detection.policy_gap_report(spark, SF).cache()
+    labels = {r.objected_by: set(r.labels) for r in found.groupBy("objected_by").agg(F.collect_set("spark_risk_flag").alias("labels")).collect()}
+    assert labels["audit"] == {"NORMAL"} and labels["detector"] <= {"DUPLICATE_INVOICE", "STATISTICAL_OUTLIER"}
+    assert found.where("(objected_by = 'audit') <> (risk_score >= 15)").isEmpty()
+
+
+def test_every_dollar_has_the_same_chance(spark):
+    df = detection.transactions(spark, ODD)
+    a, b = (sorted(map(tuple, review.draw_audit_sample(d, 300, 5).collect())) for d in (df, df.repartition(7)))
+    assert a == b and sum(r[4] for r in a) == 300
+    total = sum(in_cents(r.amount) for r in set(stored(ODD, "spend_transactions").itertuples(index=False)) if r.amount is not None and r.amount > 0)
+    assert all(abs(r[5] - total / 30_000) < 1e-6 and abs(r[4] - r[3] / r[5]) < 1 for r in a)
+    large = df.where(F.col("amount") >= a[0][5]).where("NOT isnan(amount)").select("transaction_id").distinct()
+    assert {r[0] for r in large.collect()} <= {r[0] for r in a}
+    assert review.draw_audit_sample(df.where("amount < 0")).count() == 0
+
+
+def test_published_classifications(spark):
+    # Replies and taxonomy made up for the test.
+    def reply(i, example, model, category, code, day):
+        return i, example, model, f'{{"category": "{category}", "unspsc_code": "{code}", "risk_assessment": null}}', f"2025-12-0{day} 00:00:00"
+
+    tuned, base = "tuned-adapter", "base-zero-shot"
+    replies = [
+        reply(1, 1, tuned, " office supplies ", "44120000", 1), reply(2, 1, tuned, "Office Supplies", "441", 2), reply(3, 1, base, "Travel", "78111500", 3),
+        reply(4, 2, tuned, "Unknown", "44120000", 1), reply(5, 2, base, "TRAVEL", "78111500", 1), reply(6, 2, base, "Travel", "78111501", 1),
+        reply(7, 3, "other", "Travel", "78111500", 1), reply(8, 3, tuned, "Travel", "99999900", 1), reply(9, 9, tuned, "Travel", "78111500", 1),
+    ]
+    replies = spark.createDataFrame(replies, "reply_id long, example_id long, model_name string, reply_text string, at string").selectExpr("*", "timestamp(at) AS created_at")
+    taxonomy = spark.createDataFrame([("Travel",), ("Office Supplies",), ("OFFICE supplies",)], "spend_category string")
+    examples = spark.createDataFrame([(1, "x"), (2, "x"), (3, "hotel"), (4, None)], "example_id long, input string")
+    got = {r[0]: tuple(r)[1:] for r in evaluate.publish_classifications(examples, replies, taxonomy).collect()}
+    words = {r.example_id: (r.category, r.unspsc_code, r.risk_assessment, "keywords") for r in keyword_classify(examples).where("rule_set = 'detailed'").collect()}
+    assert got == {1: ("OFFICE supplies", "44120000", None, tuned), 2: ("Travel", "78111501", None, base), 3: words[3], 4: words[4]}
