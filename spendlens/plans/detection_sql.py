@@ -296,3 +296,24 @@ SELECT department, date_trunc('month', t)::DATE AS month, count(*) AS payments,
        avg(hours) FILTER (hours > 24) AS mean_hours_behind, max(hours) FILTER (hours > 24) AS max_hours_behind
 FROM behind WHERE department IS NOT NULL GROUP BY ALL
 """
+
+
+RECONCILE_PAYMENT_FEED_SQL = """
+WITH versions AS (SELECT *, count(*) AS n FROM spend_transactions GROUP BY ALL),
+stored AS (
+    SELECT transaction_id, sum(n) AS stored_rows, count(*) AS versions,
+           sum((n - 1) * CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END) AS again
+    FROM versions GROUP BY transaction_id
+),
+logged AS (SELECT transaction_id, count(*) AS log_entries FROM payment_arrivals GROUP BY transaction_id),
+both_sides AS (
+    SELECT transaction_id, coalesce(stored_rows, 0)::BIGINT AS stored_rows, coalesce(versions, 0) AS versions,
+           coalesce(log_entries, 0) AS log_entries, coalesce(again, 0)::DOUBLE AS repeated_amount
+    FROM stored FULL JOIN logged USING (transaction_id)
+)
+SELECT transaction_id,
+       CASE WHEN stored_rows = 0 THEN 'NOT_STORED' WHEN versions > 1 THEN 'CONFLICT' WHEN log_entries < stored_rows THEN 'LOG_GAP'
+            WHEN log_entries > stored_rows THEN 'LOG_SURPLUS' ELSE 'REPEATED' END AS status,
+       stored_rows, versions, log_entries, repeated_amount
+FROM both_sides WHERE stored_rows <> 1 OR log_entries <> 1
+"""

@@ -13,7 +13,7 @@ CASES = [
         "category_zscore", "duplicate_invoices", "department_spend", "top_vendors", "duplicate_chains",
         "monthly_department_spend", "department_budget", "flagged_preview", "vendor_risk_profile",
         "vendor_duplicate_exposure", "daily_review_changes", "split_purchases", "suggest_categories",
-        "vendor_payment_velocity", "late_arrival_report",
+        "vendor_payment_velocity", "late_arrival_report", "reconcile_payment_feed",
     )
 ] + [
     (preparation, preparation_sql, name)
