@@ -24,9 +24,9 @@ def pieces(text: Column, size: int) -> Column:
     return F.when(F.length(text) >= size, F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
 
 
-def names_with_patterns(names: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The distinct values of ``names``' only column that hold some value of
-    ``patterns``' only column.  An empty pattern is part of every name."""
+def names_and_patterns(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every distinct ``name`` of ``names``' only column with each ``pattern`` of
+    ``patterns``' only column that it holds.  An empty pattern is part of every name."""
     name, pattern = F.col("name"), F.col("pattern")
     names, patterns = names.toDF("name").distinct(), patterns.toDF("pattern").where("pattern IS NOT NULL").distinct()
     listed = names.select("name", F.explode(F.concat(F.array(F.lit("")), *[pieces(name, k) for k in range(1, PIECE + 1)])).alias("piece"))
@@ -36,7 +36,12 @@ def names_with_patterns(names: DataFrame, patterns: DataFrame) -> DataFrame:
     wanted = patterns.select("pattern", F.explode(of_pattern).alias("piece")).join(counts, "piece", "left")
     rarest = wanted.groupBy("pattern").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).alias("rarest"))
     sought = rarest.where("rarest.n > 0").select("pattern", "rarest.piece")
-    return listed.join(sought, "piece").where(F.contains(name, pattern)).select("name").distinct()
+    return listed.join(sought, "piece").where(F.contains(name, pattern)).select("name", "pattern")
+
+
+def names_with_patterns(names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The distinct names that hold some pattern."""
+    return names_and_patterns(names, patterns).select("name").distinct()
 
 
 def mark_restricted(df: DataFrame, name: str, policy: Policy, out: str) -> DataFrame:

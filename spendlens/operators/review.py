@@ -1,17 +1,19 @@
 """Work for reviewers: what a day's load changed, purchases split to stay under
 the purchase-order limit, categories for the uncategorized backlog, one name for
-each supplier, all subtotals of spend, gaps in the payment feed and between the two
-rule sets, and the auditors' sample."""
+each supplier, respelled names of restricted vendors, all subtotals of spend, gaps in
+the payment feed and between the two rule sets, and the auditors' sample."""
 
 from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import cents, clean_amount, event_time, strip_ws
+from spendlens.functions.names import names_and_patterns
 from spendlens.functions.rand import CUTS, draw
 from spendlens.functions.tables import distinct_rows, ensure_checkpoint_dir, join_small
 from spendlens.functions.workers import ship_package_by_value
@@ -129,6 +131,61 @@ def consolidate_vendors(spellings: DataFrame) -> DataFrame:
     )
 
 
+def name_letters(name: str) -> str:
+    """The letters and digits of a name, without case and accents."""
+    return "".join(c for c in unicodedata.normalize("NFKD", name).lower() if c.isalpha() or c.isdecimal())
+
+
+def edits_inside(text: str, pattern: str) -> int:
+    """The fewest characters to insert, remove or replace so that ``pattern``
+    becomes some part of ``text``."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    across = np.arange(len(codes) + 1)
+    row = np.zeros(len(across), np.int64)  # the part may begin anywhere
+    for code in np.frombuffer(pattern.encode("utf-32-le"), np.uint32):
+        new = row + 1
+        new[1:] = np.minimum(new[1:], row[:-1] + (codes != code))
+        row = np.minimum.accumulate(new - across) + across
+    return int(row.min())
+
+
+def with_letters(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``letters``, the ``name_letters`` of a column without nulls."""
+    ship_package_by_value()
+    letters = F.pandas_udf(lambda names: pd.Series([name_letters(n) for n in names], dtype="object"), "string")
+    return df.withColumn("letters", letters(name))
+
+
+def screen_payees(spellings: DataFrame, restricted: DataFrame, letters_per_edit: int = 10) -> DataFrame:
+    """Payees whose name holds a restricted vendor's, respelled or not, with
+    their rows and dollars; one row for each payee and pattern.
+
+    ``spellings`` is the result of ``supplier_spellings`` with its ``letters``.
+    Case, accents, spacing and punctuation don't count, and a pattern may differ
+    by one edit for every ``letters_per_edit`` letters it has.  Cut into one part
+    more than it may have edits, a pattern leaves some part as it was, so only
+    names that hold a part are compared with the whole pattern.
+    """
+    allowed = F.floor(F.length("sought") / letters_per_edit).cast("int")
+    patterns = with_letters(restricted.select("vendor_pattern").where("vendor_pattern IS NOT NULL").distinct(), "vendor_pattern")
+    patterns = patterns.where("letters <> ''").withColumnRenamed("letters", "sought").withColumn("allowed", allowed)
+
+    def cut(i: Column) -> Column:
+        return F.floor(i * F.length("sought") / (F.col("allowed") + 1)).cast("int")
+
+    parts = F.transform(F.sequence(F.lit(0), F.col("allowed")), lambda i: F.substring("sought", cut(i) + 1, cut(i + 1) - cut(i)))
+    parts = patterns.withColumn("pattern", F.explode(parts))
+    near = names_and_patterns(spellings.select("letters"), parts.select("pattern")).join(parts, "pattern")
+    near = near.select(F.col("name").alias("letters"), "vendor_pattern", "sought", "allowed").distinct()
+    edits = F.pandas_udf(lambda names, sought: pd.Series([edits_inside(*x) for x in zip(names, sought)], dtype="int32"), "int")
+    found = near.withColumn("edits", edits("letters", "sought")).where("edits <= allowed")
+    return spellings.join(found, "letters").select(
+        F.col("spelling").alias("payee"), "vendor_pattern", "edits",
+        F.contains(F.lower("spelling"), F.lower("vendor_pattern")).alias("exact_hit"),
+        "payments", F.col("spend").cast("double").alias("total_spend"), "ledger_rows", "submissions",
+    )
+
+
 def supplier_key(df: DataFrame, name: str = "vendor_name", out: str = "supplier") -> DataFrame:
     """``df`` with ``out``: the ``match_key`` of a name, NULL if it is empty.
     Each spelling is looked at once."""

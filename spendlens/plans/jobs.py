@@ -184,13 +184,19 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     parsed.where(F.col("_t").isNull()).distinct().drop("_t").withColumn("reason", reason).write.mode("overwrite").parquet(
         f"{root}/quarantine"
     )
-    typed = parsed.where(F.col("_t").isNotNull()).distinct().select(
+    # Rows are shuffled once, by date and a hash, which also brings repeated rows together.
+    # A day is dealt to several tasks, more on a larger cluster, and no task writes files for all days.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 30)
+    dated = parsed.where(F.col("_t").isNotNull()).withColumns(
+        {"payment_date": F.to_date("_t"), "_part": F.pmod(F.xxhash64("transaction_id"), F.lit(parts))}
+    )
+    typed = dated.repartition("payment_date", "_part").distinct().select(
         *[F.col("_t").alias("timestamp") if c == "timestamp" else (clean_amount("amount").alias("amount") if c == "amount" else F.col(c))
-          for c in schemas.TRANSACTION_COLUMNS]
+          for c in schemas.TRANSACTION_COLUMNS],
+        "payment_date",
     )
     (
-        typed.withColumn("payment_date", F.to_date("timestamp"))
-        .write.mode("overwrite")
+        typed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("payment_date")
         .parquet(f"{root}/transactions")
@@ -207,6 +213,16 @@ def consolidate_vendors(spark: SparkSession, data_dir: str, out_dir: str | None
     return review.consolidate_vendors(spark.read.parquet(path))
 
 
+def screen_payees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every spelling of a payee with its letters, and return those that
+    hold the name of a restricted vendor, respelled or not."""
+    path = f"{out_dir or shared_dir(spark, 'screen_payees')}/spellings"
+    names = ("spend_transactions", "ledger_lines", "invoice_submissions")
+    spellings = review.supplier_spellings(*[read_table(spark, data_dir, name) for name in names]).drop("match_key")
+    review.with_letters(spellings, "spelling").write.parquet(path)
+    return review.screen_payees(spark.read.parquet(path), read_table(spark, data_dir, "restricted_vendors"))
+
+
 def _vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "spend_transactions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import evaluate, review
 from spendlens.operators.examples import keyword_classify
-from spendlens.plans import detection
+from spendlens.plans import detection, jobs
 from tests.conftest import ODD, SF
 
 
@@ -31,6 +31,53 @@ def test_suppliers_merge_spellings(spark):
     )
 
 
+def plain_edits(text, pattern):
+    """The same by a full table of letters against letters."""
+    row = [0] * (len(text) + 1)
+    for i, p in enumerate(pattern, 1):
+        new = [i]
+        for j, t in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (t != p)))
+        row = new
+    return min(row)
+
+
+def test_respelled_names_are_screened(spark):
+    # company names made up for this test
+    names = ["Gray Harbor Holdings", "GRÄY-HARBOR  holdings ltd", "Grey Harbor Holdings", "Gr8y Harbr Holdings", "Grey Harbour Holding", "Gray", "!!!", "",
+             "The Zed Co", "zde", "Harbor Gray Holdings", "x" * 3000 + "gray harborholdings", "Ｚｅｄ", "ze d"]
+    patterns = ["Gray Harbor Holdings", "zed", "...", "harbor", "Gray Harbor", "no such company whatever it is"]
+    rows = [(n, 1 + i, 0, i, float(i)) for i, n in enumerate(names)]
+    spellings = spark.createDataFrame(rows, "spelling string, payments long, ledger_rows long, submissions long, spend double")
+    restricted = spark.createDataFrame([(p,) for p in [*patterns, "zed", None]], "vendor_pattern string")
+    got = review.screen_payees(review.with_letters(spellings, "spelling"), restricted).collect()
+    want = {}
+    for i, n in enumerate(names):
+        for p in patterns:
+            sought = review.name_letters(p)
+            edits = plain_edits(review.name_letters(n), sought)
+            if sought and edits <= len(sought) // 10:
+                want[n, p] = (edits, p.lower() in n.lower(), 1 + i, float(i), 0, i)
+    assert {(r.payee, r.vendor_pattern): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+    assert want["Grey Harbor Holdings", patterns[0]][:2] == (1, False) and ("Grey Harbour Holding", patterns[0]) not in want
+    assert review.screen_payees(review.with_letters(spellings, "spelling").where("false"), restricted).isEmpty()
+
+
+def test_screened_payees_of_all_tables(spark):
+    payments, ledger = stored(ODD, "spend_transactions"), stored(ODD, "ledger_lines")
+    found = {(r.payee, r.vendor_pattern): r for r in jobs.screen_payees(spark, ODD).collect()}
+    names = {n for n in [*payments.vendor_name, *ledger.PAYEE] if n is not None}
+    for n, p in product(names, stored(ODD, "restricted_vendors").vendor_pattern):
+        sought = review.name_letters(p or "")
+        edits = plain_edits(review.name_letters(n), sought)
+        assert ((n, p) in found) == (bool(sought) and edits <= len(sought) // 10)
+        if (n, p) in found:
+            own = payments[payments.vendor_name == n]
+            total = sum(in_cents(None if a != a else a) for a in own.amount) / 100
+            r = found[n, p]
+            assert (r.edits, r.payments, r.ledger_rows, r.total_spend) == (edits, len(own), (ledger.PAYEE == n).sum(), total)
+
+
 def test_split_purchases_at_the_edges(spark):
     rows = [
         ("a", 3000.0, "2025-11-01 00:00:00", None), ("b", 2000.0, "2025-11-03 00:00:00", None),  # together exactly the limit
