@@ -7,7 +7,8 @@ stream, drawn at random, are the hash of a window; windows of the documents that
 share a hash with an item in any repetition are compared with it exactly.
 Repetitions are added until edited copies of the items are found at the wanted
 rate.  Only windows are hashed that hold as many of the benchmark's word pairs as the
-allowed edits leave.
+allowed edits leave.  Items of a few words would be found everywhere; these count
+only where a whole line or text consists of them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.tables import join_small
+
 #: Places of the stream that make up one hash.
 PLACES = 2
 #: Characters that are searched at a time, but for longer texts.
@@ -191,6 +194,20 @@ class Index:
             yield doc, item, n
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, joined by single spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def whole_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each document and item such that the document, or a line of
+    it, has the item's words and no others."""
+    line = F.explode(F.array_distinct(F.array_append(F.split("text", "\n"), F.col("text"))))
+    lines = docs.select("doc_id", line.alias("line")).select("doc_id", plain_words(F.col("line")).alias("line"))
+    wanted = items.select("item_id", plain_words(F.col("text")).alias("line")).where("line <> ''").distinct()
+    return join_small(lines, wanted, "line", "inner").select("doc_id", "item_id").distinct().withColumn("edits", F.lit(0).cast("long"))
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2, recall: float = 0.98, min_words: int = 5, block: int = 5000
 ) -> DataFrame:
@@ -199,16 +216,18 @@ def contaminated(
     removed or replaced words, at most ``max_share`` of the item's words.
 
     Case and punctuation don't count.  Items with fewer than ``min_words`` words
-    are too common to mean anything and match nothing, like null texts.  The
-    benchmark is read in blocks of ``block`` items, so that an index has a
+    match only a whole line or text without any edit.  Null texts, and items
+    without a word, match nothing.  The benchmark is read in blocks of ``block`` items, so that an index has a
     bounded size; every block is held against all documents.
     """
     schema = "doc_id long, item_id long, edits long"
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text")
-    found = None
+    found, short = None, []
 
     def against(rows: list[tuple[int, str]]) -> DataFrame:
         index = Index(rows, max_share, recall, min_words)
+        n_words = np.diff(words([text for _, text in rows])[1], prepend=0)
+        short.extend(row for row, n in zip(rows, n_words.tolist()) if 0 < n < min_words)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
@@ -230,4 +249,6 @@ def contaminated(
             found, rows = against(rows) if found is None else found.unionByName(against(rows)), []
     if rows or found is None:
         found = against(rows) if found is None else found.unionByName(against(rows))
+    if short:
+        found = found.unionByName(whole_lines(docs, docs.sparkSession.createDataFrame(short, "item_id long, text string")))
     return found

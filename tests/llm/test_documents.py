@@ -223,6 +223,13 @@ def test_items_in_scripts_without_spaces(spark, letters):
     assert {(r.doc_id, r.edits) for r in found} == {(big, 0), (2, 1)}
 
 
+def test_short_items_match_whole_lines_only(spark):
+    items = [(1, "Two words."), (2, "天地"), (3, "one\ntwo three"), (4, "..."), (5, "two WORDS")]
+    texts = ["two words in a line", "first\n - TWO  words!\nlast\ntwo words", "天地", "天地玄", "One two, three", "one\ntwo three", "...", None, ""]
+    found = contamination.contaminated(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0), (1, 5, 0), (2, 2, 0), (4, 3, 0), (5, 3, 0)]
+
+
 # --- languages
 
 
