@@ -19,23 +19,56 @@ KEY = ["conv_id", "call_id"]
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
 
 
+def chains(single: DataFrame) -> DataFrame:
+    """For calls that refer to one other (conv_id, call_id, ``needs``): the first
+    call down the line that doesn't, as ``needs``, and the ``steps`` to it.
+
+    Every round doubles the distance that has been covered.  Calls that lead into
+    a circle never arrive; they are what is left, and left out, once a round no
+    longer lowers the number of calls under way.
+    """
+    at, under_way = single.withColumns({"steps": F.lit(1).cast("long"), "more": F.lit(True)}), None
+    while True:
+        ahead = at.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("steps").alias("further"))
+        at = saved(at.join(ahead, ["conv_id", "needs"], "left").select(
+            *KEY, F.coalesce("next", "needs").alias("needs"), (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
+            F.col("next").isNotNull().alias("more"),
+        ))
+        left = at.where("more").count()
+        if left in (0, under_way):
+            return at.where("NOT more").drop("more")
+        under_way = left
+
+
 def depths(calls: DataFrame) -> DataFrame:
     """Calls (conv_id, call_id, ``refers``) with their ``depth``: 0 if they refer
     to no other call of the conversation, else one more than the deepest of
-    these. Calls in a circle of references, or behind one, are left out."""
+    these. Calls in a circle of references, or behind one, are left out.
+
+    Lines of calls with one reference each are shortened first, so the number of
+    rounds grows only with the levels of calls that have several."""
+    on = ["conv_id", "needs"]
     known = calls.select(*KEY).distinct()
-    waiting = calls.select(*KEY, F.explode(F.array_distinct("refers")).alias("needs"))
-    waiting = saved(waiting.join(known.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi"))
-    ready = known.join(waiting, KEY, "left_anti")
-    done, depth = ready.withColumn("depth", F.lit(0)), 0
+    needs = calls.select(*KEY, F.explode(F.array_distinct("refers")).alias("needs")).join(known.withColumnRenamed("call_id", "needs"), on, "left_semi")
+    needs = saved(needs.groupBy(*KEY).agg(F.collect_list("needs").alias("needs")))
+    lines = chains(needs.where(F.size("needs") == 1).select(*KEY, F.col("needs")[0].alias("needs")))
+    ends = lines.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("end"), "steps")
+    waiting = needs.where(F.size("needs") > 1).select(*KEY, F.explode("needs").alias("needs")).join(ends, on, "left")
+    waiting = waiting.select(
+        *KEY, F.coalesce("end", "needs").alias("needs"), (1 + F.coalesce("steps", F.lit(0))).alias("steps"), F.lit(None).cast("long").alias("reached")
+    )
+    done = ready = saved(known.join(needs, KEY, "left_anti").withColumn("depth", F.lit(0).cast("long")))
     while not waiting.isEmpty():
-        rest = saved(waiting.join(ready.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_anti"))
-        ready = saved(waiting.select(*KEY).distinct().join(rest, KEY, "left_anti"))
+        waiting = saved(waiting.join(ready.withColumnRenamed("call_id", "needs"), on, "left").select(
+            *KEY, "needs", "steps", F.coalesce("reached", F.col("depth") + F.col("steps")).alias("reached")
+        ))
+        ready = waiting.groupBy(*KEY).agg(F.max("reached").alias("depth"), F.count_if(F.col("reached").isNull()).alias("open"))
+        ready = saved(ready.where("open = 0").drop("open"))
         if ready.isEmpty():
             break
-        depth += 1
-        done, waiting = done.unionByName(ready.withColumn("depth", F.lit(depth))), rest
-    return done
+        done, waiting = done.unionByName(ready), waiting.join(ready, KEY, "left_anti")
+    on_lines = lines.join(done.withColumnRenamed("call_id", "needs"), on).select(*KEY, (F.col("depth") + F.col("steps")).alias("depth"))
+    return done.unionByName(on_lines).withColumn("depth", F.col("depth").cast("int"))
 
 
 def unknown_references(calls: DataFrame) -> DataFrame:

@@ -111,6 +111,37 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tools.link_tool_calls(calls.where("false"), results.where("false"), known).count() == 0
 
 
+def plain_depths(refers):
+    """Depth of every call by walking its references; None behind a circle."""
+    depth = {c: 0 for c, r in refers.items() if not r & refers.keys()}
+    while True:
+        more = {c: 1 + max(depth[x] for x in r & refers.keys()) for c, r in refers.items() if c not in depth and r & refers.keys() <= depth.keys()}
+        if not more:
+            return depth
+        depth |= more
+
+
+def test_depths_of_lines_circles_and_branches(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    graphs = {1: {str(i): {str(i - 1)} for i in range(700)}}  # one long line
+    graphs[2] = {str(i): {str((i + 1) % 40)} for i in range(40)} | {"in": {"7"}, "both": {"7", "free"}, "free": set()}
+    for conv in range(3, 20):  # mostly earlier calls, at times a later one
+        n = 30
+        graphs[conv] = {str(i): {str(x) for x in rng.integers(0, max(1, i), rng.integers(0, 3))} - {str(i)} for i in range(n)}
+        if conv % 3 == 0:
+            graphs[conv]["4"].add("20")
+    rounds = []
+    monkeypatch.setattr(tools, "saved", lambda df: rounds.append(1) or df.checkpoint())
+    rows = [(conv, c, sorted(r)) for conv, g in graphs.items() for c, r in g.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, refers array<string>")
+    found = tools.depths(calls).collect()
+    assert len(found) == len({(r.conv_id, r.call_id) for r in found})
+    assert {(r.conv_id, r.call_id): r.depth for r in found} == {(conv, c): d for conv, g in graphs.items() for c, d in plain_depths(g).items()}
+    rounds.clear()
+    assert tools.depths(calls.where("conv_id = 1")).agg(F.max("depth")).first()[0] == 699 and len(rounds) < 16
+    assert tools.depths(calls.where("false")).isEmpty()
+
+
 # --- markup as browsers read it; pages are made up for the tests
 
 
