@@ -25,11 +25,12 @@ from spendlens.llm.common import saved
 
 KINDS = ["email", "ip", "card", "phone"]
 
-#: Patterns of the base spans. Possessive repeats keep them linear in the text.
+#: Patterns of the base spans. Possessive repeats keep them linear in the text. Shorter
+#: runs of digits than a card number has are not even matched, as texts have many.
 BASE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Patterns of the candidates.
@@ -49,9 +50,45 @@ CONTEXT = {
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
+#: Spans that are looked at together. A text may have any number of spans; arrays
+#: grow, and are compared, block by block, so that the time doesn't grow with its square.
+BLOCK = 64
+
 SPAN = "array<struct<kind:int,start:int,end:int,text:string,before:string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items, at least one."""
+
+    def cut(items: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return once(items, cut)
+
+
+def span_blocks(spans: Column) -> Column:
+    """Blocks of spans, each with the first start and the last end in it."""
+    return F.transform(blocks(spans), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda s: s["start"])).alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")
+    ))
+
+
+def beside(spans: Column, others: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of every block of ``spans`` and those ``others`` that may overlap some of it."""
+
+    def of_block(b: Column, others: Column) -> Column:
+        near = F.flatten(F.transform(F.filter(others, lambda o: overlaps(b, o)), lambda o: o["spans"]))
+        return once(near, lambda near: use(b["spans"], near))
+
+    return once(span_blocks(others), lambda others: F.flatten(F.transform(span_blocks(spans), lambda b: of_block(b, others))))
+
+
 def digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -88,7 +125,13 @@ def matches(text: Column, kind: str, pattern: str, keep: Callable[[Column], Colu
         F.split(text, pattern, -1),
         lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")),
     )
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(block, start, add, lambda b: F.struct(b["at"].alias("at"), F.array_append(done["spans"], b["spans"]).alias("spans")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    spans = F.aggregate(blocks(parts), start, add_block, lambda done: F.flatten(done["spans"]))
     holds = text.contains("@") if kind == "email" else text.rlike("[0-9]")
     return F.when(holds, spans).otherwise(none)
 
@@ -164,10 +207,13 @@ def train(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, precis
     rows = docs.count()
     share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
     sample = docs.where(share < min(1.0, sample_rows / max(1, rows))).select(text)
-    found = with_candidates(sample, text).select(F.xxhash64(text).alias("h"), "base", F.explode("wide").alias("span"))
+    marked = beside(F.col("wide"), F.col("base"), lambda own, near: F.transform(own, lambda s: F.struct(
+        s.alias("span"),
+        F.exists(near, lambda b: (b["kind"] == s["kind"]) & overlaps(b, s)).alias("held"),
+        F.exists(near, lambda b: overlaps(b, s)).alias("taken"),
+    )))
+    found = saved(with_candidates(sample, text).select(F.xxhash64(text).alias("h"), F.explode(marked).alias("m")).select("h", "m.*"))
     span, phone = F.col("span"), F.col("span.kind") == KINDS.index("phone")
-    held = F.exists("base", lambda b: (b["kind"] == span["kind"]) & overlaps(b, span))
-    found = saved(found.select("h", "span", held.alias("held"), F.exists("base", lambda b: overlaps(b, span)).alias("taken")))
     # phone numbers also serve as examples without their country code, which the base pattern asks for
     national = span.withField("text", F.regexp_replace(span["text"], "^[0-9]{1,3}[^0-9]+", ""))
     short = found.where(F.col("held") & phone).withColumn("span", national).where(valid("phone", span["text"]))
@@ -225,15 +271,17 @@ def find_spans(docs: DataFrame, model: tuple[Callable, list[float]] | None, text
     if model is None:
         return out.withColumn("base", base).withColumn("spans", F.col("base")).drop("wide")
     score, thresholds = model
-    out = out.withColumn("wide", F.filter("wide", lambda s: ~F.exists("base", lambda b: overlaps(b, s))))
+    free = beside(F.col("wide"), F.col("base"), lambda own, near: F.filter(own, lambda s: ~F.exists(near, lambda b: overlaps(b, s))))
+    out = out.withColumn("wide", F.when(F.size("wide") > 0, free))
     rated = F.transform("wide", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")], described(s).alias("f")))
     out = out.withColumn("wide", F.when(F.size("wide") > 0, rated))
     scored = F.transform("wide", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")], score(s["f"]).alias("score")))
     sure = F.filter(scored, lambda s: s["score"] >= F.element_at(F.lit(thresholds), s["kind"] + 1))
     out = out.withColumn("wide", F.when(F.size("wide") > 0, sure))
     first = lambda s, o: (o["score"] > s["score"]) | ((o["score"] == s["score"]) & (o["kind"] < s["kind"]))
-    extra = F.filter("wide", lambda s: ~F.exists("wide", lambda o: overlaps(s, o) & first(s, o)))
-    extra = F.transform(extra, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")]))
+    best = lambda own, near: F.filter(own, lambda s: ~F.exists(near, lambda o: overlaps(s, o) & first(s, o)))
+    extra = F.transform(beside(F.col("wide"), F.col("wide"), best), lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end")]))
+    extra = F.when(F.size("wide") > 0, extra)
     out = out.withColumn("base", base)
     return out.withColumn("spans", F.array_sort(F.concat("base", F.coalesce(extra, F.array().cast(plain))))).drop("wide")
 
@@ -250,14 +298,24 @@ def redacted(text: str, spans: str) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     whole = F.col(text)
 
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(whole, done["at"] + 1, s["start"] - done["at"])
-        out = F.concat(done["out"], gap, F.lit("["), F.upper(F.lit(KINDS)[s["kind"]]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["out"]).otherwise(out).alias("out"),
+    def add_block(done: Column, block: Column) -> Column:
+        first = done["at"]
+
+        def add(part: Column, done: Column, s: Column) -> Column:
+            gap = F.substring(part, done["at"] - first + 1, s["start"] - done["at"])
+            out = F.concat(done["out"], gap, F.lit("["), F.upper(F.lit(KINDS)[s["kind"]]), F.lit("]"))
+            return F.struct(
+                F.greatest(done["at"], s["end"]).alias("at"),
+                F.when(s["start"] < done["at"], done["out"]).otherwise(out).alias("out"),
+            )
+
+        start = F.struct(first.alias("at"), F.lit("").alias("out"))
+        finish = lambda b: F.struct(b["at"].alias("at"), F.array_append(done["out"], b["out"]).alias("out"))
+        return once(
+            F.substring(whole, first + 1, block["end"] - first),
+            lambda part: F.aggregate(block["spans"], start, lambda done, s: add(part, done, s), finish),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, rest)).otherwise(whole)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(whole, done["at"] + 1, F.length(whole)))
+    return F.when(F.size(spans) > 0, F.aggregate(span_blocks(ordered), start, add_block, rest)).otherwise(whole)

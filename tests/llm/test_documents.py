@@ -165,6 +165,30 @@ def test_base_spans_match_the_plain_patterns(spark):
     assert {r.doc_id: r.t for r in rows}[9] == "é😀 [CARD] 😀 [IP]"
 
 
+def plain_redacted(text, spans):
+    out, at = [], 0
+    for start, end, kind in sorted((int(a), int(b), list(PLAIN).index(k)) for k, a, b in (s.split(":") for s in spans.split(",") if s)):
+        if start >= at:
+            out += [text[at:start], f"[{list(PLAIN)[kind].upper()}]"]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def test_texts_with_very_many_spans(spark):
+    # a server log made up for the test: far more spans than are looked at together, of all kinds, some overlapping
+    line = "{0} é user{0}@mail{1}.example from 10.{1}.0.{1} called +1 (659) 555-{2} paid 4111 1111 1111 1111, +4111111111111111\n"
+    texts = ["".join(line.format(i, i % 250, 1000 + i % 9000) for i in range(n)) for n in (63, 64, 65, 700, 20_000)]
+    docs = documents(spark, texts)
+    always = (lambda f: F.lit(1.0), [0.5] * 4)  # a model that takes every candidate
+    for model in (None, always):
+        found = personal.find_spans(docs, model)
+        rows = found.select("doc_id", personal.listed("base").alias("b"), personal.listed("spans").alias("s"), personal.redacted("text", "spans").alias("t")).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            assert r.b == plain_spans(texts[r.doc_id]) and set(r.b.split(",")) <= set(r.s.split(","))
+            assert r.t == plain_redacted(texts[r.doc_id], r.s)
+
+
 def test_candidates_find_fused_numbers(spark):
     rng = random.Random(1)
     texts = []
