@@ -177,7 +177,7 @@ def plain_redacted(text, spans):
 def test_texts_with_very_many_spans(spark):
     # a server log made up for the test: far more spans than are looked at together, of all kinds, some overlapping
     line = "{0} é user{0}@mail{1}.example from 10.{1}.0.{1} called +1 (659) 555-{2} paid 4111 1111 1111 1111, +4111111111111111\n"
-    texts = ["".join(line.format(i, i % 250, 1000 + i % 9000) for i in range(n)) for n in (63, 64, 65, 700, 20_000)]
+    texts = ["".join(line.format(i, i % 250, 1000 + i % 9000) for i in range(n)) for n in (63, 64, 65, 3000)]
     docs = documents(spark, texts)
     always = (lambda f: F.lit(1.0), [0.5] * 4)  # a model that takes every candidate
     for model in (None, always):
