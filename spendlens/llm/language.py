@@ -49,6 +49,20 @@ def letter_runs(text: str | None) -> np.ndarray | None:
     return np.sqrt(total / total.sum())
 
 
+def packed(v: np.ndarray | None) -> bytes | None:
+    """The places of a vector that aren't zero, then their values: most texts have few letter runs."""
+    if v is None:
+        return None
+    places = np.flatnonzero(v)
+    return places.astype("<u2").tobytes() + v[places].astype("<f4").tobytes()
+
+
+def unpack(data: memoryview, row: np.ndarray) -> None:
+    """Write a packed vector into ``row``, which is zero."""
+    n = len(data) // 6
+    row[np.frombuffer(data, "<u2", n)] = np.frombuffer(data, "<f4", n, 2 * n)
+
+
 def machine(inner: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
     """How much each row counts in the linear support vector machine with squared
     hinge loss that separates rows by ``y``, 1 or -1, from their inner products.
@@ -56,8 +70,9 @@ def machine(inner: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
     Newton's method on the rows that lie inside the margin."""
     inside = np.ones(len(y), bool)
     for _ in range(50):
-        part = np.zeros(len(y))
-        part[inside] = np.linalg.solve(inner[np.ix_(inside, inside)] + np.eye(inside.sum()) / cost, y[inside])
+        part, within = np.zeros(len(y)), inner[np.ix_(inside, inside)]
+        within[np.diag_indices_from(within)] += 1 / cost
+        part[inside] = np.linalg.solve(within, y[inside])
         now = y * (inner @ part) < 1
         if (now == inside).all() or not now.any():
             break
@@ -80,16 +95,17 @@ def train(docs: DataFrame, rows: int = 4000, rows_per_language: int = 400) -> di
     # the id's hash, as a share of its range, falls below the language's share of rows to take
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     wanted = F.create_map(*[F.lit(v) for lang, n in sorted(sizes.items()) for v in (lang, 1.2 * each / n)])
-    vectors = F.pandas_udf(lambda s: pd.Series([None if (v := letter_runs(t)) is None else v.astype("<f4").tobytes() for t in s]), "binary")
+    vectors = F.pandas_udf(lambda s: pd.Series([packed(letter_runs(t)) for t in s]), "binary")
     sample = known.where(share < wanted[F.col("lang")]).select("lang", "doc_id", vectors("text").alias("v")).where("v IS NOT NULL")
     found = sample.limit(2 * each * len(sizes)).toArrow().sort_by([("lang", "ascending"), ("doc_id", "ascending")])
     if not len(found):
         return {}
     langs = found["lang"].to_numpy()
     chosen = np.arange(len(langs)) - np.searchsorted(langs, langs) < each
-    langs, x = langs[chosen], np.ones((chosen.sum(), WIDTH + 1), np.float32)  # the last column is the offset
+    langs, x = langs[chosen], np.zeros((chosen.sum(), WIDTH + 1), np.float32)
+    x[:, -1] = 1  # the offset
     for row, at in enumerate(np.flatnonzero(chosen).tolist()):
-        x[row, :-1] = np.frombuffer(found["v"][at].as_buffer(), "<f4")
+        unpack(memoryview(found["v"][at].as_buffer()), x[row])
     del found
     families, inner = np.array([FAMILY.get(lang, lang) for lang in langs]), x @ x.T
 
