@@ -232,6 +232,16 @@ def shape_of(tree: str) -> Shape:
     return tuple((int(p), label) for p, _, label in (line.partition(" ") for line in tree.split("\n")))
 
 
+def with_template(pages: DataFrame, known: DataFrame, most_chars: int = 1 << 25, parts: int = 64) -> DataFrame:
+    """``pages`` with the template of their host.  Templates of up to ``most_chars``
+    characters in all go to every task, and no page moves; where there are more, the pages
+    of each host are dealt over ``parts`` keys, since one host may hold much of the web."""
+    if (known.agg(F.sum(F.length("reference"))).first()[0] or 0) <= most_chars:
+        return pages.join(F.broadcast(known), "host")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(parts))
+    return pages.withColumn("part", part).join(known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), ["host", "part"])
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, ``text`` and ``n_chars``.
 
@@ -257,6 +267,6 @@ def main_text(pages: DataFrame) -> DataFrame:
                 texts.append(" ".join(text for node, text in blocks if node in kept[key]))
             yield pd.DataFrame({"page_id": b.page_id, "url": b.url, "text": texts, "n_chars": list(map(len, texts))})
 
-    return pages.join(known, "host").select("page_id", "url", "html", "reference", "fixed").mapInPandas(
+    return with_template(pages, known).select("page_id", "url", "html", "reference", "fixed").mapInPandas(
         extract, "page_id string, url string, text string, n_chars long"
     ).withColumn("page_id", F.col("page_id").cast("long"))

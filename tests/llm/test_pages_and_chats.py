@@ -32,6 +32,14 @@ def test_main_text_leaves_out_template_and_other_roles(spark):
     assert pages.main_text(page_table(spark, ["x"]).where("false")).count() == 0
 
 
+def test_pages_of_one_host_are_dealt_over_tasks(spark):
+    df = page_table(spark, [str(i) for i in range(200)]).withColumn("host", pages.host("url"))
+    known = spark.createDataFrame([("host.example", "-1 ", [1]), ("other.example", "-1 ", None)], "host string, reference string, fixed array<int>")
+    joined = pages.with_template(df, known, most_chars=0)
+    assert sorted(r.page_id for r in joined.where("reference = '-1 '").collect()) == list(range(200))
+    assert joined.groupBy("host", "part").count().agg(F.max("count")).first()[0] < 20
+
+
 def test_article_keeps_what_a_host_repeats():
     shape, blocks = pages.parse("<body><p>ad</p><article><header><h1>A</h1></header><p>One<p>Two<aside>x</aside></article></body>")
     kept = pages.main_nodes(shape, set(range(len(shape))))
