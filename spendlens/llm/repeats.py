@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.tables import join_small
 from spendlens.llm.common import saved
 
 LENGTH, SEED = 100, 32
@@ -27,6 +28,8 @@ CHUNK, BLOCK = 1 << 20, 1 << 22
 #: A piece has no more strings than this, also in a text like "aaaa...".
 MOST = 256
 FACTOR = 0x9E3779B97F4A7C15
+#: Bytes between the beginnings of two texts of one id; no text is longer.
+FAR = 1 << 32
 
 #: The minimizer has 48 bits, and the number of strings is negative for pieces
 #: that may repeat themselves, to move fewer bytes.
@@ -204,17 +207,30 @@ def common_strings(pieces: DataFrame) -> DataFrame:
     return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
+def numbered_versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``base``, from which the bytes of a text are counted: 0, but for the
+    second and later different texts of one id, which follow the first like parts of
+    one document.  Only ids and hashes are shuffled to find these."""
+    docs = docs.withColumn("version", F.xxhash64("bytes"))
+    versions = docs.where("doc_id IS NOT NULL").select("doc_id", "version").distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version")) - 1
+    later = versions.withColumn("base", place * F.lit(FAR)).where("base > 0")
+    return join_small(docs, later, ["doc_id", "version"]).drop("version").fillna(0, ["base"])
+
+
 def without_repeats(docs: DataFrame, most: int = BLOCK // (2 * LENGTH)) -> DataFrame:
     """One row per document: doc_id, ``kept`` (its remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of runs removed.
 
     Texts are UTF-8 bytes, null is empty, and earlier means a smaller doc_id or
     an earlier place in the same document.  Rows that repeat an id and its text
-    are one document and get the same result; rows without an id stay whole.
+    are one document and get the same result; different texts of one id are
+    documents of their own, in the order of a hash.  Rows without an id stay whole.
     At most ``most`` different pieces under one minimizer are compared in one
     task; where there are more, Spark groups their strings instead.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("bytes"))
+    docs = numbered_versions(docs)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -223,7 +239,7 @@ def without_repeats(docs: DataFrame, most: int = BLOCK // (2 * LENGTH)) -> DataF
                 minimizer, piece, text, start, strings, loops = pieces(part.bytes.tolist())
                 doc = part.doc_id.to_numpy()[text]
                 strings = np.where(loops, -strings, strings)
-                yield pd.DataFrame({"minimizer": minimizer, "piece": piece, "doc_id": doc, "start": start, "strings": strings})
+                yield pd.DataFrame({"minimizer": minimizer, "piece": piece, "doc_id": doc, "start": start + part.base.to_numpy()[text], "strings": strings})
 
     long = docs.where((F.octet_length("bytes") >= LENGTH) & F.col("doc_id").isNotNull())
     filed = long.mapInPandas(file, PIECE).repartition("minimizer").sortWithinPartitions("minimizer", "doc_id", "start")
@@ -231,11 +247,14 @@ def without_repeats(docs: DataFrame, most: int = BLOCK // (2 * LENGTH)) -> DataF
         lambda batches: _settle(batches, most), "minimizer long, doc_id long, start long, strings int, copy boolean, common boolean"
     ))
 
+    base = F.col("start") - F.col("start") % FAR
+
     def fetched(rows: DataFrame) -> DataFrame:
         """Pieces with their bytes."""
-        by_document = rows.groupBy("doc_id").agg(F.collect_list(F.struct("minimizer", "start", "strings")).alias("p"))
-        return docs.join(by_document, "doc_id").select("doc_id", "bytes", F.explode("p").alias("p")).select(
-            "p.minimizer", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + LENGTH - 1).alias("bytes")
+        by_document = rows.groupBy("doc_id", base.alias("base")).agg(F.collect_list(F.struct("minimizer", "start", "strings")).alias("p"))
+        return docs.join(by_document, ["doc_id", "base"]).select("doc_id", "base", "bytes", F.explode("p").alias("p")).select(
+            "p.minimizer", "doc_id", "p.start",
+            F.substring("bytes", (F.col("p.start") - F.col("base")).cast("int") + 1, F.col("p.strings") + LENGTH - 1).alias("bytes"),
         )
 
     compared = (
@@ -246,11 +265,12 @@ def without_repeats(docs: DataFrame, most: int = BLOCK // (2 * LENGTH)) -> DataF
     found = copies.unionByName(compared)
     if not settled.where("common").isEmpty():
         found = found.unionByName(common_strings(fetched(settled.where("common"))))
-    ranges = found.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    own = F.struct((F.col("start") % FAR).alias("start"), (F.col("stop") % FAR).alias("stop"))
+    ranges = found.distinct().groupBy("doc_id", base.alias("base")).agg(F.collect_list(own).alias("ranges"))
 
     cut = F.pandas_udf(
         lambda b, r: pd.DataFrame([_cut(*x) for x in zip(b, r)], columns=["kept", "n_removed", "n_spans"]),
         "kept binary, n_removed long, n_spans long",
     )
-    out = docs.join(ranges, "doc_id", "left").select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), cut("bytes", "ranges").alias("c"))
+    out = docs.join(ranges, ["doc_id", "base"], "left").select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), cut("bytes", "ranges").alias("c"))
     return out.select("doc_id", "c.kept", "n_bytes", "c.n_removed", "c.n_spans")

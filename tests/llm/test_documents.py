@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 import xxhash
@@ -117,6 +118,15 @@ def test_repeats_match_a_table_of_all_strings(spark):
     assert repeats.without_repeats(empty(spark)).count() == 0
 
 
+def test_texts_that_share_an_id(spark):
+    base, own, third = prose(3, 60), prose(4, 60), prose(5, 60)
+    rows = [(1, base), (2, base), (2, own), (2, own), (2, third + base), (None, base), (None, own), (3, own + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for most in (20_000, 0):
+        kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in repeats.without_repeats(docs, most).collect())
+        assert kept == sorted([(0, base), (0, own), (1, base), (2, ""), (2, own), (2, own), (2, third), (3, "!")])
+
+
 def test_settled_pieces_do_not_depend_on_batches():
     rng = random.Random(5)
     rows = sorted((rng.randrange(6), rng.randrange(60), rng.randrange(40), rng.randrange(8)) for _ in range(400))
@@ -262,6 +272,14 @@ def test_languages_of_held_out_documents(spark):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_vectors_keep_their_values():
+    for text in ("x", prose(1, 300), "Größe élan " * 9):
+        v, row = language.letter_runs(text), np.zeros(language.WIDTH + 1, np.float32)
+        language.unpack(memoryview(language.packed(v)), row)
+        assert (row[:-1] == v.astype(np.float32)).all() and row[-1] == 0
+    assert language.packed(language.letter_runs("12")) is None
+
+
 def test_undetermined_texts(spark):
     docs = documents(spark, [None, "", "12 34!", prose(1, 50)])
     rows = language.predict(docs, language.train(docs)).orderBy("doc_id").collect()
