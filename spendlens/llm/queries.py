@@ -47,7 +47,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal.find_spans(docs, personal.train(docs)).withColumn("listed", personal.listed("base"))
     counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)
+        F.size(F.filter(F.col("base")["kind"], F.lit(i).__eq__)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2("listed", 256).alias("base_sha256"), personal.listed("spans").alias("spans"))
 

@@ -199,6 +199,16 @@ def test_texts_with_very_many_spans(spark):
             assert r.t == plain_redacted(texts[r.doc_id], r.s)
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    parts = ["a@b.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (659) 555-3949"]
+    texts = [None, "", *parts, ", ".join(parts), "; ".join([parts[3], *parts[:2] * 3, parts[3], parts[0]])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for r in queries.personal_data(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [spans.count(f"{k}:") for k in PLAIN]
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_candidates_find_fused_numbers(spark):
     rng = random.Random(1)
     texts = []
