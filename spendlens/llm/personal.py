@@ -197,38 +197,37 @@ def with_candidates(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumns({"base": F.concat(*base), "wide": F.concat(*wide)})
 
 
-def train(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, precision: float = 0.98) -> tuple[Callable, list[float]] | None:
+def train(docs: DataFrame, text: str = "text", precision: float = 0.98) -> tuple[Callable, list[float]] | None:
     """The score of a candidate's features, and the threshold of each kind.
 
-    Fits on the candidates of about ``sample_rows`` documents, chosen by a hash
-    of their text; a quarter of these only set the thresholds.  None if the
-    sample lacks examples or counterexamples.
+    Learns from the candidates of all documents; a quarter of these, chosen by a
+    hash of their text, only set the thresholds.  Candidates with the same features
+    are one row with a weight, so that the trees fit on as many rows as there are
+    formats.  None if the documents lack examples or counterexamples.
     """
-    rows = docs.count()
-    share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.where(share < min(1.0, sample_rows / max(1, rows))).select(text)
     marked = beside(F.col("wide"), F.col("base"), lambda own, near: F.transform(own, lambda s: F.struct(
         s.alias("span"),
         F.exists(near, lambda b: (b["kind"] == s["kind"]) & overlaps(b, s)).alias("held"),
         F.exists(near, lambda b: overlaps(b, s)).alias("taken"),
     )))
-    found = saved(with_candidates(sample, text).select(F.xxhash64(text).alias("h"), F.explode(marked).alias("m")).select("h", "m.*"))
+    fold = (F.pmod(F.xxhash64(text), F.lit(4)) == 0).alias("fold")
+    found = saved(with_candidates(docs.select(text), text).select(fold, F.explode(marked).alias("m")).select("fold", "m.*"))
     span, phone = F.col("span"), F.col("span.kind") == KINDS.index("phone")
     # phone numbers also serve as examples without their country code, which the base pattern asks for
     national = span.withField("text", F.regexp_replace(span["text"], "^[0-9]{1,3}[^0-9]+", ""))
     short = found.where(F.col("held") & phone).withColumn("span", national).where(valid("phone", span["text"]))
     endings = [r[0] for r in found.where(F.col("held") & phone).select(ending(span["text"])).distinct().collect()]
     known = found.where(F.col("held") | F.col("taken") | ~well_formed(span, endings)).unionByName(short)
-    rows = known.select("h", span["kind"].alias("kind"), F.col("held").cast("double").alias("label"), described(span).alias("f"))
-    rows = saved(rows.select("h", "kind", "label", "f", *[F.col("f")[i].alias(f"f{i}") for i in range(FEATURES)]))
+    rows = known.select("fold", span["kind"].alias("kind"), F.col("held").cast("double").alias("label"), described(span).alias("f"))
+    rows = rows.groupBy("fold", "kind", "label", "f").agg(F.count("*").cast("double").alias("n"))
+    rows = saved(rows.select("*", *[F.col("f")[i].alias(f"f{i}") for i in range(FEATURES)]).sortWithinPartitions("f", "kind", "label"))
     if rows.select("label").distinct().count() < 2:
         return None
-    fold = F.pmod(F.col("h"), F.lit(4)) == 0
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(FEATURES)], outputCol="features")
-    learn = rows.where(~fold)
+    learn = rows.where("NOT fold")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.transform(learn))
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7, weightCol="n").fit(vectors.transform(learn))
 
     def branch(node, f: Column) -> Column:
         if node.subtreeDepth() == 0:
@@ -241,9 +240,9 @@ def train(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, precis
     def score(f: Column) -> Column:
         return 1 / (1 + F.exp(-2 * sum((w * branch(root, f) for w, root in roots), F.lit(0.0))))
 
-    steps = rows.where(fold).groupBy("kind", F.floor(score(F.col("f")) * 100).alias("step"))
+    steps = rows.where("fold").groupBy("kind", F.floor(score(F.col("f")) * 100).alias("step"))
     right: list[dict[int, tuple[int, int]]] = [{} for _ in KINDS]
-    for r in steps.agg(F.sum("label").alias("hits"), F.count("*").alias("n")).collect():
+    for r in steps.agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")).collect():
         right[r["kind"]][r["step"]] = (r["hits"], r["n"])
     thresholds = []
     for own in right:

@@ -235,6 +235,15 @@ def test_common_national_numbers_are_found(spark):
     assert all(re.search(rf"[0-9]{{9}}\.{r.doc_id} ", r.t) for r in found)  # other numbers stay
 
 
+def test_rare_forms_are_learned_from_all_documents(spark):
+    # numbers occur only in texts with a high hash, which a sample by hash would leave out
+    made = spark.range(6000).select(F.format_string("call +1 (%d) 555-%d now, order %d.%d", 200 + F.col("id") % 799, 1000 + F.col("id"), 10**8 + F.col("id") * 7919, "id").alias("text"))
+    rare = made.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) > 0.92 * (1 << 30))
+    docs = rare.unionByName(spark.range(22_000).select(F.concat(F.lit("text "), "id").alias("text")))
+    found = personal.find_spans(spark.createDataFrame([("call 1 (659) 555-3949 now",)], "text string"), personal.train(docs))
+    assert found.select(personal.listed("spans")).first()[0] == "phone:5:21"
+
+
 # --- benchmark passages
 
 
