@@ -88,3 +88,10 @@ def test_run_stages_repeats_what_was_stopped(spark, monkeypatch):
 def test_audit_counts_reconcile(spark):
     levels = audit.audit_level_counts(spark, SF).collect()
     assert sum(r.submissions for r in levels) == audit.audit_invoices(spark, SF).count()
+
+
+def test_payments_are_generated_once(spark, monkeypatch):
+    planted, plant = [], jobs.augment.inject_anomalies
+    monkeypatch.setattr(jobs.augment, "inject_anomalies", lambda df, *args: (planted.append(df), plant(df, *args))[1])
+    rows = jobs.generate_spend_dataset(spark, TINY, tempfile.mkdtemp(prefix="job-"))
+    assert planted[0].inputFiles() and rows.where("anomaly_flag = 'NORMAL'").count() > 0  # read back, not computed again
