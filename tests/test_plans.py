@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendlens.functions.columns import event_time
 from spendlens.plans import audit, detection, evaluation, preparation
 from tests.conftest import SF
 
@@ -46,3 +47,10 @@ def test_small_sides_never_shuffle_the_large_side(spark):
                detection.monthly_department_spend(spark, SF)):
         plan = physical(df)
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_payment_times_are_read_in_one_go(spark):
+    texts = ["2025-2-3 4:5:6", "2024-02-29 23:59:59", "2023-02-29 1:1:1", "2025-01-01 24:00:00", "2025-01-01", "2025-01-01 10:00:00Z", " 2025-01-01 10:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "stamp string").select(event_time("stamp").cast("string")).collect()
+    assert [r[0] for r in rows] == ["2025-02-03 04:05:06", "2024-02-29 23:59:59"] + [None] * 6
+    assert str(event_time("stamp")).count("stamp") - str(event_time("stamp")).count("timestamp") == 2  # once to check, once to read
