@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import cents, event_time, money_sum
-from spendlens.functions.tables import attach_small
+from spendlens.functions.tables import attach_small, small_copy
 
 
 def _budgets(budgets: DataFrame) -> DataFrame:
@@ -42,17 +42,40 @@ def monthly_department_spend(transactions: DataFrame, budgets: DataFrame) -> Dat
     ).select("department", "month", "total_spend", "tx_count", "monthly_limit", "over_budget")
 
 
-def spend_to_date(transactions: DataFrame, budgets: DataFrame, points: int = 20) -> DataFrame:
+def breach_minutes(minutes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The minutes in which a department can first exceed its budget in a month.
+
+    ``minutes`` has the spend before each (``_c``), in it (``_m``) and its positive
+    part (``_up``).  A month's first breach is at the latest in the first minute that
+    ends above the limit, and in one whose positive amounts reach above it."""
+    lowest = _budgets(budgets).groupBy("department").agg(F.min("monthly_limit").alias("_limit"))
+    start, none = F.coalesce("_c", F.lit(0)), F.lit(0)
+    above = {"_can": start + F.coalesce("_up", none), "_sure": start + F.coalesce("_m", none)}
+    rated = attach_small(minutes, lowest, "department", ["_limit"])
+    rated = rated.withColumns({name: F.round(top, 2).cast("double") > F.col("_limit") for name, top in above.items()})
+    sure = F.min(F.when(F.col("_sure"), F.col("_minute"))).over(Window.partitionBy("department", "month"))
+    return rated.withColumn("_last", sure).where("_can AND (_last IS NULL OR _minute <= _last)").select(*minutes.columns)
+
+
+def spend_to_date(transactions: DataFrame, budgets: DataFrame, points: int = 20, until_breach: bool = False) -> DataFrame:
     """Each payment's department spend so far in its month (payments at the
-    same time and id included), the limit, whether it exceeds it, and points."""
+    same time and id included), the limit, whether it exceeds it, and points.
+
+    With ``until_breach``, only the payments of the few minutes that can hold the
+    first breach of a department and month are sorted and returned."""
     rows = dated_payments(transactions).withColumn("_c", cents("amount")).withColumn(
         "_minute", F.date_trunc("minute", F.col("event_time"))
     )
-    per_minute = rows.groupBy("department", "month", "_minute").agg(F.sum("_c").alias("_m"))
+    minute = ["department", "month", "_minute"]
+    per_minute = rows.groupBy(*minute).agg(F.sum("_c").alias("_m"), F.sum(F.greatest("_c", F.lit(0))).alias("_up"))
     before = Window.partitionBy("department", "month").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    per_minute = per_minute.withColumn("_c", F.sum("_m").over(before))
+    if until_breach:
+        per_minute, small = small_copy(breach_minutes(per_minute, budgets))
+        wanted = per_minute.select(*minute)
+        rows = rows.join(F.broadcast(wanted) if small else wanted, minute, "left_semi")
     carry = (
-        per_minute.withColumn("_c", F.sum("_m").over(before))
-        .where(F.col("_c").isNotNull())
+        per_minute.where(F.col("_c").isNotNull())
         .select("department", "month", "_minute", "_c", F.lit(0).alias("_ord"))
     )
     both = rows.withColumn("_ord", F.lit(1)).unionByName(carry, allowMissingColumns=True)

@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlens import schemas
 from spendlens.functions.columns import event_time
-from spendlens.functions.tables import shared_dir
+from spendlens.functions.tables import ensure_checkpoint_dir, shared_dir
 from spendlens.functions.workers import ship_package_by_value
 from spendlens.operators import audit as audit_ops
 from spendlens.operators import budget, detect
@@ -302,6 +302,7 @@ def budget_breach_stream(
     """First payment per department and month whose spend to date exceeds the
     monthly budget, as payments stream in (late payments included)."""
     root = out_dir or shared_dir(spark, "budget_breach_stream")
+    ensure_checkpoint_dir(spark)
     staged = f"{root}/staged"
     results = f"{root}/breaches"
     limits = budgets.select("department", "monthly_limit")
@@ -310,14 +311,14 @@ def budget_breach_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("month").parquet(f"{staged}/batch_id={batch_id}")
-        touched = batch.select("department", "month").distinct()
+        touched = batch.select("department", "month").distinct().checkpoint()
         months = [r.month for r in touched.select("month").distinct().collect()]
         history = (
             spark.read.parquet(staged)
             .where((F.col("batch_id") <= batch_id) & F.col("month").isin(months))
             .drop("batch_id", "month")
         )
-        spent = budget.spend_to_date(history, limits)
+        spent = budget.spend_to_date(history, limits, until_breach=True)
         spent = spent.join(touched, ["department", "month"], "left_semi")
         breaches = budget.first_breaches(spent)
         marked = touched.join(breaches, ["department", "month"], "left").withColumn("batch_id", F.lit(batch_id))

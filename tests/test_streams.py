@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from spendlens.operators import detect
+from spendlens.operators import budget, detect
 from spendlens.plans import audit, detection
 from spendlens.streaming import streams
 from tests.conftest import ODD, SF, bag
@@ -84,3 +84,14 @@ def test_budget_stream_equals_batch(spark):
     streams.budget_breach_stream(spark, feed(src, folders, 2), budgets, out)
     got = streams.budget_breach_stream(spark, feed(src, folders, 3), budgets, out)
     assert bag(got.collect()) == bag(detection.budget_breaches(spark, ODD).collect())
+
+
+def test_first_breaches_need_few_payments(spark):
+    minute = F.format_string("2025-10-%02d 10:%02d:%02d", F.col("id") % 28 + 1, F.col("id") % 60, F.col("id") % 50)
+    amount = (F.col("id") * 7919 % 2000 - 900).cast("double")
+    tx = spark.range(6000).select(F.col("id").cast("string").alias("transaction_id"), minute.alias("timestamp"), F.format_string("d%d", F.col("id") % 4).alias("department"), amount.alias("amount"))
+    budgets = spark.createDataFrame([("d0", 500.0), ("d1", 20000.0), ("d2", 1e9), ("d0", 500.0)], "department string, monthly_limit double")
+    near = budget.spend_to_date(tx, budgets, until_breach=True)
+    want = budget.first_breaches(budget.spend_to_date(tx, budgets)).collect()
+    assert len(want) == 2 and bag(budget.first_breaches(near).collect()) == bag(want)
+    assert near.count() < 600
