@@ -104,9 +104,11 @@ def write_archive(
     first_ids = np.array(starts, np.int64)
     # pages without an id go to the first shard
     shard = F.arrow_udf(lambda ids: pa.array(np.searchsorted(first_ids, ids.fill_null(-(1 << 63)).to_numpy(), "right")), "long")("page_id")
+    # Payloads are shuffled once, to their shard. What a page revisits comes as a row of its own just before it.
+    links = sizes.join(copies, "digest").select("page_id", "digest", "first", F.lit(False).alias("is_page"))
     dealt = (
-        pages.join(copies, "digest", "left").withColumn("shard", shard)
-        .repartitionByRange(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+        pages.withColumn("is_page", F.lit(True)).unionByName(links, allowMissingColumns=True).withColumn("shard", shard.cast("int"))
+        .repartitionById(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "is_page", "url")
         .withColumns({c: F.col(c).cast("string") for c in ("page_id", "first")})  # a null would turn numbers into floats
     )
 
@@ -119,6 +121,7 @@ def write_archive(
 
         store, folder = FileSystem.from_uri(path)
         now, count, out, name, temporary, records, size = None, 0, None, "", "", 0, 0
+        copy = origin = None
 
         def close() -> pd.DataFrame:
             out.close()
@@ -126,8 +129,12 @@ def write_archive(
             return pd.DataFrame([(name, records, size)], columns=["file", "records", "bytes"])
 
         for b in batches:
-            for page, url, body, digest, first, shard in zip(*(b[c].tolist() for c in ("page_id", "url", "payload", "digest", "first", "shard"))):
+            for page, url, body, digest, first, is_page, shard in zip(*(b[c].tolist() for c in ("page_id", "url", "payload", "digest", "first", "is_page", "shard"))):
                 page, first = (None if x is None else int(x) for x in (page, first))
+                if not is_page:
+                    copy, origin = (page, digest), first
+                    continue
+                first = origin if copy == (page, digest) else None
                 if out is not None and (shard != now or size >= file_bytes):
                     yield close()
                     out = None

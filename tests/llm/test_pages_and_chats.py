@@ -4,6 +4,7 @@ import base64
 import glob
 import hashlib
 import json
+import re
 import tempfile
 
 import numpy as np
@@ -194,3 +195,14 @@ def test_large_ids_beside_a_missing_one(spark):
     assert held.max() <= 5000 and len(held) < 3 * held.sum() / 5000
     empty = tempfile.mkdtemp(prefix="warc-")
     warc.write_archive(table.where("false"), empty)
+
+
+def test_payloads_are_shuffled_once(spark, tmp_path, monkeypatch, capsys):
+    table = spark.createDataFrame([(i, "u", f"page {i % 3}") for i in range(9)], "page_id long, url string, html string")
+    written, write = [], type(table).mapInPandas
+    monkeypatch.setattr(type(table), "mapInPandas", lambda df, *args: (written.append(df), write(df, *args))[1])
+    warc.write_archive(table, str(tmp_path / "pages"))
+    capsys.readouterr()
+    written[0].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("payload#" in columns for columns in shuffled) == 1
